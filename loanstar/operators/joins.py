@@ -1,0 +1,32 @@
+"""Many-to-one joins from a large fact to small dimensions.
+
+A dimension is broadcast only after its size is proven: its row count is
+checked against ``max_rows`` with a bounded count.  A dimension past the bound
+is joined as a regular shuffle join, which adaptive execution may still turn
+into a broadcast once it has measured the real size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension that is shipped whole to every task.  Dimensions of the
+# loan book have tens of rows; one million rows of a few short columns stay
+# well within executor memory.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has no more than ``max_rows`` rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def small_side(df: DataFrame, proven_small: bool) -> DataFrame:
+    """Mark a side for broadcast when its size is proven small."""
+    return F.broadcast(df) if proven_small else df
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, key: str, proven_small: bool, how: str = "inner") -> DataFrame:
+    """Join a fact to a dimension on a shared key column."""
+    return fact.join(small_side(dim, proven_small), on=key, how=how)
