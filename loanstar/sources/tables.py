@@ -128,9 +128,18 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
     return df.select([F.col(name).cast(typ).alias(name) for name, typ in columns_of(ddl)])
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of a folder with its declared schema."""
-    return conform(spark.read.parquet(table_path(folder, name)), SCHEMAS[name])
+def read_table(spark: SparkSession, folder: str, name: str, infer: bool = False) -> DataFrame:
+    """Read one table of a folder with its declared schema.
+
+    By default the declared schema is handed to the Parquet reader, which then
+    skips footer inference and reads only the requested columns.  With
+    ``infer=True`` the file's own schema is read and every declared column is
+    selected by name and cast, for files written with other physical types.
+    """
+    path = table_path(folder, name)
+    if infer:
+        return conform(spark.read.parquet(path), SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:

@@ -18,6 +18,10 @@ from loanstar.operators.dedup import first_per_key
 from loanstar.operators.joins import BROADCAST_MAX_ROWS, join_dimension
 from loanstar.sources.tables import DIMENSIONS, FOREIGN_KEYS, PRIMARY_KEYS, read_table
 
+# Size proofs already made in this process, keyed by the dimension's plan and
+# input files: a file version is counted once, not once per report.
+_PROVEN_SIZES: dict[tuple, bool] = {}
+
 # Dimension table -> the fact column that refers to it.
 DIMENSION_KEYS = {dim: key for key, dim in FOREIGN_KEYS.items()}
 
@@ -65,6 +69,9 @@ class Star:
 
         The unknown ones are checked in a single job with bounded counts.
         """
+        for n in names:
+            if n not in self._small and self._proof_key(n) in _PROVEN_SIZES:
+                self._small[n] = _PROVEN_SIZES[self._proof_key(n)]
         todo = [n for n in names if n not in self._small]
         if todo:
             limit = self.max_broadcast_rows + 1
@@ -74,8 +81,16 @@ class Star:
                 counts = one if counts is None else counts.unionByName(one)
             for row in counts.collect():
                 self._small[row["t"]] = row["n"] <= self.max_broadcast_rows
+                key = self._proof_key(row["t"])
+                if key[1]:
+                    _PROVEN_SIZES[key] = self._small[row["t"]]
         return {n: self._small[n] for n in names}
 
+    def _proof_key(self, name: str) -> tuple:
+        """Identifies a dimension's content: its plan and the files it reads."""
+        df = self.dims[name]
+        return (df.semanticHash(), tuple(sorted(df.inputFiles())), self.max_broadcast_rows)
+
     def join(self, fact: DataFrame, *dims: str) -> DataFrame:
         """Inner-join ``fact`` to the named dimensions on their keys."""
         small = self.proven_small(*dims)
