@@ -65,8 +65,9 @@ def risk_dash_by_grade(star: Star, grade: str | None = None) -> DataFrame:
 
 def risk_dash_by_dti(star: Star, grade: str | None = None, filter_all: bool = False) -> DataFrame:
     """The DTI risk table; the grade applies only with ``filter_all``."""
-    source = _graded_star(star, grade) if filter_all else star
-    return reports.dti_risk_profile(source).drop("avg_dti")
+    if filter_all and clean_param(grade) is not None:
+        return reports.dti_risk_profile(_graded_star(star, grade), ("dim_grade",)).drop("avg_dti")
+    return reports.dti_risk_profile(star).drop("avg_dti")
 
 
 def risk_dash_by_purpose(star: Star, grade: str | None = None, filter_all: bool = False) -> DataFrame:

@@ -88,9 +88,9 @@ def purpose_risk_ranking(star: Star) -> DataFrame:
     )
 
 
-def dti_risk_profile(star: Star) -> DataFrame:
+def dti_risk_profile(star: Star, also_join: tuple[str, ...] = ()) -> DataFrame:
     """Risk by DTI band in rank order."""
-    return views.risk_by_dti(star).orderBy("sort_order", "dti_band").drop("sort_order")
+    return views.risk_by_dti(star, also_join).orderBy("sort_order", "dti_band").drop("sort_order")
 
 
 def status_breakdown(star: Star) -> DataFrame:

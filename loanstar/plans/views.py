@@ -50,12 +50,13 @@ def risk_by_purpose(star: Star) -> DataFrame:
     )
 
 
-def risk_by_dti(star: Star) -> DataFrame:
+def risk_by_dti(star: Star, also_join: tuple[str, ...] = ()) -> DataFrame:
     """Risk per debt-to-income band with the band's rank, in rank order.
 
-    Every dash spelling of a known band counts as that band.
+    Every dash spelling of a known band counts as that band.  ``also_join``
+    names further dimensions whose (possibly filtered) rows a loan must match.
     """
-    rows = star.join(star.fact(), "dim_status").withColumn("dti_band", canonical_band("dti_band", DTI_BANDS))
+    rows = star.join(star.fact(), "dim_status", *also_join).withColumn("dti_band", canonical_band("dti_band", DTI_BANDS))
     return (
         rows.groupBy("dti_band")
         .agg(
