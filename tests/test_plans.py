@@ -30,8 +30,11 @@ def test_dashboard_parameter_reaches_the_dimension_scan(spark, sf001):
     from loanstar.star import Star
 
     text = plan(dashboards.risk_dash_by_grade(Star.read(spark, sf001), "E"))
-    grade_scan = text[text.index("dim_grade.parquet") :].split("\n\n")[0]
-    assert "upper(grade" in grade_scan
+    details = text.split("\n\n")
+    grade_filter = [d for d in details if d.lstrip().startswith("(") and "Filter" in d.split("\n")[0] and "upper(grade" in d]
+    assert len(grade_filter) == 1
+    # the filter sits on the dimension side, before the broadcast join
+    assert "Input [3]: [grade_key" in grade_filter[0]
 
 
 def test_shares_use_windows_on_aggregates_only(spark, sf001):
