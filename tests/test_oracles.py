@@ -40,18 +40,20 @@ ORDERED = {
 
 
 @pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+def cons(sf001, odd):
+    return {"sf0.01": (sf001, duck(sf001)), "odd": (odd, duck(odd))}
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql(spark, sf001, con, name):
-    df = getattr(jobs, name)(spark, sf001)
+def test_matches_reference_sql(spark, cons, tables, name):
+    folder, con = cons[tables]
+    df = getattr(jobs, name)(spark, folder)
     cols, expected = duck_rows(con, ORACLES[name])
     assert df.columns == cols
     got = spark_rows(df)
     assert len(got) == len(expected)
-    assert same_multiset(got, expected), sorted(set(got) ^ set(expected))[:6]
+    assert same_multiset(got, expected), sorted(set(got) ^ set(expected), key=str)[:6]
     if name in ORDERED:
         i = cols.index(ORDERED[name])
         assert [r[i] for r in got] == [r[i] for r in expected]
