@@ -19,7 +19,8 @@ Ratios are unrounded fractions, 0 when the divisor is 0 or missing.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,11 +72,30 @@ GOOD = Context(replace=(("is_risk", (0,)),))
 
 @dataclass(frozen=True)
 class Base:
-    """An aggregate evaluated under a (possibly modified) filter context."""
+    """An aggregate evaluated under a (possibly modified) filter context.
+
+    ``how`` is ``count``, ``sum`` or ``avg`` of ``column`` (``None`` for a
+    count of rows); other aggregates give ``agg`` directly.
+    """
 
     name: str
     agg: Callable[[], Column]
     context: Context = CELL
+    how: str | None = None
+    column: str | None = None
+
+    def conditional(self, condition: Column) -> Column:
+        """The same aggregate over only the rows meeting ``condition``."""
+        if self.how == "count":
+            return F.count_if(condition)
+        value = F.when(condition, F.col(self.column))
+        if self.how == "sum":
+            return F.sum(value)
+        return F.try_divide(F.sum(value), F.count(value))
+
+    @property
+    def additive(self) -> bool:
+        return self.how in ("count", "sum")
 
 
 @dataclass(frozen=True)
@@ -117,33 +137,47 @@ def _n0(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
 
 
+def _count_base(name: str, context: Context = CELL) -> Base:
+    return Base(name, _count, context, "count")
+
+
+def _sum_base(name: str, column: str, context: Context = CELL) -> Base:
+    return Base(name, _sum(column), context, "sum", column)
+
+
+def _avg_base(name: str, column: str, context: Context = CELL) -> Base:
+    return Base(name, _avg(column), context, "avg", column)
+
+
+MEDIAN = Context(ungroup=("_median",))
+
 BASES = [
-    Base("_loans", _count),
-    Base("_at_risk", _count, AT_RISK),
-    Base("_good", _count, GOOD),
-    Base("_originated", _sum("loan_amnt")),
-    Base("_avg_loan", _avg("loan_amnt")),
-    Base("_avg_rate", _avg("int_rate")),
-    Base("_avg_dti", _avg("dti")),
-    Base("_payments", _sum("total_pymnt")),
-    Base("_interest", _sum("total_rec_int")),
-    Base("_principal", _sum("total_rec_prncp")),
-    Base("_outstanding", _sum("out_prncp")),
-    Base("_recoveries", _sum("recoveries")),
-    Base("_fees", _sum("collection_recovery_fee")),
-    Base("_avg_progress", _avg("repayment_progress_pct")),
-    Base("_avg_rate_at_risk", _avg("int_rate"), AT_RISK),
-    Base("_avg_rate_current", _avg("int_rate"), GOOD),
-    Base("_avg_income", _avg("annual_inc_capped")),
-    Base("_median_income", lambda: F.lit(None), Context(ungroup=("_median",))),
-    Base("_avg_lti", _avg("loan_to_income_pct")),
-    Base("_homeowners", _count, Context(replace=(("home_ownership", HOMEOWNER_LABELS),))),
-    Base("_portfolio", _count, Context(all_rows=True)),
-    Base("_status_visible", _count, Context(ungroup=("loan_status",))),
-    Base("_at_risk_value", _sum("loan_amnt"), AT_RISK),
-    Base("_at_risk_recoveries", _sum("recoveries"), AT_RISK),
-    Base("_interest_all_grades", _sum("total_rec_int"), Context(remove=("grade",))),
-    Base("_payments_quarter", _sum("total_pymnt"), Context(keep_only=QUARTER)),
+    _count_base("_loans"),
+    _count_base("_at_risk", AT_RISK),
+    _count_base("_good", GOOD),
+    _sum_base("_originated", "loan_amnt"),
+    _avg_base("_avg_loan", "loan_amnt"),
+    _avg_base("_avg_rate", "int_rate"),
+    _avg_base("_avg_dti", "dti"),
+    _sum_base("_payments", "total_pymnt"),
+    _sum_base("_interest", "total_rec_int"),
+    _sum_base("_principal", "total_rec_prncp"),
+    _sum_base("_outstanding", "out_prncp"),
+    _sum_base("_recoveries", "recoveries"),
+    _sum_base("_fees", "collection_recovery_fee"),
+    _avg_base("_avg_progress", "repayment_progress_pct"),
+    _avg_base("_avg_rate_at_risk", "int_rate", AT_RISK),
+    _avg_base("_avg_rate_current", "int_rate", GOOD),
+    _avg_base("_avg_income", "annual_inc_capped"),
+    Base("_median_income", lambda: F.lit(None), MEDIAN),
+    _avg_base("_avg_lti", "loan_to_income_pct"),
+    _count_base("_homeowners", Context(replace=(("home_ownership", HOMEOWNER_LABELS),))),
+    _count_base("_portfolio", Context(all_rows=True)),
+    _count_base("_status_visible", Context(ungroup=("loan_status",))),
+    _sum_base("_at_risk_value", "loan_amnt", AT_RISK),
+    _sum_base("_at_risk_recoveries", "recoveries", AT_RISK),
+    _sum_base("_interest_all_grades", "total_rec_int", Context(remove=("grade",))),
+    _sum_base("_payments_quarter", "total_pymnt", Context(keep_only=QUARTER)),
     Base("_grade", _single("grade")),
     Base("_ownership", _single("home_ownership")),
     Base("_term", _single("term_label")),
@@ -268,6 +302,31 @@ DERIVED = [
 MEASURES = {d.name: d for d in DERIVED}
 
 
+def _placement(base: Base, by: Sequence[str], slicers: Mapping[str, Sequence]) -> str:
+    """Where a base aggregate is computed.
+
+    ``cell``        -- in the cells' own aggregate
+    ``conditional`` -- in the cells' aggregate as a conditional aggregate: the
+                       context only adds filters on columns neither sliced nor grouped
+    ``window``      -- an additive aggregate whose context keeps every slicer and
+                       only drops grouping columns: a sum over the aggregated cells
+    ``separate``    -- its own aggregate over the detail, joined back to the cells
+    """
+    c = base.context
+    if c == CELL:
+        return "cell"
+    if c == MEDIAN:
+        return "separate"
+    replaced = {col for col, _ in c.replace}
+    if c.replace and not (c.remove or c.ungroup or c.all_rows or c.keep_only):
+        if not replaced & (set(by) | set(slicers)):
+            return "conditional"
+        return "separate"
+    if not c.replace and base.additive and c.slicers(slicers) == dict(slicers):
+        return "window"
+    return "separate"
+
+
 def _apply_slicers(df: DataFrame, slicers: Mapping[str, Sequence]) -> DataFrame:
     for column, values in slicers.items():
         df = df.where(F.col(column).isin(*values))
@@ -330,25 +389,37 @@ def evaluate(
         bases.append(BASE_BY_NAME["_payments_quarter"])
 
     visible = _apply_slicers(detail, slicers)
-    cell_aggs = [b.agg().alias(b.name) for b in bases if b.context == CELL]
+    cell_aggs = []
+    from_cells: list[tuple[Base, tuple[str, ...]]] = []
+    separate: dict[Context, list[Base]] = {}
+    for b in bases:
+        plan = _placement(b, by, slicers)
+        if plan == "cell":
+            cell_aggs.append(b.agg().alias(b.name))
+        elif plan == "conditional":
+            condition = reduce(lambda x, y: x & y, b.context.filters())
+            cell_aggs.append(b.conditional(condition).alias(b.name))
+        elif plan == "window":
+            cell_aggs.append(b.agg().alias(f"_cell{b.name}"))
+            from_cells.append((b, b.context.groups(by)))
+        elif b.context != MEDIAN:
+            separate.setdefault(b.context, []).append(b)
     if "_prior_payments" in needed:
         cell_aggs.append(F.max(QUARTER).alias("_cell_q"))
     cell_aggs.append(F.lit(1).alias("_rows_all"))
     cells = visible.groupBy(*by).agg(*cell_aggs)
 
-    contexts: dict[Context, list[Base]] = {}
-    for b in bases:
-        if b.context != CELL:
-            contexts.setdefault(b.context, []).append(b)
+    # additive measures over fewer grouping columns: sums over the aggregated cells
+    for b, keys in from_cells:
+        cells = cells.withColumn(b.name, F.sum(f"_cell{b.name}").over(Window.partitionBy(*keys))).drop(f"_cell{b.name}")
+
     if "_median_income" in needed:
         # the exact median is a distributed selection, not an aggregate buffer
         part = exact_median(visible, by, "annual_inc_capped", "_median_income")
         cells = _join_back(cells, part, by) if by else cells.join(
             F.broadcast(part.withColumn("_one", F.lit(1))), cells["_rows_all"] == F.col("_one"), "left"
         ).drop("_one")
-    for context, members in contexts.items():
-        if members[0].name == "_median_income":
-            continue
+    for context, members in separate.items():
         rows = _apply_slicers(detail, context.slicers(slicers))
         for f in context.filters():
             rows = rows.where(f)
