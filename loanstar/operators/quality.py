@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanstar.operators.joins import BROADCAST_MAX_ROWS, has_at_most, small_side
+from loanstar.operators.joins import small_side
 from loanstar.sources.tables import (
     DIMENSIONS,
     FACT_TEXT_LIMITS,
@@ -67,24 +67,53 @@ def check_required_nulls(facts: DataFrame, columns=REQUIRED_FACT_COLUMNS) -> Dat
     )
 
 
-def _orphan_keys(star: Star, fact_column: str) -> DataFrame:
-    """Fact rows per key value with no row in the referenced dimension (NULL included)."""
-    dim_name = FOREIGN_KEYS[fact_column]
-    dim_keys = star.dims[dim_name].select(F.col(PRIMARY_KEYS[dim_name]).alias(fact_column)).distinct()
-    small = star.proven_small(dim_name)[dim_name]
-    keyed = star.facts.groupBy(fact_column).agg(F.count(F.lit(1)).alias("row_count"))
-    return keyed.join(small_side(dim_keys, small), fact_column, "left_anti").select(
-        F.lit(fact_column).alias("column_name"), F.col(fact_column).alias("orphan_key"), "row_count"
-    )
+def _with_key_flags(star: Star, facts: DataFrame) -> DataFrame:
+    """Add ``_has_<key>`` (true when the dimension has that key) for the five
+    foreign keys, with one broadcast join per size-checked dimension."""
+    small = star.proven_small(*DIMENSIONS)
+    for key, dim_name in FOREIGN_KEYS.items():
+        flag = f"_has_{key}"
+        keys = star.dims[dim_name].select(F.col(PRIMARY_KEYS[dim_name]).alias(key)).distinct().withColumn(flag, F.lit(True))
+        facts = facts.join(small_side(keys, small[dim_name]), key, "left")
+    return facts
+
+
+def _orphan(key: str) -> Column:
+    return F.col(f"_has_{key}").isNull()
 
 
 def check_orphan_keys(star: Star) -> DataFrame:
-    """Foreign-key values without a dimension row, with how many fact rows carry each."""
-    return _union([_orphan_keys(star, key) for key in FOREIGN_KEYS])
+    """Foreign-key values without a dimension row, with how many fact rows carry each.
+
+    One pass: the fact is flagged against all five dimensions, only orphan
+    (column, value) pairs leave the scan, and they are counted together.
+    """
+    flagged = _with_key_flags(star, star.facts.select(*FOREIGN_KEYS))
+    pairs = F.array_compact(
+        F.array(*[F.when(_orphan(k), F.struct(F.lit(k).alias("column_name"), F.col(k).alias("orphan_key"))) for k in FOREIGN_KEYS])
+    )
+    return (
+        flagged.select(F.explode(pairs).alias("p"))
+        .groupBy(F.col("p.column_name").alias("column_name"), F.col("p.orphan_key").alias("orphan_key"))
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
+
+
+def _stack(counts: DataFrame, table: str, check: str, columns) -> DataFrame:
+    pairs = ", ".join(f"'{c}', `{check}:{c}`" for c in columns)
+    return counts.selectExpr(f"stack({len(columns)}, {pairs}) as (column_name, violations)").select(
+        F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), "column_name", F.col("violations").cast("bigint")
+    )
 
 
 def validate_star(star: Star) -> DataFrame:
-    """All constraint violations of the raw star files, one row per table, check and column."""
+    """All constraint violations of the raw star files, one row per table, check and column.
+
+    The fact is read in two passes: one aggregate over the fact flagged
+    against the five dimensions counts NULLs, overlong text and orphan keys
+    together, and one grouped count finds repeated loan ids.  Each dimension
+    gets the same checks on its few rows.
+    """
     frames = []
     # duplicate keys and labels: rows beyond the first per value
     for table, column in unique_columns():
@@ -93,38 +122,24 @@ def validate_star(star: Star) -> DataFrame:
             df.where(F.col(column).isNotNull())
             .groupBy(column)
             .agg((F.count(F.lit(1)) - 1).alias("violations"))
-            .agg(F.sum("violations").alias("violations"))
-            .select(F.lit(table).alias("table_name"), F.lit("duplicate_key").alias("check_name"), F.lit(column).alias("column_name"), "violations")
-        )
-    # NULLs in required columns, every table in one aggregate each
-    for table in ("loan_facts",) + DIMENSIONS:
-        df = star.facts if table == "loan_facts" else star.dims[table]
-        required = REQUIRED_FACT_COLUMNS if table == "loan_facts" else tuple(df.columns)
-        frames.append(
-            check_required_nulls(df, required).select(
-                F.lit(table).alias("table_name"), F.lit("not_null").alias("check_name"), "column_name",
-                F.col("null_count").alias("violations"),
-            )
-        )
-    # overlong text
-    too_long = star.facts.agg(*[F.count_if(F.char_length(c) > n).alias(c) for c, n in FACT_TEXT_LIMITS.items()])
-    stacked = ", ".join(f"'{c}', `{c}`" for c in FACT_TEXT_LIMITS)
-    frames.append(
-        too_long.selectExpr(f"stack({len(FACT_TEXT_LIMITS)}, {stacked}) as (column_name, violations)").select(
-            F.lit("loan_facts").alias("table_name"), F.lit("too_long").alias("check_name"), "column_name",
-            F.col("violations").cast("bigint"),
+            .agg(F.coalesce(F.sum("violations"), F.lit(0)).alias("violations"))
+            .select(F.lit(table).alias("table_name"), F.lit("duplicate_key").alias("check_name"), F.lit(column).alias("column_name"), F.col("violations").cast("bigint"))
         )
+    # one pass over the fact for NULLs, lengths and orphans
+    flagged = _with_key_flags(star, star.facts)
+    counts = flagged.agg(
+        *[F.count_if(F.col(c).isNull()).alias(f"not_null:{c}") for c in REQUIRED_FACT_COLUMNS],
+        *[F.count_if(F.char_length(c) > n).alias(f"too_long:{c}") for c, n in FACT_TEXT_LIMITS.items()],
+        *[F.count_if(_orphan(k)).alias(f"orphan_key:{k}") for k in FOREIGN_KEYS],
     )
-    # orphan foreign keys
-    for key in FOREIGN_KEYS:
-        frames.append(
-            _orphan_keys(star, key).agg(F.sum("row_count").alias("violations")).select(
-                F.lit("loan_facts").alias("table_name"), F.lit("orphan_key").alias("check_name"), F.lit(key).alias("column_name"),
-                "violations",
-            )
-        )
-    out = _union(frames).withColumn("violations", F.col("violations").cast("bigint"))
-    return out.where(F.col("violations") > 0)
+    frames.append(_stack(counts, "loan_facts", "not_null", REQUIRED_FACT_COLUMNS))
+    frames.append(_stack(counts, "loan_facts", "too_long", list(FACT_TEXT_LIMITS)))
+    frames.append(_stack(counts, "loan_facts", "orphan_key", list(FOREIGN_KEYS)))
+    for table in DIMENSIONS:
+        df = star.dims[table]
+        dim_counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"not_null:{c}") for c in df.columns])
+        frames.append(_stack(dim_counts, table, "not_null", df.columns))
+    return _union(frames).where(F.col("violations") > 0)
 
 
 def quarantine_reasons(star: Star) -> DataFrame:
@@ -136,14 +151,8 @@ def quarantine_reasons(star: Star) -> DataFrame:
     """
     lines = star.facts.dropDuplicates(["line_no"])
     first_line = lines.groupBy("loan_id").agg(F.min("line_no").alias("_first"))
-    lines = lines.join(first_line, "loan_id", "left")
-    small = star.proven_small(*DIMENSIONS)
-    orphan: Column = F.lit(False)
-    for key, dim_name in FOREIGN_KEYS.items():
-        flag = f"_has_{key}"
-        dim_keys = star.dims[dim_name].select(F.col(PRIMARY_KEYS[dim_name]).alias(key)).distinct().withColumn(flag, F.lit(True))
-        lines = lines.join(small_side(dim_keys, small[dim_name]), key, "left")
-        orphan = orphan | F.col(flag).isNull()
+    lines = _with_key_flags(star, lines.join(first_line, "loan_id", "left"))
+    orphan = reduce(lambda a, b: a | b, [_orphan(k) for k in FOREIGN_KEYS])
     null_required = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED_FACT_COLUMNS])
     too_long = reduce(lambda a, b: a | b, [F.coalesce(F.char_length(c) > n, F.lit(False)) for c, n in FACT_TEXT_LIMITS.items()])
     duplicate = F.col("_first").isNotNull() & (F.col("line_no") > F.col("_first"))

@@ -8,7 +8,6 @@ with the star schema's declared types and its labels with the dimensions.
 from __future__ import annotations
 
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -1,6 +1,5 @@
 """Filter-context rules of the measure engine against a brute-force evaluation."""
 
-import itertools
 import random
 
 import pytest
