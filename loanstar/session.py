@@ -25,10 +25,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def get_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "loanstar") -> SparkSession:
-    """Build or reuse a session with the recommended settings."""
+def get_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "loanstar", conf: dict[str, str] | None = None
+) -> SparkSession:
+    """Build or reuse a session with the recommended settings (plus ``conf``)."""
     builder = SparkSession.builder.master(master).appName(app)
-    for key, value in RECOMMENDED_CONF.items():
+    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()

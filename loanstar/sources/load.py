@@ -67,6 +67,23 @@ def load_star(spark: SparkSession, source: str, target: str) -> LoadResult:
     return LoadResult(reduce(DataFrame.unionByName, counts), load_sanity_kpis(star), star)
 
 
+def create_tables(spark: SparkSession, database: str, location: str) -> list[str]:
+    """Drop and recreate the six star tables, empty and typed, as Parquet tables.
+
+    Each table is registered in ``database`` with its data under
+    ``location/<table>``.  Returns the qualified table names.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    names = []
+    for table in LOAD_ORDER:
+        ddl = SCHEMAS[table].removesuffix(", line_no bigint") if table == "loan_facts" else SCHEMAS[table]
+        name = f"{database}.{table}"
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{os.path.join(location, table)}'")
+        names.append(name)
+    return names
+
+
 def insert_ignore(existing: DataFrame, incoming: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Rows of ``incoming`` to add: one per key not present in ``existing``.
 
@@ -110,8 +127,12 @@ def export_detail(star: Star, path: str, fmt: str = "parquet") -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a table to a new location and return it read back."""
-    df.write.mode("errorifexists").parquet(path)
+    """Write a table to a location this job owns and return it read back.
+
+    The write replaces whatever a failed earlier attempt of the same job left
+    there, so the job can simply be run again.
+    """
+    df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -13,9 +13,12 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session("local[4]", shuffle_partitions=8, app="loanstar-tests")
+    scratch = tempfile.mkdtemp(prefix="loanstar-tests-")
+    session = get_session(
+        "local[4]", shuffle_partitions=8, app="loanstar-tests", conf={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")}
+    )
     if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loanstar-tests-"))
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
 
 
