@@ -89,3 +89,25 @@ def fraction(numerator: Column, denominator: Column) -> Column:
 
 def as_double(c: Column) -> Column:
     return c.cast("double")
+
+
+def rate_crosstab(
+    df,
+    rows: list[str] | tuple[str, ...],
+    column: str,
+    values: list[str] | tuple[str, ...],
+    names: list[str] | tuple[str, ...],
+    flag: str = "is_risk",
+    scale: int = 1,
+):
+    """One-pass pivot of a rate: per ``rows`` group, for each value of
+    ``column``, 100 x rows with ``flag`` = 1 / rows with that value.
+
+    A single grouped aggregate with one conditional ratio per value; an empty
+    cell is NULL.  Unlike ``pivot()`` it needs no pass to find the values.
+    """
+    cells = []
+    for value, name in zip(values, names):
+        hit = F.col(column) == value
+        cells.append(count_pct(F.count_if(hit & (F.col(flag) == 1)), F.count_if(hit), scale).alias(name))
+    return df.groupBy(*rows).agg(*cells)

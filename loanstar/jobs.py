@@ -63,6 +63,11 @@ def repayment_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     return views.repayment_by_quarter(_star(spark, folder))
 
 
+def loan_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat 37-column loan detail (not written)."""
+    return views.loan_detail(_star(spark, folder))
+
+
 def publish_views(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the report views and the loan detail as named SQL views."""
     return views.publish_views(spark, _star(spark, folder))
@@ -312,6 +317,11 @@ def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_unique_keys(_star(spark, folder))
 
 
+def row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each raw star table."""
+    return quality.row_counts(_star(spark, folder))
+
+
 def check_required_nulls(spark: SparkSession, folder: str) -> DataFrame:
     """NULL counts of the fact's required columns."""
     return quality.check_required_nulls(read_table(spark, folder, "loan_facts"))

@@ -58,6 +58,14 @@ def check_unique_keys(star: Star) -> DataFrame:
     return _union(frames)
 
 
+def row_counts(star: Star) -> DataFrame:
+    """Row count of each raw star table."""
+    tables = {"loan_facts": star.facts, **star.dims}
+    return _union(
+        [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]
+    )
+
+
 def check_required_nulls(facts: DataFrame, columns=REQUIRED_FACT_COLUMNS) -> DataFrame:
     """NULL count of every required fact column (one pass over the rows)."""
     counts = facts.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])

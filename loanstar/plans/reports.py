@@ -28,6 +28,7 @@ from loanstar.functions.metrics import (
     loans,
     mean,
     out,
+    rate_crosstab,
     ratio_pct,
     risk_pct,
     share_pct,
@@ -72,11 +73,8 @@ def grade_dti_crosstab(star: Star) -> DataFrame:
     rows = star.join(star.fact(), "dim_grade", "dim_status").withColumn(
         "band", canonical_band("dti_band", DTI_BANDS)
     )
-    cells = []
-    for band, name in zip(DTI_BANDS, DTI_CROSSTAB_COLUMNS):
-        in_band = F.col("band") == band
-        cells.append(count_pct(F.count_if(in_band & (F.col("is_risk") == 1)), F.count_if(in_band), 1).alias(name))
-    return rows.groupBy("grade", "grade_num").agg(*cells).orderBy("grade_num", "grade").select("grade", *DTI_CROSSTAB_COLUMNS)
+    table = rate_crosstab(rows, ["grade", "grade_num"], "band", DTI_BANDS, DTI_CROSSTAB_COLUMNS)
+    return table.orderBy("grade_num", "grade").select("grade", *DTI_CROSSTAB_COLUMNS)
 
 
 def purpose_risk_ranking(star: Star) -> DataFrame:

@@ -72,3 +72,8 @@ def test_load_star_is_a_repeatable_full_refresh(spark, tmp_path):
     assert loaded[1]["status_key"] == 2 and loaded[7]["emp_length"] is None
     (sanity,) = result.sanity.collect()
     assert sanity["total_loans"] == 6 and sanity["total_originated"] == Decimal("50000")
+
+
+def test_row_counts(spark):
+    counts = {r["table_name"]: r["row_count"] for r in quality.row_counts(dirty_star(spark)).collect()}
+    assert counts == {"loan_facts": 8, "dim_date": 24, "dim_grade": 35, "dim_purpose": 3, "dim_ownership": 3, "dim_status": 6}
