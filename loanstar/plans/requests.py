@@ -2,8 +2,9 @@
 
 Running each logged request as its own query would scan the book once per
 request.  Instead the detail is aggregated once per combination of filter
-values (a ``cube``, so "no filter" is a cell of its own), and every request is
-answered by an equi-join against those few cells.  The request log and the
+values, the subtotals for "no filter" are added over those few rows (a
+``cube`` on the aggregate, not on the loans), and every request is answered by
+an equi-join against the cells.  The request log and the
 loan book can both grow freely: neither is collected or broadcast blindly, and
 adaptive execution broadcasts the small cell table once its size is measured.
 """
@@ -24,15 +25,16 @@ def _requests_of(requests: DataFrame, page: str) -> DataFrame:
 
 def request_risk_kpis(star: Star, requests: DataFrame) -> DataFrame:
     """Risk cards for every logged risk-page request under its own grade."""
-    cells = (
+    per_grade = (
         star.detail()
-        .withColumn("g", F.upper("grade"))
-        .rollup("g")
-        .agg(
-            F.grouping("g").cast("boolean").alias("all_grades"),
-            F.count(F.lit(1)).alias("n"),
-            F.coalesce(F.sum("is_risk"), F.lit(0)).cast("bigint").alias("risk"),
-        )
+        .groupBy(F.upper("grade").alias("g"))
+        .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("is_risk"), F.lit(0)).cast("bigint").alias("risk"))
+    )
+    # the grand total is added over the few per-grade rows, not over the loans
+    cells = per_grade.rollup("g").agg(
+        F.grouping("g").cast("boolean").alias("all_grades"),
+        F.sum("n").alias("n"),
+        F.sum("risk").alias("risk"),
     )
     asked = _requests_of(requests, "risk").select(
         "request_id", F.upper(clean_param_col("grade_arg")).alias("grade_used")
@@ -56,20 +58,25 @@ def request_risk_kpis(star: Star, requests: DataFrame) -> DataFrame:
 
 def request_repayment_kpis(star: Star, requests: DataFrame) -> DataFrame:
     """Repayment totals for every logged repayment-page request under its grade and term."""
-    cells = (
+    per_cell = (
         star.detail()
-        .withColumn("g", F.upper("grade"))
-        .withColumn("t", F.col("term_months").cast("int"))
-        .cube("g", "t")
+        .groupBy(F.upper("grade").alias("g"), F.col("term_months").cast("int").alias("t"))
         .agg(
-            F.grouping("g").cast("boolean").alias("all_grades"),
-            F.grouping("t").cast("boolean").alias("all_terms"),
             F.count(F.lit(1)).alias("n"),
             F.sum("loan_amnt").alias("originated"),
             F.sum("total_rec_int").alias("interest"),
             F.sum("out_prncp").alias("outstanding"),
         )
     )
+    # subtotals over grades and terms are built from the few (grade, term) rows
+    cells = per_cell.cube("g", "t").agg(
+        F.grouping("g").cast("boolean").alias("all_grades"),
+        F.grouping("t").cast("boolean").alias("all_terms"),
+        F.sum("n").alias("n"),
+        F.sum("originated").alias("originated"),
+        F.sum("interest").alias("interest"),
+        F.sum("outstanding").alias("outstanding"),
+    )
     grade_arg = F.upper(clean_param_col("grade_arg"))
     term_arg = clean_param_col("term_arg")
     asked = _requests_of(requests, "repayment").select(
