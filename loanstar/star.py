@@ -47,10 +47,14 @@ class Star:
     _small: dict[str, bool] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "Star":
-        """The six star tables of a folder of Parquet files, with declared types."""
-        facts = read_table(spark, folder, "loan_facts")
-        dims = {name: read_table(spark, folder, name) for name in DIMENSIONS}
+    def read(cls, spark: SparkSession, folder: str, infer: bool = False) -> "Star":
+        """The six star tables of a folder of Parquet files, with declared types.
+
+        ``infer=True`` reads files written with other physical types by name
+        and casts them (see :func:`loanstar.sources.tables.read_table`).
+        """
+        facts = read_table(spark, folder, "loan_facts", infer)
+        dims = {name: read_table(spark, folder, name, infer) for name in DIMENSIONS}
         return cls(spark, facts, dims)
 
     def with_dim(self, name: str, df: DataFrame) -> "Star":
