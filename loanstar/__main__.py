@@ -1,4 +1,8 @@
-"""Command line: ``python -m loanstar JOB FOLDER [--rows N]`` prints a job's result."""
+"""Command line: ``python -m loanstar JOB FOLDER [--set NAME=VALUE ...] [--rows N]``.
+
+Prints a job's result.  ``--set`` passes a job parameter, for example
+``--set grade=E`` for a dashboard or ``--set grades=A,B`` for a slicer.
+"""
 
 from __future__ import annotations
 
@@ -16,9 +20,11 @@ def main() -> None:
     parser.add_argument("folder", help="folder with the loan book's Parquet tables")
     parser.add_argument("--rows", type=int, default=50, help="rows to print")
     parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="job parameter")
     args = parser.parse_args()
+    params = dict(item.split("=", 1) for item in args.set)
     spark = get_session(args.master)
-    getattr(jobs, args.job)(spark, args.folder).show(args.rows, truncate=False)
+    getattr(jobs, args.job)(spark, args.folder, **params).show(args.rows, truncate=False)
 
 
 if __name__ == "__main__":

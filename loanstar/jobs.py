@@ -191,22 +191,22 @@ def risk_by_grade_purpose_month(spark: SparkSession, folder: str) -> DataFrame:
     return reports.risk_by_grade_purpose_month(_star(spark, folder))
 
 
-def quarterly_drop_alert(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarters whose payments fall over 10% below the previous quarter."""
-    return reports.quarterly_drop_alert(_star(spark, folder))
+def quarterly_drop_alert(spark: SparkSession, folder: str, drop_pct: float = 10) -> DataFrame:
+    """Quarters whose payments fall more than ``drop_pct`` percent below the previous quarter present."""
+    return reports.quarterly_drop_alert(_star(spark, folder), drop_pct)
 
 
 # ---------------------------------------------------------------- dashboards
 
 
-def risk_dash_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """Risk dashboard cards, no grade selected."""
-    return dashboards.risk_dash_kpis(_star(spark, folder))
+def risk_dash_kpis(spark: SparkSession, folder: str, grade: str | None = None) -> DataFrame:
+    """Risk dashboard cards for an optional grade."""
+    return dashboards.risk_dash_kpis(_star(spark, folder), grade)
 
 
-def risk_dash_by_grade(spark: SparkSession, folder: str) -> DataFrame:
-    """Risk dashboard grade table, no grade selected."""
-    return dashboards.risk_dash_by_grade(_star(spark, folder))
+def risk_dash_by_grade(spark: SparkSession, folder: str, grade: str | None = None) -> DataFrame:
+    """Risk dashboard grade table for an optional grade."""
+    return dashboards.risk_dash_by_grade(_star(spark, folder), grade)
 
 
 def risk_dash_by_dti(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,14 +219,14 @@ def risk_dash_by_purpose(spark: SparkSession, folder: str) -> DataFrame:
     return dashboards.risk_dash_by_purpose(_star(spark, folder))
 
 
-def borrower_dash_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """Borrower dashboard cards, no ownership selected."""
-    return dashboards.borrower_dash_kpis(_star(spark, folder))
+def borrower_dash_kpis(spark: SparkSession, folder: str, ownership: str | None = None) -> DataFrame:
+    """Borrower dashboard cards for an optional home ownership."""
+    return dashboards.borrower_dash_kpis(_star(spark, folder), ownership)
 
 
-def borrower_dash_by_income(spark: SparkSession, folder: str) -> DataFrame:
-    """Borrower dashboard income table, no ownership selected."""
-    return dashboards.borrower_dash_by_income(_star(spark, folder))
+def borrower_dash_by_income(spark: SparkSession, folder: str, ownership: str | None = None) -> DataFrame:
+    """Borrower dashboard income table for an optional home ownership."""
+    return dashboards.borrower_dash_by_income(_star(spark, folder), ownership)
 
 
 def borrower_dash_by_ownership(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,19 +234,19 @@ def borrower_dash_by_ownership(spark: SparkSession, folder: str) -> DataFrame:
     return dashboards.borrower_dash_by_ownership(_star(spark, folder))
 
 
-def borrower_dash_by_employment(spark: SparkSession, folder: str) -> DataFrame:
-    """Borrower dashboard employment table, no ownership selected."""
-    return dashboards.borrower_dash_by_employment(_star(spark, folder))
+def borrower_dash_by_employment(spark: SparkSession, folder: str, ownership: str | None = None) -> DataFrame:
+    """Borrower dashboard employment table for an optional home ownership."""
+    return dashboards.borrower_dash_by_employment(_star(spark, folder), ownership)
 
 
-def repayment_dash_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """Repayment dashboard cards, no grade or term selected."""
-    return dashboards.repayment_dash_kpis(_star(spark, folder))
+def repayment_dash_kpis(spark: SparkSession, folder: str, grade: str | None = None, term: str | None = None) -> DataFrame:
+    """Repayment dashboard cards for an optional grade and term (months)."""
+    return dashboards.repayment_dash_kpis(_star(spark, folder), grade, term)
 
 
-def repayment_dash_by_grade(spark: SparkSession, folder: str) -> DataFrame:
-    """Repayment dashboard grade table, no grade selected."""
-    return dashboards.repayment_dash_by_grade(_star(spark, folder))
+def repayment_dash_by_grade(spark: SparkSession, folder: str, grade: str | None = None) -> DataFrame:
+    """Repayment dashboard grade table for an optional grade."""
+    return dashboards.repayment_dash_by_grade(_star(spark, folder), grade)
 
 
 def repayment_dash_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,9 +254,9 @@ def repayment_dash_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     return dashboards.repayment_dash_by_quarter(_star(spark, folder))
 
 
-def repayment_dash_exposure(spark: SparkSession, folder: str) -> DataFrame:
-    """Repayment dashboard at-risk exposure, no grade selected."""
-    return dashboards.repayment_dash_exposure(_star(spark, folder))
+def repayment_dash_exposure(spark: SparkSession, folder: str, grade: str | None = None) -> DataFrame:
+    """Repayment dashboard at-risk exposure for an optional grade."""
+    return dashboards.repayment_dash_exposure(_star(spark, folder), grade)
 
 
 def request_risk_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -416,9 +416,9 @@ def build_star_from_export(spark: SparkSession, folder: str) -> DataFrame:
     return model.build_star(read_table(spark, folder, "loan_export"))["loan_facts"]
 
 
-def reclassify_status(spark: SparkSession, folder: str) -> DataFrame:
-    """What-if: 'In Grace Period' counted as good standing."""
-    return reports.reclassify_status(_star(spark, folder))
+def reclassify_status(spark: SparkSession, folder: str, status: str = "In Grace Period", is_risk: int = 0) -> DataFrame:
+    """What-if: one status moved to another risk class (by default 'In Grace Period' to good standing)."""
+    return reports.reclassify_status(_star(spark, folder), status, int(is_risk))
 
 
 # ---------------------------------------------------------------- labels
@@ -486,6 +486,15 @@ def _detail(spark: SparkSession, folder: str) -> DataFrame:
     return _star(spark, folder).detail()
 
 
+def _values(text: str | list[str] | None) -> list[str]:
+    """Slicer values given as a list or as comma-separated text."""
+    if text is None:
+        return []
+    if isinstance(text, str):
+        return [v.strip() for v in text.split(",") if v.strip()]
+    return list(text)
+
+
 def measure_portfolio_cards(spark: SparkSession, folder: str) -> DataFrame:
     """Headline BI cards."""
     return bi.portfolio_cards(_detail(spark, folder))
@@ -496,19 +505,19 @@ def measure_risk_by_grade(spark: SparkSession, folder: str) -> DataFrame:
     return bi.risk_by_grade_visual(_detail(spark, folder))
 
 
-def measure_status_share(spark: SparkSession, folder: str) -> DataFrame:
-    """BI status donut, no grade selected."""
-    return bi.status_share(_detail(spark, folder))
+def measure_status_share(spark: SparkSession, folder: str, grades: str | None = None) -> DataFrame:
+    """BI status donut under an optional grade slicer (comma-separated grades)."""
+    return bi.status_share(_detail(spark, folder), _values(grades))
 
 
-def measure_grade_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """BI at-risk card and tooltip, no grade selected."""
-    return bi.grade_labels(_detail(spark, folder))
+def measure_grade_labels(spark: SparkSession, folder: str, grades: str | None = None) -> DataFrame:
+    """BI at-risk card and tooltip under an optional grade slicer."""
+    return bi.grade_labels(_detail(spark, folder), _values(grades))
 
 
-def measure_borrower_cards(spark: SparkSession, folder: str) -> DataFrame:
-    """BI borrower cards, no ownership selected."""
-    return bi.borrower_cards(_detail(spark, folder))
+def measure_borrower_cards(spark: SparkSession, folder: str, ownerships: str | None = None) -> DataFrame:
+    """BI borrower cards under an optional ownership slicer."""
+    return bi.borrower_cards(_detail(spark, folder), _values(ownerships))
 
 
 def measure_income_band_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -526,14 +535,16 @@ def measure_payments_qoq(spark: SparkSession, folder: str) -> DataFrame:
     return bi.payments_qoq(_detail(spark, folder))
 
 
-def measure_interest_share_by_grade(spark: SparkSession, folder: str) -> DataFrame:
-    """BI interest share per grade, no term selected."""
-    return bi.interest_share_by_grade(_detail(spark, folder))
+def measure_interest_share_by_grade(spark: SparkSession, folder: str, terms: str | None = None) -> DataFrame:
+    """BI interest share per grade under an optional term slicer."""
+    return bi.interest_share_by_grade(_detail(spark, folder), _values(terms))
 
 
-def page_titles(spark: SparkSession, folder: str) -> DataFrame:
-    """BI page titles, no slicer selected."""
-    return bi.page_titles(_detail(spark, folder))
+def page_titles(
+    spark: SparkSession, folder: str, grades: str | None = None, ownerships: str | None = None, terms: str | None = None
+) -> DataFrame:
+    """BI page titles under optional page slicers."""
+    return bi.page_titles(_detail(spark, folder), _values(grades), _values(ownerships), _values(terms))
 
 
 def evaluate_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -541,19 +552,19 @@ def evaluate_measures(spark: SparkSession, folder: str) -> DataFrame:
     return bi.evaluate_measures_example(_star(spark, folder))
 
 
-def risk_page(spark: SparkSession, folder: str) -> DataFrame:
-    """All datasets of the risk page as long rows, no grade selected."""
-    return bi.page_rows(bi.risk_page(_detail(spark, folder)))
+def risk_page(spark: SparkSession, folder: str, grades: str | None = None) -> DataFrame:
+    """All datasets of the risk page as long rows under an optional grade slicer."""
+    return bi.page_rows(bi.risk_page(_detail(spark, folder), _values(grades)))
 
 
-def borrower_page(spark: SparkSession, folder: str) -> DataFrame:
-    """All datasets of the borrower page as long rows, no ownership selected."""
-    return bi.page_rows(bi.borrower_page(_detail(spark, folder)))
+def borrower_page(spark: SparkSession, folder: str, ownerships: str | None = None) -> DataFrame:
+    """All datasets of the borrower page as long rows under an optional ownership slicer."""
+    return bi.page_rows(bi.borrower_page(_detail(spark, folder), _values(ownerships)))
 
 
-def repayment_page(spark: SparkSession, folder: str) -> DataFrame:
-    """All datasets of the repayment page as long rows, no term selected."""
-    return bi.page_rows(bi.repayment_page(_detail(spark, folder)))
+def repayment_page(spark: SparkSession, folder: str, terms: str | None = None) -> DataFrame:
+    """All datasets of the repayment page as long rows under an optional term slicer."""
+    return bi.page_rows(bi.repayment_page(_detail(spark, folder), _values(terms)))
 
 
 def median_income_by_ownership(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,6 +96,7 @@ def test_payments_change_skips_missing_quarters(spark):
 
 
 def test_every_dash_spelling_ranks_as_its_band(spark):
+    # made-up labels, deliberately corrupted for the test
     labels = ["Low (0–10)", "Low (0-10)", "Low (0â€\"10)", "Low (0â€“10)"]
     star = make_star(spark, [fact_row(i + 1, dti_band=label) for i, label in enumerate(labels)])
     (row,) = views.risk_by_dti(star).collect()

@@ -8,6 +8,7 @@ from builders import fact_row, make_star
 
 
 def dirty_star(spark):
+    # made-up fact lines with planted problems
     rows = [
         fact_row(1, line_no=1),
         fact_row(1, line_no=5, status="Default"),  # later line of loan 1

@@ -4,6 +4,7 @@ from loanstar.operators import repair
 
 from builders import fact_row, make_star
 
+# made-up labels, deliberately corrupted for the test
 CORRUPT = ["Low (0–10)", "Low (0-10)", "Low (0â€\"10)", "Low (0â€“10)", None]
 
 
