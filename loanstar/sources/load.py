@@ -63,7 +63,7 @@ def load_star(spark: SparkSession, source: str, target: str) -> LoadResult:
                 (F.col("rows_read") - F.col("rows_loaded")).alias("rows_skipped"),
             )
         )
-    star = Star.read(spark, target)
+    star = Star.read(spark, target, loaded=True)
     return LoadResult(reduce(DataFrame.unionByName, counts), load_sanity_kpis(star), star)
 
 

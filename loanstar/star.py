@@ -44,27 +44,33 @@ class Star:
     facts: DataFrame
     dims: dict[str, DataFrame]
     max_broadcast_rows: int = BROADCAST_MAX_ROWS
+    one_row_per_loan: bool = False
     _small: dict[str, bool] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, infer: bool = False) -> "Star":
+    def read(cls, spark: SparkSession, folder: str, infer: bool = False, loaded: bool = False) -> "Star":
         """The six star tables of a folder of Parquet files, with declared types.
 
         ``infer=True`` reads files written with other physical types by name
         and casts them (see :func:`loanstar.sources.tables.read_table`).
+        ``loaded=True`` marks tables written by the star loader, which already
+        hold one row per loan, so reports skip choosing each loan's first line
+        (and the shuffle that takes).
         """
         facts = read_table(spark, folder, "loan_facts", infer)
         dims = {name: read_table(spark, folder, name, infer) for name in DIMENSIONS}
-        return cls(spark, facts, dims)
+        return cls(spark, facts, dims, one_row_per_loan=loaded)
 
     def with_dim(self, name: str, df: DataFrame) -> "Star":
         """A copy with one dimension replaced (e.g. for what-if analysis)."""
         dims = dict(self.dims)
         dims[name] = df
-        return Star(self.spark, self.facts, dims, self.max_broadcast_rows)
+        return Star(self.spark, self.facts, dims, self.max_broadcast_rows, self.one_row_per_loan)
 
     def fact(self) -> DataFrame:
         """One row per loan_id: its line with the lowest line_no, without line_no."""
+        if self.one_row_per_loan:
+            return self.facts.drop("line_no")
         one = first_per_key(self.facts, [PRIMARY_KEYS["loan_facts"]], ["line_no"])
         return one.drop("line_no")
 

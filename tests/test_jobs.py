@@ -74,3 +74,21 @@ def test_build_star_from_export(spark, sf001):
         assert fact.where(f"{key} IS NOT NULL").join(tables[dim], key, "left_anti").count() == 0
     purposes = {r["purpose"] for r in tables["dim_purpose"].collect()}
     assert "Debt Consolidation" in purposes and "debt consolidation" not in purposes
+
+
+def test_loaded_star_needs_no_dedup_and_agrees(spark, sf001, tmp_path):
+    from loanstar.plans import reports, views
+    from loanstar.sources.load import load_star
+
+    result = load_star(spark, sf001, str(tmp_path / "star"))
+    loaded = result.star
+    raw = Star.read(spark, sf001)
+    assert sorted(map(tuple, views.risk_by_grade(loaded).collect())) == sorted(map(tuple, views.risk_by_grade(raw).collect()))
+    assert reports.employment_distribution(loaded).collect() == reports.employment_distribution(raw).collect()
+    import contextlib
+    import io
+
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        views.risk_by_grade(loaded).explain()
+    assert "min_by" not in text.getvalue()
