@@ -75,7 +75,8 @@ class Base:
     """An aggregate evaluated under a (possibly modified) filter context.
 
     ``how`` is ``count``, ``sum`` or ``avg`` of ``column`` (``None`` for a
-    count of rows); other aggregates give ``agg`` directly.
+    count of rows) or ``median``, which is computed by distributed selection
+    rather than as an aggregate buffer.
     """
 
     name: str
@@ -149,8 +150,6 @@ def _avg_base(name: str, column: str, context: Context = CELL) -> Base:
     return Base(name, _avg(column), context, "avg", column)
 
 
-MEDIAN = Context(ungroup=("_median",))
-
 BASES = [
     _count_base("_loans"),
     _count_base("_at_risk", AT_RISK),
@@ -169,7 +168,7 @@ BASES = [
     _avg_base("_avg_rate_at_risk", "int_rate", AT_RISK),
     _avg_base("_avg_rate_current", "int_rate", GOOD),
     _avg_base("_avg_income", "annual_inc_capped"),
-    Base("_median_income", lambda: F.lit(None), MEDIAN),
+    Base("_median_income", lambda: F.lit(None), CELL, "median", "annual_inc_capped"),
     _avg_base("_avg_lti", "loan_to_income_pct"),
     _count_base("_homeowners", Context(replace=(("home_ownership", HOMEOWNER_LABELS),))),
     _count_base("_portfolio", Context(all_rows=True)),
@@ -311,12 +310,13 @@ def _placement(base: Base, by: Sequence[str], slicers: Mapping[str, Sequence]) -
     ``window``      -- an additive aggregate whose context keeps every slicer and
                        only drops grouping columns: a sum over the aggregated cells
     ``separate``    -- its own aggregate over the detail, joined back to the cells
+    ``median``      -- an exact median per cell, joined back to the cells
     """
     c = base.context
+    if base.how == "median":
+        return "median"
     if c == CELL:
         return "cell"
-    if c == MEDIAN:
-        return "separate"
     replaced = {col for col, _ in c.replace}
     if c.replace and not (c.remove or c.ungroup or c.all_rows or c.keep_only):
         if not replaced & (set(by) | set(slicers)):
@@ -334,9 +334,14 @@ def _apply_slicers(df: DataFrame, slicers: Mapping[str, Sequence]) -> DataFrame:
 
 
 def _join_back(cells: DataFrame, part: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach a context's aggregate to the cells on the grouping columns it kept."""
+    """Attach a context's aggregate to the cells on the grouping columns it kept.
+
+    Without keys the part is a global aggregate of at most one row, which is
+    broadcast and attached to every cell.
+    """
     if not keys:
-        return cells.withColumn("_one", F.lit(1)).join(F.broadcast(part.withColumn("_one", F.lit(1))), "_one").drop("_one")
+        one = F.lit(1).alias("_one")
+        return cells.select("*", one).join(F.broadcast(part.select("*", one)), "_one", "left").drop("_one")
     renamed = part.select(*[F.col(k).alias(f"_k_{k}") for k in keys], *[c for c in part.columns if c not in keys])
     cond = None
     for k in keys:
@@ -392,6 +397,7 @@ def evaluate(
     cell_aggs = []
     from_cells: list[tuple[Base, tuple[str, ...]]] = []
     separate: dict[Context, list[Base]] = {}
+    medians: list[Base] = []
     for b in bases:
         plan = _placement(b, by, slicers)
         if plan == "cell":
@@ -402,23 +408,20 @@ def evaluate(
         elif plan == "window":
             cell_aggs.append(b.agg().alias(f"_cell{b.name}"))
             from_cells.append((b, b.context.groups(by)))
-        elif b.context != MEDIAN:
+        elif plan == "median":
+            medians.append(b)
+        else:
             separate.setdefault(b.context, []).append(b)
     if "_prior_payments" in needed:
         cell_aggs.append(F.max(QUARTER).alias("_cell_q"))
-    cell_aggs.append(F.lit(1).alias("_rows_all"))
-    cells = visible.groupBy(*by).agg(*cell_aggs)
+    cells = visible.groupBy(*by).agg(*(cell_aggs or [F.count(F.lit(1)).alias("_rows")]))
 
     # additive measures over fewer grouping columns: sums over the aggregated cells
     for b, keys in from_cells:
         cells = cells.withColumn(b.name, F.sum(f"_cell{b.name}").over(Window.partitionBy(*keys))).drop(f"_cell{b.name}")
 
-    if "_median_income" in needed:
-        # the exact median is a distributed selection, not an aggregate buffer
-        part = exact_median(visible, by, "annual_inc_capped", "_median_income")
-        cells = _join_back(cells, part, by) if by else cells.join(
-            F.broadcast(part.withColumn("_one", F.lit(1))), cells["_rows_all"] == F.col("_one"), "left"
-        ).drop("_one")
+    for b in medians:
+        cells = _join_back(cells, exact_median(visible, by, b.column, b.name), by)
     for context, members in separate.items():
         rows = _apply_slicers(detail, context.slicers(slicers))
         for f in context.filters():

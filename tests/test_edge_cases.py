@@ -181,3 +181,12 @@ def test_request_parameters_are_cleaned(spark):
     }
     repay = {r["request_id"]: (r["loan_count"], r["total_originated"]) for r in request_repayment_kpis(star, requests).collect()}
     assert repay == {5: (1, Decimal("10000")), 6: (0, None), 7: (0, None)}
+
+
+def test_cards_for_an_empty_selection(spark):
+    star = make_star(spark, [fact_row(1, ownership="Own"), fact_row(2, ownership="Rent", annual_inc_capped=None)])
+    (none,) = bi.borrower_cards(star.detail(), ["Mortgage"]).collect()
+    assert none["total_borrowers"] == 0 and none["median_annual_income"] is None
+    assert none["homeowner_share"] == 0.0 and none["renter_share"] == 1.0
+    (rent,) = bi.borrower_cards(star.detail(), ["Rent"]).collect()
+    assert rent["total_borrowers"] == 1 and rent["median_annual_income"] is None and rent["homeowner_share"] == 1.0
