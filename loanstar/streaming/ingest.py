@@ -3,9 +3,10 @@
 Export files land in a folder in batch order.  A streaming query picks them up
 micro-batch by micro-batch.  Each micro-batch keeps, per loan, its first line
 (lowest batch_id, then line_no), drops loans that an earlier micro-batch
-already appended (an anti join on the loan ids of earlier epochs), appends the
-rest to the loan table and writes the quarter totals of exactly those new
-loans.  Both writes go to a folder named after the micro-batch's epoch and
+already appended (an anti join on the loan ids of earlier epochs, restricted
+to the micro-batch's loan-id range so Parquet statistics skip older files),
+appends the rest to the loan table and writes the quarter totals of exactly
+those new loans.  Both writes go to a folder named after the micro-batch's epoch and
 overwrite it, so a micro-batch that is replayed after a failure rewrites the
 same rows instead of adding them twice; the query's checkpoint records which
 files each epoch consumed, so a restart continues where the last run stopped.
@@ -47,11 +48,17 @@ def _prepare(spark: SparkSession, root: str) -> None:
 def _process(root: str):
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        first = first_per_key(batch, ["loan_id"], ["batch_id", "line_no"])
+        first = first_per_key(batch, ["loan_id"], ["batch_id", "line_no"]).persist()
+        low, high = first.agg(F.min("loan_id"), F.max("loan_id")).first()
         earlier = spark.read.parquet(os.path.join(root, LOANS)).where(F.col("epoch") < epoch).select("loan_id")
+        if low is not None:
+            # only ids inside this batch's range can collide; the bounds let the
+            # scan skip files and row groups of older loans by their statistics
+            earlier = earlier.where(F.col("loan_id").between(low, high))
         new = first.join(earlier, "loan_id", "left_anti").select(*first.columns)
         path = _epoch_path(root, LOANS, epoch)
-        new.write.mode("overwrite").parquet(path)
+        new.sortWithinPartitions("loan_id").write.mode("overwrite").parquet(path)
+        first.unpersist()
         added = spark.read.parquet(path)
         deltas = (
             added.withColumn("quarter_label", quarter_label("issue_d"))
