@@ -283,9 +283,9 @@ def load_sanity_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return reports.load_sanity_kpis(_star(spark, folder))
 
 
-def export_loan_detail(spark: SparkSession, folder: str) -> DataFrame:
-    """Materialise the flat loan detail as Parquet in a new folder."""
-    return load_sources.export_detail(_star(spark, folder), new_output_dir(spark, "loan_detail"))
+def export_loan_detail(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """Materialise the flat loan detail in a new folder, one subfolder per issue year."""
+    return load_sources.export_detail(_star(spark, folder), new_output_dir(spark, "loan_detail"), fmt, ("issue_year",))
 
 
 def insert_ignore_export(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:

@@ -24,6 +24,9 @@ from loanstar.star import Star
 # Tokens a loader treats as missing in text columns.
 LOAD_MISSING_TOKENS = ("n/a", "NA", "null", "")
 LOAD_ORDER = DIMENSIONS + ("loan_facts",)
+# Folder layout of the loaded fact: one folder per issue month, so reports
+# filtered by issue date read only the months they need.
+FACT_PARTITION_COLUMNS = ("date_key",)
 
 
 def _null_tokens(df: DataFrame, ddl: str) -> DataFrame:
@@ -50,8 +53,11 @@ def load_star(spark: SparkSession, source: str, target: str) -> LoadResult:
     for table in LOAD_ORDER:
         raw = conform(spark.read.parquet(table_path(source, table)), SCHEMAS[table])
         clean = _one_per_key(_null_tokens(raw, SCHEMAS[table]), table)
-        clean.write.mode("overwrite").parquet(table_path(target, table))
-        loaded = spark.read.parquet(table_path(target, table))
+        writer = clean.write.mode("overwrite")
+        if table == "loan_facts":
+            writer = writer.partitionBy(*FACT_PARTITION_COLUMNS)
+        writer.parquet(table_path(target, table))
+        loaded = spark.read.schema(SCHEMAS[table]).parquet(table_path(target, table))
         rows_loaded = loaded.agg(F.count(F.lit(1))).scalar()
         counts.append(
             raw.agg(F.count(F.lit(1)).alias("rows_read"))
@@ -114,16 +120,25 @@ def append_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def export_detail(star: Star, path: str, fmt: str = "parquet") -> DataFrame:
-    """Materialise the 37-column loan detail for BI tools and return it read back."""
-    writer = star.detail().write.mode("overwrite").format(fmt)
+def export_detail(star: Star, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Materialise the 37-column loan detail for BI tools and return it read back.
+
+    ``partition_by`` lays the files out in one folder per value (for example
+    ``("issue_year",)``), which lets readers filtering on it skip the rest.
+    The detail is read back with its own schema, so column order and types
+    are those of the detail whatever the layout.
+    """
+    detail = star.detail()
+    writer = detail.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    reader = star.spark.read.format(fmt)
+    reader = star.spark.read.format(fmt).schema(detail.schema)
     if fmt == "csv":
         reader = reader.option("header", True)
-    return reader.load(path)
+    return reader.load(path).select(*detail.columns)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
