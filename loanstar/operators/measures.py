@@ -30,6 +30,7 @@ from loanstar.functions.formats import millions_label, percent_label
 from loanstar.functions.labels import EM_DASH, INCOME_BANDS, label_rank
 from loanstar.functions.metrics import count_pct
 from loanstar.operators.quantiles import exact_median
+from loanstar.session import work_dir
 
 HOMEOWNER_LABELS = ("Own", "Mortgage")
 QUARTER = "issue_quarter"
@@ -433,3 +434,60 @@ def evaluate(
     if "_prior_payments" in needed:
         cells = _prior_payments(detail, cells, by, slicers)
     return cells.select(*by, *[MEASURES[n].expr().cast(MEASURES[n].kind).alias(n) for n in names])
+
+
+def evaluate_visuals(
+    detail: DataFrame,
+    visuals: Mapping[str, tuple[Sequence[str], Sequence[str]]],
+    slicers: Mapping[str, Sequence] | None = None,
+) -> dict[str, DataFrame]:
+    """Evaluate several visuals of one page: ``{name: (measures, by)}`` under shared slicers.
+
+    Visuals whose measures all come from the cells' own aggregate are answered
+    by one ``GROUPING SETS`` aggregate over the union of their grouping
+    columns: the detail is read and shuffled once for all of them, and each
+    visual takes its grouping set's rows.  That aggregate holds only a few
+    rows per visual; it is computed here, once, and checkpointed to the shared
+    checkpoint folder so every visual reads the same result (otherwise each
+    visual's column pruning would give Spark a different plan to run).  The
+    other visuals are evaluated one by one.
+    """
+    slicers = {c: tuple(v) for c, v in (slicers or {}).items() if v}
+    single, out = {}, {}
+    for name, (names, by) in visuals.items():
+        needed = {dep for n in names for dep in MEASURES[n].needs}
+        bases = [BASE_BY_NAME[d] for d in needed if d in BASE_BY_NAME]
+        fits = "_prior_payments" not in needed and all(_placement(b, by, slicers) in ("cell", "conditional") for b in bases)
+        if fits:
+            single[name] = (list(names), tuple(by), bases)
+        else:
+            out[name] = evaluate(detail, names, by, slicers)
+    if not single:
+        return out
+    columns = sorted({c for _, by, _ in single.values() for c in by})
+    aggs, seen = [], set()
+    for _, by, bases in single.values():
+        for b in bases:
+            key = (b.name, _placement(b, by, slicers))
+            if key in seen:
+                continue
+            seen.add(key)
+            if key[1] == "cell":
+                aggs.append(b.agg().alias(b.name))
+            else:
+                aggs.append(b.conditional(reduce(lambda x, y: x & y, b.context.filters())).alias(b.name))
+    sets = [[F.col(c) for c in by] for by in dict.fromkeys(by for _, by, _ in single.values())]
+    visible = _apply_slicers(detail, slicers)
+    if columns:
+        table = visible.groupingSets(sets, *columns).agg(*aggs, F.grouping_id().alias("_set"))
+    else:
+        table = visible.agg(*aggs, F.lit(0).alias("_set"))
+    if len(single) > 1:
+        work_dir(detail.sparkSession)
+        table = table.checkpoint()
+    for name, (names, by, _) in single.items():
+        # grouping_id has a 1 bit for each column the set leaves out, first column highest
+        set_id = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in by)
+        rows = table.where(F.col("_set") == set_id)
+        out[name] = rows.select(*by, *[MEASURES[n].expr().cast(MEASURES[n].kind).alias(n) for n in names])
+    return {name: out[name] for name in visuals}

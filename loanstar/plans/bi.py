@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanstar.operators.measures import evaluate
+from loanstar.operators.measures import evaluate, evaluate_visuals
 from loanstar.star import Star
 
 
@@ -150,56 +150,47 @@ def page_rows(visuals: dict[str, tuple[DataFrame, str | None]]) -> DataFrame:
     return reduce(DataFrame.unionByName, [_long(name, df, cat) for name, (df, cat) in visuals.items()])
 
 
+def _page(detail: DataFrame, visuals: dict[str, tuple[list[str], list[str]]], slicers) -> dict[str, tuple[DataFrame, str | None]]:
+    frames = evaluate_visuals(detail, visuals, slicers)
+    return {name: (frames[name], by[0] if by else None) for name, (_, by) in visuals.items()}
+
+
 def risk_page(detail: DataFrame, grades: Iterable[str] | None = None) -> dict[str, tuple[DataFrame, str | None]]:
     """Risk page under a grade slicer: cards, rate by grade, purpose and DTI band, loans by status, title."""
-    s = {"grade": _set(grades)}
-    return {
-        "cards": (evaluate(detail, ["total_loans", "at_risk_loans", "at_risk_rate", "avg_interest_rate"], slicers=s), None),
-        "rate_by_grade": (evaluate(detail, ["at_risk_rate_by_grade"], by=["grade"], slicers=s), "grade"),
-        "rate_by_purpose": (evaluate(detail, ["at_risk_rate"], by=["purpose"], slicers=s), "purpose"),
-        "rate_by_dti_band": (evaluate(detail, ["at_risk_rate"], by=["dti_band"], slicers=s), "dti_band"),
-        "loans_by_status": (evaluate(detail, ["total_loans"], by=["loan_status"], slicers=s), "loan_status"),
-        "title": (evaluate(detail, ["risk_title"], slicers=s), None),
+    visuals = {
+        "cards": (["total_loans", "at_risk_loans", "at_risk_rate", "avg_interest_rate"], []),
+        "rate_by_grade": (["at_risk_rate_by_grade"], ["grade"]),
+        "rate_by_purpose": (["at_risk_rate"], ["purpose"]),
+        "rate_by_dti_band": (["at_risk_rate"], ["dti_band"]),
+        "loans_by_status": (["total_loans"], ["loan_status"]),
+        "title": (["risk_title"], []),
     }
+    return _page(detail, visuals, {"grade": _set(grades)})
 
 
 def borrower_page(detail: DataFrame, ownerships: Iterable[str] | None = None) -> dict[str, tuple[DataFrame, str | None]]:
     """Borrower page under an ownership slicer."""
-    s = {"home_ownership": _set(ownerships)}
-    return {
-        "cards": (
-            evaluate(detail, ["total_borrowers", "avg_annual_income", "avg_loan_amount", "homeowner_share"], slicers=s),
-            None,
-        ),
-        "loans_by_income_band": (
-            evaluate(detail, ["total_loans", "income_band_rank"], by=["income_band"], slicers=s),
-            "income_band",
-        ),
-        "loans_by_ownership": (evaluate(detail, ["total_loans"], by=["home_ownership"], slicers=s), "home_ownership"),
-        "loans_by_tenure": (evaluate(detail, ["total_loans"], by=["emp_length"], slicers=s), "emp_length"),
-        "loans_by_purpose": (evaluate(detail, ["total_loans"], by=["purpose"], slicers=s), "purpose"),
-        "title": (evaluate(detail, ["borrower_title"], slicers=s), None),
+    visuals = {
+        "cards": (["total_borrowers", "avg_annual_income", "avg_loan_amount", "homeowner_share"], []),
+        "loans_by_income_band": (["total_loans", "income_band_rank"], ["income_band"]),
+        "loans_by_ownership": (["total_loans"], ["home_ownership"]),
+        "loans_by_tenure": (["total_loans"], ["emp_length"]),
+        "loans_by_purpose": (["total_loans"], ["purpose"]),
+        "title": (["borrower_title"], []),
     }
+    return _page(detail, visuals, {"home_ownership": _set(ownerships)})
 
 
 def repayment_page(detail: DataFrame, terms: Iterable[str] | None = None) -> dict[str, tuple[DataFrame, str | None]]:
     """Repayment page under a term slicer."""
-    s = {"term_label": _set(terms)}
-    split = evaluate(detail, ["total_principal_received", "total_outstanding_principal"], slicers=s)
-    return {
-        "cards": (
-            evaluate(
-                detail,
-                ["total_originated", "total_interest_earned", "total_outstanding_principal", "avg_repayment_progress"],
-                slicers=s,
-            ),
-            None,
-        ),
-        "interest_by_grade": (evaluate(detail, ["total_interest_earned", "avg_repayment_progress"], by=["grade"], slicers=s), "grade"),
-        "payments_by_quarter": (evaluate(detail, ["total_payments_received"], by=["issue_quarter"], slicers=s), "issue_quarter"),
-        "principal_split": (split, None),
-        "title": (evaluate(detail, ["repayment_title"], slicers=s), None),
+    visuals = {
+        "cards": (["total_originated", "total_interest_earned", "total_outstanding_principal", "avg_repayment_progress"], []),
+        "interest_by_grade": (["total_interest_earned", "avg_repayment_progress"], ["grade"]),
+        "payments_by_quarter": (["total_payments_received"], ["issue_quarter"]),
+        "principal_split": (["total_principal_received", "total_outstanding_principal"], []),
+        "title": (["repayment_title"], []),
     }
+    return _page(detail, visuals, {"term_label": _set(terms)})
 
 
 def evaluate_measures_example(star: Star) -> DataFrame:

@@ -128,3 +128,24 @@ def test_selected_values_and_titles(book):
 def test_unknown_measure_is_an_error(book):
     with pytest.raises(KeyError):
         evaluate(book[0], ["no_such_measure"])
+
+
+@pytest.mark.parametrize("slicers", [{}, {"home_ownership": ["Rent"]}, {"grade": ["A", "C"]}])
+def test_page_visuals_equal_single_evaluations(book, slicers):
+    from loanstar.operators.measures import evaluate_visuals
+
+    detail, _ = book
+    visuals = {
+        "cards": (["total_loans", "at_risk_rate", "avg_interest_rate", "homeowner_share", "risk_title"], []),
+        "by_grade": (["at_risk_rate_by_grade", "avg_rate_current"], ["grade"]),
+        "by_status": (["total_loans"], ["loan_status"]),
+        "by_owner": (["total_loans", "homeowner_share"], ["home_ownership"]),
+        "qoq": (["payments_qoq_change"], ["issue_quarter"]),
+    }
+    together = evaluate_visuals(detail, visuals, slicers)
+    assert list(together) == list(visuals)
+    for name, (names, by) in visuals.items():
+        alone = evaluate(detail, names, by, slicers)
+        assert together[name].columns == alone.columns
+        key = lambda r: tuple(str(v) for v in r)
+        assert sorted(together[name].collect(), key=key) == sorted(alone.collect(), key=key)
