@@ -368,6 +368,8 @@ def _prior_payments(detail: DataFrame, cells: DataFrame, by: Sequence[str], slic
         .agg(F.sum("total_pymnt").alias("_prior_payments"))
         .withColumnRenamed(QUARTER, "_prev_q")
     )
+    # one row per issue quarter of the detail: bounded by the date dimension,
+    # whose size the detail's own join has already proven small
     cells = cells.join(F.broadcast(previous), cells["_cell_q"].eqNullSafe(previous["_cell_q"]), "left").drop(previous["_cell_q"])
     return _join_back(cells, payments, [*others, "_prev_q"]) if others else cells.join(payments, "_prev_q", "left")
 

@@ -118,3 +118,25 @@ def quarter_totals(spark: SparkSession, root: str) -> DataFrame:
             F.sum("total_payments").cast("decimal(38,2)").alias("total_payments"),
         )
     )
+
+
+def main() -> None:
+    """``python -m loanstar.streaming.ingest LANDING ROOT CHECKPOINT``: ingest the files that have landed."""
+    import argparse
+
+    from loanstar.session import get_session
+
+    parser = argparse.ArgumentParser(description="Ingest landed export files into the loan table and quarter totals.")
+    parser.add_argument("landing", help="folder the export files land in")
+    parser.add_argument("root", help="folder of the loan table and the quarter increments")
+    parser.add_argument("checkpoint", help="the stream's checkpoint folder (keep it between runs)")
+    parser.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
+    parser.add_argument("--master", default="local[*]")
+    args = parser.parse_args()
+    spark = get_session(args.master)
+    ingest_export_files(spark, args.landing, args.root, args.checkpoint, args.max_files).awaitTermination()
+    quarter_totals(spark, args.root).orderBy("quarter_label").show(100, truncate=False)
+
+
+if __name__ == "__main__":
+    main()
