@@ -107,10 +107,15 @@ def check_orphan_keys(star: Star) -> DataFrame:
     )
 
 
-def _stack(counts: DataFrame, table: str, check: str, columns) -> DataFrame:
-    pairs = ", ".join(f"'{c}', `{check}:{c}`" for c in columns)
-    return counts.selectExpr(f"stack({len(columns)}, {pairs}) as (column_name, violations)").select(
-        F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), "column_name", F.col("violations").cast("bigint")
+def _stack(counts: DataFrame, table: str) -> DataFrame:
+    """Turn a one-row aggregate with columns named ``check:column`` into one row per check and column.
+
+    All checks are unpivoted in one ``stack`` so the aggregate is consumed once.
+    """
+    pairs = [name.split(":", 1) for name in counts.columns]
+    body = ", ".join(f"'{check}', '{column}', `{check}:{column}`" for check, column in pairs)
+    return counts.selectExpr(f"stack({len(pairs)}, {body}) as (check_name, column_name, violations)").select(
+        F.lit(table).alias("table_name"), "check_name", "column_name", F.col("violations").cast("bigint")
     )
 
 
@@ -119,20 +124,21 @@ def validate_star(star: Star) -> DataFrame:
 
     The fact is read in two passes: one aggregate over the fact flagged
     against the five dimensions counts NULLs, overlong text and orphan keys
-    together, and one grouped count finds repeated loan ids.  Each dimension
-    gets the same checks on its few rows.
+    together, and one grouped count finds repeated loan ids.  Each dimension's
+    repeated keys and labels (non-NULL values minus distinct values) and NULLs
+    come from one aggregate over its few rows.
     """
-    frames = []
-    # duplicate keys and labels: rows beyond the first per value
-    for table, column in unique_columns():
-        df = star.facts if table == "loan_facts" else star.dims[table]
-        frames.append(
-            df.where(F.col(column).isNotNull())
-            .groupBy(column)
-            .agg((F.count(F.lit(1)) - 1).alias("violations"))
-            .agg(F.coalesce(F.sum("violations"), F.lit(0)).alias("violations"))
-            .select(F.lit(table).alias("table_name"), F.lit("duplicate_key").alias("check_name"), F.lit(column).alias("column_name"), F.col("violations").cast("bigint"))
+    # repeated loan ids: rows beyond the first per value
+    frames = [
+        star.facts.where(F.col("loan_id").isNotNull())
+        .groupBy("loan_id")
+        .agg((F.count(F.lit(1)) - 1).alias("violations"))
+        .agg(F.coalesce(F.sum("violations"), F.lit(0)).alias("violations"))
+        .select(
+            F.lit("loan_facts").alias("table_name"), F.lit("duplicate_key").alias("check_name"), F.lit("loan_id").alias("column_name"),
+            F.col("violations").cast("bigint"),
         )
+    ]
     # one pass over the fact for NULLs, lengths and orphans
     flagged = _with_key_flags(star, star.facts)
     counts = flagged.agg(
@@ -140,13 +146,16 @@ def validate_star(star: Star) -> DataFrame:
         *[F.count_if(F.char_length(c) > n).alias(f"too_long:{c}") for c, n in FACT_TEXT_LIMITS.items()],
         *[F.count_if(_orphan(k)).alias(f"orphan_key:{k}") for k in FOREIGN_KEYS],
     )
-    frames.append(_stack(counts, "loan_facts", "not_null", REQUIRED_FACT_COLUMNS))
-    frames.append(_stack(counts, "loan_facts", "too_long", list(FACT_TEXT_LIMITS)))
-    frames.append(_stack(counts, "loan_facts", "orphan_key", list(FOREIGN_KEYS)))
+    frames.append(_stack(counts, "loan_facts"))
+    # each dimension in one aggregate: repeated keys and labels, and NULLs
     for table in DIMENSIONS:
         df = star.dims[table]
-        dim_counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"not_null:{c}") for c in df.columns])
-        frames.append(_stack(dim_counts, table, "not_null", df.columns))
+        unique = [c for t, c in unique_columns() if t == table]
+        dim_counts = df.agg(
+            *[(F.count(c) - F.count_distinct(c)).alias(f"duplicate_key:{c}") for c in unique],
+            *[F.count_if(F.col(c).isNull()).alias(f"not_null:{c}") for c in df.columns],
+        )
+        frames.append(_stack(dim_counts, table))
     return _union(frames).where(F.col("violations") > 0)
 
 
