@@ -46,9 +46,13 @@ def work_dir(spark: SparkSession) -> str:
     private folder, which is then also used as its checkpoint folder.
     """
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    folder = sc.getCheckpointDir()
     if folder:
         return folder.removeprefix("file:")
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return configured.removeprefix("file:")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
     folder = tempfile.mkdtemp(prefix="loanstar-")
