@@ -87,10 +87,6 @@ def fraction(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator.cast("double"), denominator.cast("double")), F.lit(0.0))
 
 
-def as_double(c: Column) -> Column:
-    return c.cast("double")
-
-
 def rate_crosstab(
     df,
     rows: list[str] | tuple[str, ...],

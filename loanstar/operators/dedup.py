@@ -27,8 +27,3 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     rank = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
     aggs = [F.min_by(F.col(c), rank).alias(c) for c in df.columns if c not in keys]
     return df.groupBy(*keys).agg(*aggs).select(*df.columns)
-
-
-def drop_exact_repeats(df: DataFrame) -> DataFrame:
-    """Rows that are identical in every column count once."""
-    return df.dropDuplicates()

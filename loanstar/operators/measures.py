@@ -28,7 +28,7 @@ from pyspark.sql.window import Window
 
 from loanstar.functions.formats import millions_label, percent_label
 from loanstar.functions.labels import EM_DASH, INCOME_BANDS, label_rank
-from loanstar.functions.metrics import count_pct
+from loanstar.functions.metrics import count_pct, fraction
 from loanstar.operators.quantiles import exact_median
 from loanstar.session import work_dir
 
@@ -128,7 +128,7 @@ def _single(c: str) -> Callable[[], Column]:
 
 
 def _fraction(a: str, b: str) -> Column:
-    return F.coalesce(F.try_divide(F.col(a).cast("double"), F.col(b).cast("double")), F.lit(0.0))
+    return fraction(F.col(a), F.col(b))
 
 
 def _dbl(c: str) -> Column:

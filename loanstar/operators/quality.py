@@ -29,8 +29,6 @@ from loanstar.star import Star
 FACT_COLUMNS = tuple(n for n, _ in columns_of(LOAN_FACTS))
 REQUIRED_FACT_COLUMNS = tuple(c for c in FACT_COLUMNS if c not in NULLABLE_FACT_COLUMNS)
 
-VIOLATIONS_SCHEMA = "table_name string, check_name string, column_name string, violations bigint"
-
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

@@ -149,7 +149,3 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def output_path(folder: str, name: str) -> str:
-    return os.path.join(folder, name)

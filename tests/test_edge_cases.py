@@ -190,3 +190,14 @@ def test_cards_for_an_empty_selection(spark):
     assert none["homeowner_share"] == 0.0 and none["renter_share"] == 1.0
     (rent,) = bi.borrower_cards(star.detail(), ["Rent"]).collect()
     assert rent["total_borrowers"] == 1 and rent["median_annual_income"] is None and rent["homeowner_share"] == 1.0
+
+
+def test_borrower_dashboard_parameter_reach(spark):
+    star = make_star(spark, [fact_row(1, ownership="Own"), fact_row(2, ownership="Rent"), fact_row(3, ownership="Rent")])
+    sets = dashboards.borrower_dashboard(star, " rent ")
+    assert sets["kpis"].collect()[0]["total_borrowers"] == 2
+    assert sum(r["borrower_count"] for r in sets["by_income"].collect()) == 2
+    assert sum(r["borrower_count"] for r in sets["by_employment"].collect()) == 2
+    assert sum(r["borrower_count"] for r in sets["by_ownership"].collect()) == 3
+    narrowed = dashboards.borrower_dashboard(star, "Rent", filter_all=True)["by_ownership"].collect()
+    assert [(r["home_ownership"], r["pct_of_portfolio"]) for r in narrowed] == [("Rent", Decimal("66.67"))]
