@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstar.operators import model, quality, quantiles, repair
+from loanstar.operators.measures import evaluate
 from loanstar.plans import bi, dashboards, reports, requests, views
 from loanstar.session import new_output_dir
 from loanstar.sources import export as export_sources
@@ -588,3 +589,76 @@ def median_income_approx(spark: SparkSession, folder: str) -> DataFrame:
         )
         .orderBy("home_ownership")
     )
+
+
+# ---------------------------------------------------------------- single measures
+
+
+def _measure_job(measure: str, by: tuple[str, ...], name: str, doc: str):
+    """A job evaluating one measure over the whole book at its natural grouping.
+
+    Slicers can be passed as keyword arguments, ``column="v1,v2"``.
+    """
+
+    def job(spark: SparkSession, folder: str, **slicers: str) -> DataFrame:
+        selected = {column: _values(values) for column, values in slicers.items()}
+        cells = evaluate(_detail(spark, folder), [measure], by, selected)
+        return cells.orderBy(*by) if by else cells
+
+    job.__name__ = job.__qualname__ = name
+    job.__doc__ = doc
+    return job
+
+
+measure_total_loans = _measure_job("total_loans", (), "measure_total_loans", "Number of loans.")
+measure_at_risk_loans = _measure_job("at_risk_loans", (), "measure_at_risk_loans", "Number of at-risk loans.")
+measure_good_standing_loans = _measure_job("good_standing_loans", (), "measure_good_standing_loans", "Number of loans in good standing.")
+measure_at_risk_rate = _measure_job("at_risk_rate", (), "measure_at_risk_rate", "At-risk loans over loans, as a fraction.")
+measure_total_originated = _measure_job("total_originated", (), "measure_total_originated", "Sum of loan amounts.")
+measure_avg_loan_amount = _measure_job("avg_loan_amount", (), "measure_avg_loan_amount", "Mean loan amount.")
+measure_avg_interest_rate = _measure_job("avg_interest_rate", (), "measure_avg_interest_rate", "Mean interest rate (unweighted).")
+measure_avg_dti = _measure_job("avg_dti", (), "measure_avg_dti", "Mean debt-to-income.")
+measure_total_payments_received = _measure_job("total_payments_received", (), "measure_total_payments_received", "Sum of payments received to date.")
+measure_total_interest_earned = _measure_job("total_interest_earned", (), "measure_total_interest_earned", "Sum of interest received.")
+measure_total_principal_received = _measure_job("total_principal_received", (), "measure_total_principal_received", "Sum of principal received.")
+measure_total_outstanding_principal = _measure_job(
+    "total_outstanding_principal", (), "measure_total_outstanding_principal", "Sum of outstanding principal."
+)
+measure_total_recoveries = _measure_job("total_recoveries", (), "measure_total_recoveries", "Sum of recoveries.")
+measure_total_collection_fees = _measure_job("total_collection_fees", (), "measure_total_collection_fees", "Sum of collection fees.")
+measure_avg_repayment_progress = _measure_job("avg_repayment_progress", (), "measure_avg_repayment_progress", "Mean repayment progress percent.")
+measure_at_risk_rate_by_grade = _measure_job("at_risk_rate_by_grade", ("grade",), "measure_at_risk_rate_by_grade", "At-risk rate per grade.")
+measure_at_risk_rate_flag = _measure_job("risk_flag", ("grade",), "measure_at_risk_rate_flag", "High Risk / Moderate / Low Risk flag of the at-risk rate per grade.")
+measure_loan_status_share = _measure_job("status_share", ("loan_status",), "measure_loan_status_share", "Each status's share of the visible loans.")
+measure_avg_rate_at_risk = _measure_job("avg_rate_at_risk", ("grade",), "measure_avg_rate_at_risk", "Mean rate of at-risk loans per grade.")
+measure_avg_rate_current = _measure_job("avg_rate_current", ("grade",), "measure_avg_rate_current", "Mean rate of current loans per grade.")
+measure_rate_spread = _measure_job("rate_spread", ("grade",), "measure_rate_spread", "At-risk minus current mean rate per grade, a missing side as 0.")
+measure_selected_grade_at_risk_rate = _measure_job(
+    "grade_card", (), "measure_selected_grade_at_risk_rate", "At-risk rate card text, naming the grade when one is selected."
+)
+measure_risk_tooltip = _measure_job("risk_tooltip", (), "measure_risk_tooltip", "Tooltip text with at-risk count and rate.")
+measure_total_borrowers = _measure_job("total_borrowers", (), "measure_total_borrowers", "Number of borrowers (loans).")
+measure_avg_annual_income = _measure_job("avg_annual_income", (), "measure_avg_annual_income", "Mean capped annual income.")
+measure_median_annual_income = _measure_job("median_annual_income", (), "measure_median_annual_income", "Exact median capped annual income.")
+measure_avg_loan_to_income = _measure_job("avg_loan_to_income", (), "measure_avg_loan_to_income", "Mean loan-to-income percent.")
+measure_homeowner_share = _measure_job("homeowner_share", (), "measure_homeowner_share", "Own or Mortgage loans over loans; replaces the ownership slicer.")
+measure_renter_share = _measure_job("renter_share", (), "measure_renter_share", "One minus the homeowner share.")
+measure_borrower_count_pct = _measure_job("borrower_share", ("income_band",), "measure_borrower_count_pct", "Loans per income band over all loans.")
+measure_income_band_rank = _measure_job("income_band_rank", ("income_band",), "measure_income_band_rank", "Rank of the income band, 0 for unknown labels.")
+measure_borrower_tooltip = _measure_job("borrower_tooltip", ("income_band",), "measure_borrower_tooltip", "Tooltip text with borrowers and share of the portfolio.")
+measure_principal_recovery_rate = _measure_job("principal_recovery_rate", (), "measure_principal_recovery_rate", "Principal received over originations.")
+measure_portfolio_net_yield = _measure_job("net_yield", (), "measure_portfolio_net_yield", "Interest received over originations.")
+measure_at_risk_loan_value = _measure_job("at_risk_value", (), "measure_at_risk_loan_value", "Original amount of at-risk loans.")
+measure_at_risk_recovery_rate = _measure_job("at_risk_recovery_rate", (), "measure_at_risk_recovery_rate", "Recoveries of at-risk loans over their amount.")
+measure_payments_qoq_change = _measure_job(
+    "payments_qoq_change", ("issue_quarter",), "measure_payments_qoq_change", "Payments change from the previous issue quarter present."
+)
+measure_portfolio_repayment_progress = _measure_job(
+    "portfolio_repayment_progress", (), "measure_portfolio_repayment_progress", "Mean repayment progress of the portfolio."
+)
+measure_total_originated_label = _measure_job("originated_label", (), "measure_total_originated_label", "'$55.2M originated' style label.")
+measure_interest_earned_label = _measure_job("interest_label", (), "measure_interest_earned_label", "'$3.75M earned' style label.")
+measure_outstanding_label = _measure_job("outstanding_label", (), "measure_outstanding_label", "'$34.4M outstanding' style label.")
+measure_page_title_risk = _measure_job("risk_title", (), "measure_page_title_risk", "Risk page title under its grade slicer.")
+measure_page_title_borrower = _measure_job("borrower_title", (), "measure_page_title_borrower", "Borrower page title under its ownership slicer.")
+measure_page_title_repayment = _measure_job("repayment_title", (), "measure_page_title_repayment", "Repayment page title under its term slicer.")

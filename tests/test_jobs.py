@@ -92,3 +92,25 @@ def test_loaded_star_needs_no_dedup_and_agrees(spark, sf001, tmp_path):
     with contextlib.redirect_stdout(text):
         views.risk_by_grade(loaded).explain()
     assert "min_by" not in text.getvalue()
+
+
+# the one-measure jobs made by the job factory
+SINGLE_MEASURES = sorted(n for n, f in vars(jobs).items() if n.startswith("measure_") and f.__code__.co_name == "job")
+
+
+@pytest.mark.parametrize("name", SINGLE_MEASURES)
+def test_single_measure_jobs(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    rows = df.collect()
+    assert rows and len(df.columns) in (1, 2)
+
+
+def test_single_measures_agree_with_reports(spark, sf001):
+    (kpi,) = jobs.portfolio_kpis(spark, sf001).collect()
+    assert jobs.measure_total_loans(spark, sf001).collect()[0][0] == kpi["total_loans"]
+    assert jobs.measure_at_risk_loans(spark, sf001).collect()[0][0] == kpi["at_risk_loans"]
+    sliced = jobs.measure_total_loans(spark, sf001, grade="A,B").collect()[0][0]
+    by_grade = {r["grade"]: r["loan_count"] for r in jobs.grade_risk(spark, sf001).collect()}
+    assert sliced <= by_grade["A"] + by_grade["B"]
+    quarters = jobs.measure_payments_qoq_change(spark, sf001).collect()
+    assert [r["issue_quarter"] for r in quarters] == sorted(r["issue_quarter"] for r in quarters)
