@@ -2,9 +2,11 @@
 
 ``folder`` holds the loan book's Parquet tables (``loan_facts``,
 ``loan_export``, the five ``dim_*`` tables and ``report_requests``).  Each job
-returns a lazy DataFrame; jobs that write tables put them in a new folder under
-the session's shared work folder (see :func:`loanstar.session.work_dir`) and
-return the written result read back.
+returns a DataFrame.  Most are lazy plans; jobs that write tables put them in
+a new folder under the session's shared work folder (see
+:func:`loanstar.session.work_dir`) and return the written result read back,
+and jobs that checkpoint an intermediate result (report pages, exact medians,
+dimension numbering) compute it when called.
 
 Run one from the command line with ``python -m loanstar JOB FOLDER``.
 """
