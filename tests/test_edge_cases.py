@@ -201,3 +201,27 @@ def test_borrower_dashboard_parameter_reach(spark):
     assert sum(r["borrower_count"] for r in sets["by_ownership"].collect()) == 3
     narrowed = dashboards.borrower_dashboard(star, "Rent", filter_all=True)["by_ownership"].collect()
     assert [(r["home_ownership"], r["pct_of_portfolio"]) for r in narrowed] == [("Rent", Decimal("66.67"))]
+
+
+def test_reclassify_status_what_if(spark):
+    rows = [fact_row(1, status="In Grace Period"), fact_row(2, status="Default"), fact_row(3), fact_row(4)]
+    star = make_star(spark, rows)
+    after = {r["loan_status"]: (r["is_risk"], r["at_risk_pct_after"]) for r in reports.reclassify_status(star).collect()}
+    assert after["In Grace Period"] == (0, Decimal("25.00")) and after["Default"] == (1, Decimal("25.00"))
+    unchanged = {r["loan_status"]: r["at_risk_pct_after"] for r in reports.reclassify_status(star, "No Such Status").collect()}
+    assert set(unchanged.values()) == {Decimal("50.00")}
+    stricter = {r["loan_status"]: r["is_risk"] for r in reports.reclassify_status(star, " current ", 1).collect()}
+    assert stricter["Current"] == 1
+
+
+def test_drop_alert_threshold(spark):
+    rows = [
+        fact_row(1, date_key=20240101, total_pymnt=100),
+        fact_row(2, date_key=20240401, total_pymnt=91),
+        fact_row(3, date_key=20241001, total_pymnt=50),
+    ]
+    star = make_star(spark, rows)
+    default = [(r["quarter_label"], r["change_pct"]) for r in reports.quarterly_drop_alert(star).collect()]
+    assert default == [("2024Q4", Decimal("-45.05"))]
+    loose = [r["quarter_label"] for r in reports.quarterly_drop_alert(star, 5).collect()]
+    assert loose == ["2024Q2", "2024Q4"]
