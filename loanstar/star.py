@@ -9,6 +9,7 @@ measures read.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loanstar.operators.dedup import first_per_key
 from loanstar.operators.joins import BROADCAST_MAX_ROWS, join_dimension
-from loanstar.sources.tables import DIMENSIONS, FOREIGN_KEYS, PRIMARY_KEYS, read_table
+from loanstar.sources.tables import DIMENSIONS, FOREIGN_KEYS, LOAN_FACTS, PRIMARY_KEYS, SCHEMAS, read_csv_table, read_table
 
 # Size proofs already made in this process, keyed by the dimension's plan and
 # input files: a file version is counted once, not once per report.
@@ -61,6 +62,23 @@ class Star:
         dims = {name: read_table(spark, folder, name, infer) for name in DIMENSIONS}
         return cls(spark, facts, dims, one_row_per_loan=loaded)
 
+    @classmethod
+    def from_csv(cls, spark: SparkSession, folder: str, fact_file: str = "fact_loans.csv") -> "Star":
+        """The star from headed CSV files: ``dim_*.csv`` and the fact file.
+
+        Columns are bound by header name and converted with ``try_cast``.
+        Without a ``line_no`` column the fact's file order stands in for it
+        (``monotonically_increasing_id`` rises with file position).
+        """
+        dims = {name: read_csv_table(spark, os.path.join(folder, f"{name}.csv"), SCHEMAS[name]) for name in DIMENSIONS}
+        path = os.path.join(folder, fact_file)
+        header = spark.read.option("header", True).csv(path).columns
+        ddl = SCHEMAS["loan_facts"] if "line_no" in header else LOAN_FACTS
+        facts = read_csv_table(spark, path, ddl)
+        if "line_no" not in header:
+            facts = facts.withColumn("line_no", F.monotonically_increasing_id())
+        return cls(spark, facts, dims)
+
     def with_dim(self, name: str, df: DataFrame) -> "Star":
         """A copy with one dimension replaced (e.g. for what-if analysis)."""
         dims = dict(self.dims)

@@ -40,3 +40,20 @@ def test_detail_export_round_trips(spark, tmp_path):
     assert len(rows) == 1 and len(out.columns) == 37 and rows[0]["loan_amnt"] == Decimal("1234.56")
     csv = export_detail(star, str(tmp_path / "detail_csv"), "csv")
     assert csv.count() == 1 and csv.columns[0] == "loan_id"
+
+
+def test_star_from_csv_files(spark, tmp_path):
+    from loanstar.plans import views
+    from loanstar.star import Star
+
+    rows = [fact_row(1, status="Default"), fact_row(2), fact_row(1, status="Current"), fact_row(3, sub_grade="B1")]
+    star = make_star(spark, rows)
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    for name, dim in star.dims.items():
+        dim.toPandas().to_csv(folder / f"{name}.csv", index=False)
+    # a made-up fact file without line numbers: file order decides the first line of loan 1
+    star.facts.drop("line_no").toPandas().to_csv(folder / "fact_loans.csv", index=False)
+    from_csv = Star.from_csv(spark, str(folder))
+    got = {r["grade"]: (r["loan_count"], r["at_risk_count"]) for r in views.risk_by_grade(from_csv).collect()}
+    assert got == {"A": (2, 1), "B": (1, 0)}
