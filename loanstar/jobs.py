@@ -348,7 +348,8 @@ def read_export_typed(spark: SparkSession, folder: str) -> DataFrame:
 def validate_export_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Export labels unknown to the dimensions and grades that disagree with the sub-grade."""
     star = _star(spark, folder)
-    return export_sources.validate_export_labels(read_table(spark, folder, "loan_export"), star.dims)
+    export = read_table(spark, folder, "loan_export")
+    return export_sources.validate_export_labels(export, star.dims, star.proven_small(*star.dims))
 
 
 def quarantine_invalid_loans(spark: SparkSession, folder: str) -> DataFrame:
