@@ -57,3 +57,24 @@ def test_star_from_csv_files(spark, tmp_path):
     from_csv = Star.from_csv(spark, str(folder))
     got = {r["grade"]: (r["loan_count"], r["at_risk_count"]) for r in views.risk_by_grade(from_csv).collect()}
     assert got == {"A": (2, 1), "B": (1, 0)}
+
+
+def test_star_read_infers_foreign_physical_types(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from loanstar.plans import views
+    from loanstar.star import Star
+
+    star = make_star(spark, [fact_row(1, status="Default"), fact_row(2)])
+    folder = tmp_path / "foreign"
+    # keys written as 32-bit integers and amounts as doubles, as another tool might
+    star.facts.withColumn("grade_key", F.col("grade_key").cast("int")).withColumn("loan_amnt", F.col("loan_amnt").cast("double")).write.parquet(
+        str(folder / "loan_facts.parquet")
+    )
+    for name, dim in star.dims.items():
+        key = dim.columns[0]
+        dim.withColumn(key, F.col(key).cast("int")).write.parquet(str(folder / f"{name}.parquet"))
+    read = Star.read(spark, str(folder), infer=True)
+    assert dict(read.facts.dtypes)["grade_key"] == "bigint" and dict(read.facts.dtypes)["loan_amnt"] == "decimal(10,2)"
+    (row,) = views.risk_by_grade(read).collect()
+    assert (row["loan_count"], row["at_risk_count"], row["total_loan_amnt"]) == (2, 1, Decimal("20000"))
