@@ -43,7 +43,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A character that is cut goes as a whole.
     """
     left = remove_repeats(docs)
-    text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.decode(F.try_validate_utf8(F.col("kept_bytes").cast("string")), F.lit("utf-8")), "�", ""))
+    rest = F.regexp_replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), "\ufffd", "")
+    text = F.when(F.col("n_removed") > 0, rest)
     return left.withColumn("text", F.coalesce(text, "text")).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
