@@ -26,6 +26,13 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour, which has none itself."""
+    repeated = links.groupBy("a").count().where("count > 1").select("a")
+    chained = links.select(F.col("b").alias("a")).distinct().join(links, "a", "left_semi")
+    return repeated.union(chained).isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node``, ``component`` (the smallest node reachable) for every node of ``links`` (a, b: long) but the smallest.
 
@@ -33,9 +40,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     component. Links to itself and repeated links are ignored.
     """
     links = freeze(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    mark = None
-    while True:
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == mark or now[0] == 0:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        mark, links = now, freeze(_small_star(_large_star(links)))
+    while not _are_stars(links):
+        links = freeze(_small_star(_large_star(links)))
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from loanstar.session import work_dir
 
 # A task scans texts in chunks of about this many bytes, so that the arrays it
 # derives from them stay small whatever the size of a batch.
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 500_000
 
 
 def freeze(df: DataFrame) -> DataFrame:
@@ -30,16 +32,14 @@ def text_chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
     A text is never cut: a longer one is a slice of its own.
     """
     for batch in batches:
-        texts = batch.column(column).cast(pa.binary()).to_pylist()
-        start = total = 0
-        for i, text in enumerate(texts):
-            n = len(text or b"")
-            if i > start and total + n > CHUNK_BYTES:
-                yield batch.slice(start, i - start), [t or b"" for t in texts[start:i]]
-                start, total = i, 0
-            total += n
-        if len(texts) > start:
-            yield batch.slice(start), [t or b"" for t in texts[start:]]
+        texts = batch.column(column).cast(pa.binary())
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + CHUNK_BYTES, "right")))
+            yield batch.slice(start, stop - start), [t or b"" for t in texts.slice(start, stop - start).to_pylist()]
+            start = stop
 
 
 def row_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[tuple, dict[str, list]]]:

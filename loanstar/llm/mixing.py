@@ -13,6 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .frames import partitions
+
 BLOCKS = 1024  # of each source; a power of two
 MOST_SOURCES = 100_000  # the plan of the mix, a few numbers for each source and shard, passes through the driver
 
@@ -108,6 +110,13 @@ def mix_sources(docs: DataFrame, targets: DataFrame, size: Column, shards: int =
 
 
 def mixed_rows(planned: DataFrame) -> DataFrame:
-    """The mix itself: a row for each draw of :func:`mix_sources`, shuffled within its ``shard``."""
+    """The mix itself: a row for each draw of :func:`mix_sources`, shuffled within its ``shard``.
+
+    A shard's rows are in the order of their random positions; it is dealt over
+    many partitions by position, so that no task holds a shard.
+    """
     rows = planned.select(*(c for c in planned.columns if c not in ("draws", "shard", "position")), F.inline("draws"))
-    return rows.repartition("shard").sortWithinPartitions("shard", "position").drop("position")
+    rows = rows.withColumn("__piece", F.shiftright("position", 56))
+    return (
+        rows.repartition(partitions(planned.sparkSession), "shard", "__piece").sortWithinPartitions("shard", "position").drop("position", "__piece")
+    )
