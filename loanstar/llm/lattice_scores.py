@@ -46,41 +46,58 @@ class Lattice(NamedTuple):
         weights = 1.0 / (np.arange(len(pieces)) + 10.0)
         return Lattice(HashTable(keys, np.arange(len(pieces))), np.repeat(np.log(weights / weights.sum())[:, None], languages, 1))
 
-    def _edges(self, table: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        """Start, end and piece number (or -1) of each part of equally long words, by end."""
+    def _pieces(self, table: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
+        """Piece numbers (or -1) of the parts of equally long words, by start and end, where any word has a piece."""
         n = table.shape[1]
-        prefix = np.concatenate((np.zeros((len(table), 1), np.uint64), _piece_hash(table)), axis=1)
+        prefix = np.concatenate((np.zeros((1, len(table)), np.uint64), _piece_hash(table).T))
+        found = {}
         for end in range(1, n + 1):
             for start in range(max(0, end - MAX_PIECE), end):
-                yield start, end, self.pieces.get(prefix[:, end] - prefix[:, start] * _POWERS[end - start])
+                piece = self.pieces.get(prefix[end] - prefix[start] * _POWERS[end - start])
+                if piece.max() >= 0:
+                    found[start, end] = piece
+        return found
 
-    def forward(self, table: np.ndarray, edges: list | None = None) -> np.ndarray:
+    def _weights(self) -> np.ndarray:
+        """Weights by piece, with a last row for "no piece"."""
+        return np.append(self.log_weights, np.full((1, self.log_weights.shape[1]), -np.inf), axis=0).astype(np.float32)
+
+    def forward(self, table: np.ndarray, pieces: dict | None = None) -> np.ndarray:
         """Log probability of all segmentations of each word's first 0, 1, ... bytes, by word and language."""
-        alpha = np.full((table.shape[1] + 1, len(table), self.log_weights.shape[1]), -np.inf)
-        alpha[0] = 0
-        for start, end, piece in self._edges(table):
-            hit = np.flatnonzero(piece >= 0)
-            if len(hit):
-                piece = piece[hit]
-                alpha[end, hit] = np.logaddexp(alpha[end, hit], alpha[start, hit] + self.log_weights[piece])
-                if edges is not None:
-                    edges.append((start, end, hit, piece))
+        pieces, weights = self._pieces(table) if pieces is None else pieces, self._weights()
+        alpha = np.zeros((table.shape[1] + 1, len(table), weights.shape[1]), np.float32)
+        for end in range(1, len(alpha)):
+            alpha[end] = _log_sum([alpha[start] + weights[pieces[start, end]] for start in range(end) if (start, end) in pieces], alpha[end])
         return alpha
 
     def expected_counts(self, table: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, over all segmentations of the words by their probability."""
-        edges: list = []
-        alpha = self.forward(table, edges)
-        beta = np.full_like(alpha, -np.inf)
-        beta[-1] = 0
-        used = np.zeros(self.log_weights.shape)
-        for start, end, hit, piece in reversed(edges):
-            through = self.log_weights[piece] + beta[end, hit]
-            beta[start, hit] = np.logaddexp(beta[start, hit], through)
-            share = np.exp(alpha[start, hit] + through - alpha[-1, hit]) * counts[hit]
-            for k in range(used.shape[1]):
-                used[:, k] += np.bincount(piece, share[:, k], len(used))
-        return used
+        pieces, weights = self._pieces(table), self._weights()
+        alpha, n = self.forward(table, pieces), table.shape[1]
+        beta = np.zeros_like(alpha)
+        hits, shares = [], []
+        for start in range(n - 1, -1, -1):
+            through = {end: beta[end] + weights[pieces[start, end]] for end in range(start + 1, n + 1) if (start, end) in pieces}
+            beta[start] = _log_sum(list(through.values()), beta[start])
+            for end, onward in through.items():
+                piece = pieces[start, end]
+                hit = np.flatnonzero(piece >= 0)
+                hits.append(piece[hit])
+                shares.append(np.exp(alpha[start, hit] + onward[hit] - alpha[-1, hit]) * counts[hit])
+        piece, share = np.concatenate(hits), np.concatenate(shares)
+        return np.stack([np.bincount(piece, column, len(self.log_weights)) for column in share.T], axis=1)
+
+
+def _log_sum(terms: list[np.ndarray], like: np.ndarray) -> np.ndarray:
+    """Logarithm of the sum of what the terms are logarithms of; -inf without any."""
+    most = np.full_like(like, -1e30)
+    for term in terms:
+        np.maximum(most, term, out=most)
+    total = np.zeros_like(like)
+    for term in terms:
+        total += np.exp(term - most)
+    with np.errstate(divide="ignore"):
+        return most + np.log(total)
 
 
 def _piece_hash(table: np.ndarray) -> np.ndarray:

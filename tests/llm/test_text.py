@@ -42,7 +42,7 @@ def test_lattice_sums_over_all_segmentations():
 
     for word in (b"a", b"abab", b"babba"):
         found = lattice.forward(np.frombuffer(word, np.uint8)[None, :])[-1, 0, 0]
-        assert math.isclose(math.exp(found), total(word), rel_tol=1e-9)
+        assert math.isclose(math.exp(found), total(word), rel_tol=1e-5)
 
 
 def test_base_scores_and_held_out_texts(spark, made_up_documents):
