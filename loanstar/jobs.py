@@ -13,6 +13,8 @@ Run one from the command line with ``python -m loanstar JOB FOLDER``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,8 +74,8 @@ def loan_detail(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the report views and the loan detail as named SQL views."""
-    return views.publish_views(spark, _star(spark, folder))
+    """Load the star and publish the report views and the loan detail over it as named SQL views."""
+    return views.publish_views(spark, load_sources.load_star(spark, folder, new_output_dir(spark, "star")).star)
 
 
 # ---------------------------------------------------------------- reports
@@ -275,10 +277,21 @@ def request_repayment_kpis(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- loading and materialising
 
 
-def load_star(spark: SparkSession, folder: str) -> DataFrame:
-    """Full refresh of the star into a new folder; returns rows read, loaded and skipped per table."""
-    result = load_sources.load_star(spark, folder, new_output_dir(spark, "star"))
-    return result.counts
+def load_star(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """Full refresh of the star into a new folder, from Parquet or headed CSV files; returns rows read, loaded and skipped per table."""
+    return load_sources.load_star(spark, folder, new_output_dir(spark, "star"), fmt).counts
+
+
+def create_tables(spark: SparkSession, folder: str, database: str = "loan_star") -> DataFrame:
+    """Recreate the six typed tables, empty, in a new folder; returns each with its rows and the rows waiting in ``folder``."""
+    tables = load_sources.create_tables(spark, database, new_output_dir(spark, "tables"))
+    checked = [
+        read_table(spark, folder, name.split(".")[1])
+        .agg(F.count(F.lit(1)).alias("rows_waiting"))
+        .select(F.lit(name).alias("table_name"), spark.table(name).agg(F.count(F.lit(1))).scalar().alias("rows"), "rows_waiting")
+        for name in tables
+    ]
+    return reduce(DataFrame.unionByName, checked)
 
 
 def load_sanity_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,7 +362,7 @@ def validate_export_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Export labels unknown to the dimensions and grades that disagree with the sub-grade."""
     star = _star(spark, folder)
     export = read_table(spark, folder, "loan_export")
-    return export_sources.validate_export_labels(export, star.dims, star.proven_small(*star.dims))
+    return export_sources.validate_export_labels(export, star.dims)
 
 
 def quarantine_invalid_loans(spark: SparkSession, folder: str) -> DataFrame:
@@ -416,8 +429,9 @@ def parse_term_tenure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_star_from_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Split the export into a star; returns the keyed fact."""
-    return model.build_star(read_table(spark, folder, "loan_export"))["loan_facts"]
+    """Split the export into six star tables and a list of misfits in a new folder; returns the keyed fact."""
+    star, _ = load_sources.load_export(read_table(spark, folder, "loan_export"), new_output_dir(spark, "star"))
+    return star.fact()
 
 
 def reclassify_status(spark: SparkSession, folder: str, status: str = "In Grace Period", is_risk: int = 0) -> DataFrame:
@@ -551,9 +565,17 @@ def page_titles(
     return bi.page_titles(_detail(spark, folder), _values(grades), _values(ownerships), _values(terms))
 
 
-def evaluate_measures(spark: SparkSession, folder: str) -> DataFrame:
-    """Risk, share and ratio measures per grade and term over the whole book."""
-    return bi.evaluate_measures_example(_star(spark, folder))
+def evaluate_measures(
+    spark: SparkSession,
+    folder: str,
+    measures: str | list[str] = "total_loans,at_risk_rate,risk_flag,interest_share,status_share,homeowner_share,borrower_share",
+    by: str | list[str] = "grade,term_label",
+    **slicers: str,
+) -> DataFrame:
+    """Any named measures per group under slicers, ``column="v1,v2"``; by default risk and share measures per grade and term."""
+    groups = _values(by)
+    cells = evaluate(_detail(spark, folder), _values(measures), groups, {column: _values(values) for column, values in slicers.items()})
+    return cells.orderBy(*groups) if groups else cells
 
 
 def risk_page(spark: SparkSession, folder: str, grades: str | None = None) -> DataFrame:
@@ -574,9 +596,8 @@ def repayment_page(spark: SparkSession, folder: str, terms: str | None = None) -
 def median_income_by_ownership(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median capped income per home ownership."""
     detail = _detail(spark, folder)
-    counts = detail.groupBy("home_ownership").agg(F.count(F.lit(1)).alias("borrower_count"))
-    medians = quantiles.exact_median(detail, ["home_ownership"], "annual_inc_capped", "median_annual_income")
-    return counts.join(medians, "home_ownership", "left").orderBy("home_ownership")
+    medians = quantiles.exact_median(detail, ["home_ownership"], "annual_inc_capped", "median_annual_income", "borrower_count")
+    return medians.orderBy("home_ownership")
 
 
 def median_income_approx(spark: SparkSession, folder: str) -> DataFrame:

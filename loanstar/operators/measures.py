@@ -182,12 +182,14 @@ BASES = [
     Base("_ownership", _single("home_ownership")),
     Base("_term", _single("term_label")),
     Base("_income_band", _single("income_band")),
+    Base("_tenure", _single("emp_length_num")),
 ]
 BASE_BY_NAME = {b.name: b for b in BASES}
 
 
 def _rate_pct() -> Column:
-    return count_pct(F.col("_at_risk"), F.col("_loans"), 1)
+    """At-risk percentage for labels; 0 when no loan is visible."""
+    return F.coalesce(count_pct(F.col("_at_risk"), F.col("_loans"), 1), F.lit(0))
 
 
 def _risk_flag() -> Column:
@@ -261,13 +263,14 @@ DERIVED = [
     Derived("renter_share", ("_homeowners", "_loans"), lambda: F.lit(1.0) - _homeowner_share()),
     Derived("borrower_share", ("_loans", "_portfolio"), lambda: _fraction("_loans", "_portfolio")),
     Derived("income_band_rank", ("_income_band",), lambda: label_rank("_income_band", INCOME_BANDS, 0), "int"),
+    Derived("tenure_years", ("_tenure",), lambda: F.col("_tenure"), "int"),
     Derived(
         "borrower_tooltip",
         ("_loans", "_portfolio"),
         lambda: F.concat(
             _n0("_loans").cast("string"),
             F.lit(" borrowers ("),
-            percent_label(count_pct(F.col("_loans"), F.col("_portfolio"), 1)),
+            percent_label(F.coalesce(count_pct(F.col("_loans"), F.col("_portfolio"), 1), F.lit(0))),
             F.lit(" of portfolio)"),
         ),
         "string",
@@ -368,9 +371,7 @@ def _prior_payments(detail: DataFrame, cells: DataFrame, by: Sequence[str], slic
         .agg(F.sum("total_pymnt").alias("_prior_payments"))
         .withColumnRenamed(QUARTER, "_prev_q")
     )
-    # one row per issue quarter of the detail: bounded by the date dimension,
-    # whose size the detail's own join has already proven small
-    cells = cells.join(F.broadcast(previous), cells["_cell_q"].eqNullSafe(previous["_cell_q"]), "left").drop(previous["_cell_q"])
+    cells = cells.join(previous, cells["_cell_q"].eqNullSafe(previous["_cell_q"]), "left").drop(previous["_cell_q"])
     return _join_back(cells, payments, [*others, "_prev_q"]) if others else cells.join(payments, "_prev_q", "left")
 
 
@@ -433,7 +434,11 @@ def evaluate(
         part = rows.groupBy(*keys).agg(*[m.agg().alias(m.name) for m in members])
         cells = _join_back(cells, part, keys)
 
-    if "_prior_payments" in needed:
+    if "_prior_payments" in needed and by == (QUARTER,) and not slicers:
+        # the cells are all quarters present; one without a label has no previous
+        present = Window.partitionBy(F.col(QUARTER).isNull()).orderBy(QUARTER)
+        cells = cells.withColumn("_prior_payments", F.lag("_payments_quarter").over(present))
+    elif "_prior_payments" in needed:
         cells = _prior_payments(detail, cells, by, slicers)
     return cells.select(*by, *[MEASURES[n].expr().cast(MEASURES[n].kind).alias(n) for n in names])
 

@@ -3,7 +3,7 @@
 The flat export carries labels as text with stray case and spaces.  Dimensions
 are built from the distinct labels (aggregated before anything is numbered),
 derived columns are plain column expressions, and the fact gets its keys
-through size-checked broadcast joins to the new dimensions.
+by joining the new dimensions.
 """
 
 from __future__ import annotations
@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from loanstar.functions.labels import DTI_BANDS, INCOME_BANDS, LOAN_SIZE_BANDS, bucket
 from loanstar.functions.metrics import ratio_pct
 from loanstar.operators.dedup import first_per_key
-from loanstar.operators.joins import BROADCAST_MAX_ROWS, has_at_most, join_dimension
 from loanstar.operators.numbering import number_rows
-from loanstar.sources.tables import LOAN_FACTS, columns_of
+from loanstar.sources.tables import LOAN_FACTS, PRIMARY_KEYS, columns_of
 
 # Ceiling for annual income used in ratios; incomes above it are flagged.
 DEFAULT_INCOME_CAP = 250000
@@ -146,7 +145,7 @@ def add_bands(df: DataFrame) -> DataFrame:
 
 def capped_income(c: Column | str = "annual_inc", cap: int | float | str = DEFAULT_INCOME_CAP) -> Column:
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.isNotNull(), F.least(c, F.lit(Decimal(str(cap))))).cast("decimal(12,2)")
+    return F.when(c.isNotNull(), F.least(c, F.lit(Decimal(str(cap))))).try_cast("decimal(12,2)")
 
 
 def cap_income(df: DataFrame, cap: int | float | str = DEFAULT_INCOME_CAP) -> DataFrame:
@@ -160,20 +159,23 @@ def cap_income(df: DataFrame, cap: int | float | str = DEFAULT_INCOME_CAP) -> Da
     )
 
 
+def loan_ratio_columns(cap: int | float | str = DEFAULT_INCOME_CAP) -> dict[str, Column]:
+    """Loan-to-income over capped income and repayment progress, in percent, 2 dp, at full width."""
+    return {
+        "loan_to_income_pct": ratio_pct(F.col("loan_amnt"), capped_income("annual_inc", cap), 2),
+        "repayment_progress_pct": ratio_pct(F.col("total_rec_prncp"), F.col("loan_amnt"), 2),
+    }
+
+
 def add_ratios(df: DataFrame, cap: int | float | str = DEFAULT_INCOME_CAP) -> DataFrame:
-    """Loan-to-income over capped income and repayment progress, in percent, 2 dp."""
-    return df.withColumns(
-        {
-            "loan_to_income_pct": ratio_pct(F.col("loan_amnt"), capped_income("annual_inc", cap), 2).cast("decimal(10,2)"),
-            "repayment_progress_pct": ratio_pct(F.col("total_rec_prncp"), F.col("loan_amnt"), 2).cast("decimal(10,2)"),
-        }
-    )
+    """Both loan ratios as ``decimal(10,2)``; a ratio too large for it (an income of a few cents) is NULL."""
+    return df.withColumns({name: ratio.try_cast("decimal(10,2)") for name, ratio in loan_ratio_columns(cap).items()})
 
 
 def term_months(c: Column | str = "term") -> Column:
     c = F.trim(F.col(c) if isinstance(c, str) else c)
     digits = F.regexp_extract(c, r"^(\d+)", 1)
-    return F.when(digits != "", digits).cast("smallint")
+    return F.when(digits != "", digits).try_cast("smallint")
 
 
 def clean_emp_length(c: Column | str = "emp_length") -> Column:
@@ -184,11 +186,11 @@ def clean_emp_length(c: Column | str = "emp_length") -> Column:
 def emp_length_years(c: Column | str = "emp_length") -> Column:
     """'< 1 year' 0, '1 year' 1, 'N years' N, '10+ years' 10, anything else NULL."""
     c = clean_emp_length(c)
-    years = F.regexp_extract(c, r"^(\d+) years?$", 1)
+    years = F.regexp_extract(c, r"^(1(?= year$)|\d+(?= years$))", 1)
     return (
         F.when(c == "< 1 year", F.lit(0))
         .when(c == "10+ years", F.lit(10))
-        .when(years != "", years.cast("int"))
+        .when(years != "", years.try_cast("smallint"))
         .cast("smallint")
     )
 
@@ -208,35 +210,63 @@ def add_term_and_tenure(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- the whole star
 
 
-def _key_lookup(fact: DataFrame, dim: DataFrame, label_col: str, fact_col: str, key: str) -> DataFrame:
-    """Replace a label by its dimension key, matching trimmed labels case-insensitively."""
-    lookup = dim.select(F.col(key), F.lower(F.col(label_col)).alias("_fold"))
-    small = has_at_most(lookup, BROADCAST_MAX_ROWS)
-    fact = fact.withColumn("_fold", F.lower(F.trim(F.col(fact_col))))
-    return join_dimension(fact, lookup, "_fold", small, how="left").drop("_fold")
-
-
-def build_star(export: DataFrame, cap: int | float | str = DEFAULT_INCOME_CAP, good: Iterable[str] = GOOD_STATUSES) -> dict[str, DataFrame]:
-    """Split a flat export into the five dimensions and a keyed fact.
-
-    Each loan keeps its first exported line.  Labels become keys (NULL when a
-    label has no dimension row); bands, capped income, ratios, term and tenure
-    are derived.  Returns ``{"loan_facts": ..., "dim_date": ..., ...}``.
-    """
-    lines = first_export_lines(export)
-    dims = {
+def build_dimensions(lines: DataFrame, good: Iterable[str] = GOOD_STATUSES) -> dict[str, DataFrame]:
+    """The five dimensions of the export's first lines."""
+    return {
         "dim_date": build_dim_date(lines),
         "dim_grade": build_dim_grade(lines),
         "dim_purpose": build_dim_purpose(lines),
         "dim_ownership": build_dim_ownership(lines),
         "dim_status": build_dim_status(lines, good),
     }
+
+
+def _key_lookup(fact: DataFrame, dim: DataFrame, label_col: str, fact_col: str, key: str) -> DataFrame:
+    """Add a label's dimension key, matching trimmed labels case-insensitively."""
+    lookup = dim.select(F.col(key), F.lower(F.col(label_col)).alias("_fold"))
+    return fact.withColumn("_fold", F.lower(F.trim(F.col(fact_col)))).join(lookup, "_fold", "left").drop("_fold")
+
+
+def key_fact(lines: DataFrame, dims: dict[str, DataFrame], cap: int | float | str = DEFAULT_INCOME_CAP) -> DataFrame:
+    """The fact's columns for every exported loan, not yet narrowed to their declared types.
+
+    Labels become keys (NULL when a label has no dimension row); bands, capped
+    income, ratios, term and tenure are derived.
+    """
     fact = lines.withColumn("date_key", F.date_format(parse_issue_month("issue_d"), "yyyyMMdd").cast("bigint"))
-    fact = fact.withColumn("sub_grade", F.upper(F.trim("sub_grade")))
     fact = _key_lookup(fact, dims["dim_grade"], "sub_grade", "sub_grade", "grade_key")
     fact = _key_lookup(fact, dims["dim_purpose"], "purpose", "purpose", "purpose_key")
     fact = _key_lookup(fact, dims["dim_ownership"], "home_ownership", "home_ownership", "ownership_key")
     fact = _key_lookup(fact, dims["dim_status"], "loan_status", "loan_status", "status_key")
-    fact = add_ratios(add_bands(cap_income(add_term_and_tenure(fact), cap)), cap)
-    dims["loan_facts"] = fact.select([F.col(n).cast(t).alias(n) for n, t in columns_of(LOAN_FACTS)])
-    return dims
+    fact = add_bands(cap_income(add_term_and_tenure(fact), cap)).withColumns(loan_ratio_columns(cap))
+    return fact.select([name for name, _ in columns_of(LOAN_FACTS)])
+
+
+def _misfit(name: str, typ: str) -> Column:
+    value = F.col(name)
+    if name == PRIMARY_KEYS["loan_facts"]:
+        return value.isNull()
+    return value.isNotNull() & value.try_cast(typ).isNull()
+
+
+def split_misfits(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a keyed fact into the loans that fit the declared types and the reasons of the others.
+
+    The reasons have one row per value that does not fit: ``loan_id``,
+    ``column_name``, ``value`` and ``declared_type``.  A line without a loan_id
+    is a misfit too.
+    """
+    columns = columns_of(LOAN_FACTS)
+    reasons = F.array_compact(
+        F.array(
+            *[
+                F.when(
+                    _misfit(name, typ),
+                    F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value"), F.lit(typ).alias("declared_type")),
+                )
+                for name, typ in columns
+            ]
+        )
+    )
+    fits = fact.where(F.size(reasons) == 0).select([F.col(name).cast(typ).alias(name) for name, typ in columns])
+    return fits, fact.select("loan_id", F.inline(reasons))

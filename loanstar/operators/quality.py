@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanstar.operators.joins import small_side
 from loanstar.sources.tables import (
     DIMENSIONS,
     FACT_TEXT_LIMITS,
@@ -75,12 +74,11 @@ def check_required_nulls(facts: DataFrame, columns=REQUIRED_FACT_COLUMNS) -> Dat
 
 def _with_key_flags(star: Star, facts: DataFrame) -> DataFrame:
     """Add ``_has_<key>`` (true when the dimension has that key) for the five
-    foreign keys, with one broadcast join per size-checked dimension."""
-    small = star.proven_small(*DIMENSIONS)
+    foreign keys, with one join per dimension."""
     for key, dim_name in FOREIGN_KEYS.items():
         flag = f"_has_{key}"
         keys = star.dims[dim_name].select(F.col(PRIMARY_KEYS[dim_name]).alias(key)).distinct().withColumn(flag, F.lit(True))
-        facts = facts.join(small_side(keys, small[dim_name]), key, "left")
+        facts = facts.join(keys, key, "left")
     return facts
 
 

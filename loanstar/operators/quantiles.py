@@ -22,23 +22,26 @@ from loanstar.session import work_dir
 DEFAULT_ACCURACY = 10000
 
 
-def exact_median(df: DataFrame, by: Sequence[str], value: str, name: str = "median") -> DataFrame:
+def exact_median(df: DataFrame, by: Sequence[str], value: str, name: str = "median", count: str | None = None) -> DataFrame:
     """Exact median of ``value`` per ``by`` group, NULLs skipped.
 
     The middle value for an odd count, the mean of the two middle values for an
-    even count.  Groups without a non-NULL value are absent.
+    even count.  Groups without a non-NULL value are absent.  With ``count``
+    every group is returned, with its number of rows under that name.
     """
     by = list(by)
     work_dir(df.sparkSession)
     v = F.col(value).cast("double")
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    rows = df if count else df.where(F.col(value).isNotNull())
+    counts = rows.groupBy(*by, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
     frozen = (
         counts.repartitionByRange(*by, "_v")
         .sortWithinPartitions(*by, "_v")
         .withColumn("_part", F.spark_partition_id())
         .checkpoint()
     )
-    per_part = frozen.groupBy(*by, "_part").agg(F.sum("_c").alias("_part_n"))
+    valued = frozen.where(F.col("_v").isNotNull())
+    per_part = valued.groupBy(*by, "_part").agg(F.sum("_c").alias("_part_n"))
     in_group = Window.partitionBy(*by).orderBy("_part")
     offsets = per_part.select(
         *by,
@@ -47,7 +50,7 @@ def exact_median(df: DataFrame, by: Sequence[str], value: str, name: str = "medi
         F.sum("_part_n").over(Window.partitionBy(*by)).alias("_n"),
     )
     running = Window.partitionBy("_part", *by).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = frozen.join(offsets, [*by, "_part"]).withColumn("_upto", F.col("_before") + F.sum("_c").over(running))
+    ranked = valued.join(offsets, [*by, "_part"]).withColumn("_upto", F.col("_before") + F.sum("_c").over(running))
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.ceil((F.col("_n") + 1) / 2)
     first = F.col("_upto") - F.col("_c") + 1
@@ -58,7 +61,10 @@ def exact_median(df: DataFrame, by: Sequence[str], value: str, name: str = "medi
         F.when(covers_lo, F.col("_v")).alias("_lo"),
         F.when(covers_hi, F.col("_v")).alias("_hi"),
     )
-    return picked.groupBy(*by).agg(((F.max("_lo") + F.max("_hi")) / 2).alias(name))
+    medians = picked.groupBy(*by).agg(((F.max("_lo") + F.max("_hi")) / 2).alias(name))
+    if count is None:
+        return medians
+    return frozen.groupBy(*by).agg(F.sum("_c").alias(count)).join(medians, by, "left")
 
 
 def approx_median(df: DataFrame, by: Sequence[str], value: str, name: str = "approx_median", accuracy: int = DEFAULT_ACCURACY) -> DataFrame:

@@ -7,6 +7,7 @@ new DataFrame; writing it to a new location replaces an in-place UPDATE.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
@@ -56,11 +57,12 @@ def repair_band_labels(df: DataFrame, dash: str = "-", columns: Iterable[str] =
     bands are relabelled by prefix.  Case and spaces are left as stored."""
     columns = list(columns)
 
+    # one pass over all forms, ``dash`` itself among them, so that no replacement is replaced again
+    forms = "|".join(re.escape(form) for form in (dash, *CORRUPT_DASHES, EN_DASH, "-") if form)
+    literal = dash.replace("\\", "\\\\").replace("$", "\\$")
+
     def fold(c):
-        for bad in CORRUPT_DASHES + (EN_DASH, "-"):
-            if bad != dash:
-                c = F.replace(c, F.lit(bad), F.lit(dash))
-        return c
+        return F.regexp_replace(c, forms, literal)
 
     fixed = df.withColumns({c: fold(F.col(c)) for c in columns})
     return relabel_income_prefix(fixed, "income_band", dash) if "income_band" in columns else fixed

@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanstar.operators.measures import evaluate, evaluate_visuals
-from loanstar.star import Star
+from loanstar.functions.labels import DTI_BANDS, INCOME_BANDS, canonical_band
+from loanstar.operators.measures import MEASURES, evaluate, evaluate_visuals
 
 
 def _set(values: Iterable[str] | str | None) -> tuple[str, ...]:
@@ -120,12 +120,19 @@ def page_titles(
 ) -> DataFrame:
     """Dynamic titles of the three pages, each under its own page's slicer.
 
-    The three one-row results are combined with a constant-key join.
+    One aggregate finds each title's only visible value: a slicer restricts
+    just the column of its own title.
     """
-    risk = evaluate(detail, ["risk_title"], slicers={"grade": _set(grades)}).withColumn("_k", F.lit(1))
-    borrower = evaluate(detail, ["borrower_title"], slicers={"home_ownership": _set(ownerships)}).withColumn("_k", F.lit(1))
-    repayment = evaluate(detail, ["repayment_title"], slicers={"term_label": _set(terms)}).withColumn("_k", F.lit(1))
-    return risk.join(borrower, "_k").join(repayment, "_k").drop("_k")
+
+    def only(column: str, values: Iterable[str] | str | None) -> Column:
+        chosen = _set(values)
+        c = F.when(F.col(column).isin(*chosen), F.col(column)) if chosen else F.col(column)
+        return F.when(F.min(c) == F.max(c), F.min(c))
+
+    visible = detail.agg(
+        only("grade", grades).alias("_grade"), only("home_ownership", ownerships).alias("_ownership"), only("term_label", terms).alias("_term")
+    )
+    return visible.select(*[MEASURES[name].expr().alias(name) for name in ("risk_title", "borrower_title", "repayment_title")])
 
 
 # ---------------------------------------------------------------- pages
@@ -165,7 +172,8 @@ def risk_page(detail: DataFrame, grades: Iterable[str] | None = None) -> dict[st
         "loans_by_status": (["total_loans"], ["loan_status"]),
         "title": (["risk_title"], []),
     }
-    return _page(detail, visuals, {"grade": _set(grades)})
+    banded = detail.withColumn("dti_band", canonical_band("dti_band", DTI_BANDS))
+    return _page(banded, visuals, {"grade": _set(grades)})
 
 
 def borrower_page(detail: DataFrame, ownerships: Iterable[str] | None = None) -> dict[str, tuple[DataFrame, str | None]]:
@@ -174,11 +182,12 @@ def borrower_page(detail: DataFrame, ownerships: Iterable[str] | None = None) ->
         "cards": (["total_borrowers", "avg_annual_income", "avg_loan_amount", "homeowner_share"], []),
         "loans_by_income_band": (["total_loans", "income_band_rank"], ["income_band"]),
         "loans_by_ownership": (["total_loans"], ["home_ownership"]),
-        "loans_by_tenure": (["total_loans"], ["emp_length"]),
+        "loans_by_tenure": (["total_loans", "tenure_years"], ["emp_length"]),
         "loans_by_purpose": (["total_loans"], ["purpose"]),
         "title": (["borrower_title"], []),
     }
-    return _page(detail, visuals, {"home_ownership": _set(ownerships)})
+    banded = detail.withColumn("income_band", canonical_band("income_band", INCOME_BANDS))
+    return _page(banded, visuals, {"home_ownership": _set(ownerships)})
 
 
 def repayment_page(detail: DataFrame, terms: Iterable[str] | None = None) -> dict[str, tuple[DataFrame, str | None]]:
@@ -191,12 +200,3 @@ def repayment_page(detail: DataFrame, terms: Iterable[str] | None = None) -> dic
         "title": (["repayment_title"], []),
     }
     return _page(detail, visuals, {"term_label": _set(terms)})
-
-
-def evaluate_measures_example(star: Star) -> DataFrame:
-    """A typical visual: risk and repayment measures per grade and term, whole book."""
-    return evaluate(
-        star.detail(),
-        ["total_loans", "at_risk_rate", "risk_flag", "interest_share", "status_share", "homeowner_share", "borrower_share"],
-        by=["grade", "term_label"],
-    ).orderBy("grade", "term_label")

@@ -166,7 +166,7 @@ def repayment_dash_by_grade(
     """Grade repayment table for an optional grade; the term applies only with ``filter_all``."""
     source = star
     if filter_all and clean_param(None if term is None else str(term)) is not None:
-        source = Star(star.spark, filter_term(star.facts, term), star.dims, star.max_broadcast_rows, star.one_row_per_loan)
+        source = Star(star.spark, filter_term(star.facts, term), star.dims, star.one_row_per_loan)
     return filter_grade(views.repayment_by_grade(source), grade).select(
         "grade", "total_originated", "total_interest_earned", "total_principal_received", "total_outstanding",
         "avg_repayment_progress",

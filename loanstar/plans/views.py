@@ -1,7 +1,7 @@
 """Reusable report views over the star.
 
 Each view joins the deduplicated fact only to the dimensions it needs and
-aggregates to a handful of rows.  Dimensions are broadcast after a size check,
+aggregates to a handful of rows.  Dimensions are broadcast while Spark measures them as small,
 so the fact is shuffled once (by loan_id, to keep each loan's first line) and
 never for a join.
 """

@@ -12,7 +12,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanstar.operators.joins import BROADCAST_MAX_ROWS, has_at_most, small_side
 from loanstar.operators.model import parse_issue_month
 from loanstar.sources.tables import LOAN_EXPORT, columns_of
 
@@ -85,20 +84,11 @@ def _label_set(dim: DataFrame, column: str, flag: str) -> DataFrame:
     return dim.select(F.lower(F.trim(column)).alias(f"_{flag}")).distinct().withColumn(flag, F.lit(True))
 
 
-def validate_export_labels(
-    export: DataFrame, dims: dict[str, DataFrame], proven_small: dict[str, bool] | None = None
-) -> DataFrame:
+def validate_export_labels(export: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Export labels with no dimension row, and grades that disagree with the sub-grade.
 
-    One row per (check_name, value) with the number of raw rows.  Each
-    dimension's label set is broadcast when its size is proven small; pass
-    ``proven_small`` (dimension -> bool, e.g. from ``Star.proven_small``) to
-    reuse proofs already made, otherwise each dimension is counted here.
+    One row per (check_name, value) with the number of raw rows.
     """
-    proven = dict(proven_small or {})
-    for name, dim in dims.items():
-        if name not in proven:
-            proven[name] = has_at_most(dim, BROADCAST_MAX_ROWS)
     rows = export.select(
         F.trim("purpose").alias("purpose"),
         F.trim("home_ownership").alias("home_ownership"),
@@ -115,10 +105,10 @@ def validate_export_labels(
     )
     for dim_name, dim_col, row_col, flag in lookups:
         labels = _label_set(dims[dim_name], dim_col, flag)
-        rows = rows.join(small_side(labels, proven[dim_name]), F.lower(rows[row_col]) == labels[f"_{flag}"], "left").drop(f"_{flag}")
+        rows = rows.join(labels, F.lower(rows[row_col]) == labels[f"_{flag}"], "left").drop(f"_{flag}")
     months = dims["dim_date"].select(F.col("full_date").alias("_month")).distinct().withColumn("known_month", F.lit(True))
     rows = rows.withColumn("_month", parse_issue_month("issue_d"))
-    rows = rows.join(small_side(months, proven["dim_date"]), "_month", "left")
+    rows = rows.join(months, "_month", "left")
 
     def finding(name: str, condition, value) -> F.Column:
         return F.when(condition, F.struct(F.lit(name).alias("check_name"), value.cast("string").alias("value")))

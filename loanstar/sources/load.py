@@ -4,12 +4,13 @@
 its declared type, cleared of missing-value tokens, reduced to one row per
 primary key (for the fact, the lowest line wins) and written, dimensions
 first.  The tables are overwritten as a whole, so running it twice leaves the
-same tables.
+same tables.  ``load_export`` builds the same six tables from a flat export.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,8 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstar.operators.dedup import first_per_key
+from loanstar.operators.model import DEFAULT_INCOME_CAP, GOOD_STATUSES, build_dimensions, first_export_lines, key_fact, split_misfits
 from loanstar.plans.reports import load_sanity_kpis
-from loanstar.sources.tables import DIMENSIONS, PRIMARY_KEYS, SCHEMAS, columns_of, conform, table_path
+from loanstar.sources.tables import (
+    DIMENSIONS,
+    PRIMARY_KEYS,
+    SCHEMAS,
+    columns_of,
+    conform,
+    read_csv_facts,
+    read_csv_table,
+    read_table,
+    table_path,
+)
 from loanstar.star import Star
 
 # Tokens a loader treats as missing in text columns.
@@ -42,21 +54,46 @@ def _one_per_key(df: DataFrame, table: str) -> DataFrame:
 
 @dataclass
 class LoadResult:
+    """Rows read, loaded and skipped per table; totals of the loaded book; the loaded star."""
+
     counts: DataFrame
     sanity: DataFrame
     star: Star
 
 
-def load_star(spark: SparkSession, source: str, target: str) -> LoadResult:
-    """Reload the six star tables of ``source`` into ``target`` (Parquet, overwritten)."""
+def _read_source(spark: SparkSession, source: str, table: str, fmt: str) -> DataFrame:
+    if fmt == "csv":
+        if table == "loan_facts":
+            return read_csv_facts(spark, os.path.join(source, "fact_loans.csv"))
+        return read_csv_table(spark, os.path.join(source, f"{table}.csv"), SCHEMAS[table])
+    return conform(spark.read.parquet(table_path(source, table)), SCHEMAS[table])
+
+
+def write_fact(fact: DataFrame, target: str) -> None:
+    """Write the fact in one folder per issue month.
+
+    Rows are first gathered by month, so the number of files follows the size
+    of the data, not tasks times months; a large month is split over tasks.
+    """
+    gathered = fact.hint("rebalance", *[F.col(c) for c in FACT_PARTITION_COLUMNS])
+    gathered.write.mode("overwrite").partitionBy(*FACT_PARTITION_COLUMNS).parquet(table_path(target, "loan_facts"))
+
+
+def load_star(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> LoadResult:
+    """Reload the six star tables of ``source`` into ``target`` (Parquet, overwritten).
+
+    With ``fmt="csv"`` the source holds headed files ``dim_*.csv`` and
+    ``fact_loans.csv`` (each a file or a folder of files).  The loaded book's
+    totals are written beside the tables as ``load_totals``.
+    """
     counts = []
     for table in LOAD_ORDER:
-        raw = conform(spark.read.parquet(table_path(source, table)), SCHEMAS[table])
+        raw = _read_source(spark, source, table, fmt)
         clean = _one_per_key(_null_tokens(raw, SCHEMAS[table]), table)
-        writer = clean.write.mode("overwrite")
         if table == "loan_facts":
-            writer = writer.partitionBy(*FACT_PARTITION_COLUMNS)
-        writer.parquet(table_path(target, table))
+            write_fact(clean.drop("line_no"), target)
+        else:
+            clean.write.mode("overwrite").parquet(table_path(target, table))
         loaded = spark.read.schema(SCHEMAS[table]).parquet(table_path(target, table))
         rows_loaded = loaded.agg(F.count(F.lit(1))).scalar()
         counts.append(
@@ -70,7 +107,28 @@ def load_star(spark: SparkSession, source: str, target: str) -> LoadResult:
             )
         )
     star = Star.read(spark, target, loaded=True)
-    return LoadResult(reduce(DataFrame.unionByName, counts), load_sanity_kpis(star), star)
+    totals = write_table(load_sanity_kpis(star), table_path(target, "load_totals"))
+    return LoadResult(reduce(DataFrame.unionByName, counts), totals, star)
+
+
+def load_export(
+    export: DataFrame, target: str, cap: int | float | str = DEFAULT_INCOME_CAP, good: Iterable[str] = GOOD_STATUSES
+) -> tuple[Star, DataFrame]:
+    """Split a flat export into the six star tables under ``target``.
+
+    Each loan's first exported line is chosen once and written; dimensions and
+    fact are built from that table.  A loan with a value that does not fit the
+    fact's declared types is left out and listed, value by value, in the
+    ``misfits`` table.  Returns the loaded star and the misfits.
+    """
+    spark = export.sparkSession
+    lines = write_table(first_export_lines(export), table_path(target, "export_lines"))
+    for name, dim in build_dimensions(lines, good).items():
+        dim.write.mode("overwrite").parquet(table_path(target, name))
+    dims = {name: read_table(spark, target, name) for name in DIMENSIONS}
+    fits, misfits = split_misfits(key_fact(lines, dims, cap))
+    write_fact(fits, target)
+    return Star.read(spark, target, loaded=True), write_table(misfits, table_path(target, "misfits"))
 
 
 def create_tables(spark: SparkSession, database: str, location: str) -> list[str]:
@@ -79,7 +137,7 @@ def create_tables(spark: SparkSession, database: str, location: str) -> list[str
     Each table is registered in ``database`` with its data under
     ``location/<table>``.  Returns the qualified table names.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     names = []
     for table in LOAD_ORDER:
         ddl = SCHEMAS[table].removesuffix(", line_no bigint") if table == "loan_facts" else SCHEMAS[table]

@@ -150,3 +150,22 @@ def read_csv_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     return raw.select([F.expr(f"try_cast(`{n}` as {t})").alias(n) for n, t in columns_of(ddl)])
+
+
+def read_csv_facts(spark: SparkSession, path: str) -> DataFrame:
+    """Read the fact from a headed CSV file or a folder of them.
+
+    Without a ``line_no`` column each row gets its place instead: file, start
+    of the block within the file, row within the block.  These sort in file
+    order however Spark packs the blocks of several files into tasks.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    if "line_no" in raw.columns:
+        return read_csv_table(spark, path, LOAN_FACTS_FILE)
+    place = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    typed = [F.expr(f"try_cast(`{n}` as {t})").alias(n) for n, t in columns_of(LOAN_FACTS)]
+    return raw.select(*typed, place.alias("line_no"))

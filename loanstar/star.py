@@ -2,26 +2,21 @@
 
 :class:`Star` holds the raw line-numbered fact file and the five dimension
 tables of a folder.  ``fact()`` is the loadable fact (one row per loan, the
-lowest line wins), ``join()`` attaches dimensions with size-checked broadcast
-joins, and ``detail()`` is the flat 37-column loan detail that the reports and
+lowest line wins), ``join()`` attaches dimensions (Spark broadcasts those that
+it measures as small), and ``detail()`` is the flat 37-column loan detail that the reports and
 measures read.
 """
 
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstar.operators.dedup import first_per_key
-from loanstar.operators.joins import BROADCAST_MAX_ROWS, join_dimension
-from loanstar.sources.tables import DIMENSIONS, FOREIGN_KEYS, LOAN_FACTS, PRIMARY_KEYS, SCHEMAS, read_csv_table, read_table
-
-# Size proofs already made in this process, keyed by the dimension's plan and
-# input files: a file version is counted once, not once per report.
-_PROVEN_SIZES: dict[tuple, bool] = {}
+from loanstar.sources.tables import DIMENSIONS, FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, read_csv_facts, read_csv_table, read_table
 
 # Dimension table -> the fact column that refers to it.
 DIMENSION_KEYS = {dim: key for key, dim in FOREIGN_KEYS.items()}
@@ -44,9 +39,7 @@ class Star:
     spark: SparkSession
     facts: DataFrame
     dims: dict[str, DataFrame]
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS
     one_row_per_loan: bool = False
-    _small: dict[str, bool] = field(default_factory=dict, repr=False)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, infer: bool = False, loaded: bool = False) -> "Star":
@@ -67,23 +60,17 @@ class Star:
         """The star from headed CSV files: ``dim_*.csv`` and the fact file.
 
         Columns are bound by header name and converted with ``try_cast``.
-        Without a ``line_no`` column the fact's file order stands in for it
-        (``monotonically_increasing_id`` rises with file position).
+        Without a ``line_no`` column each row's place in the files stands in
+        for it (see :func:`loanstar.sources.tables.read_csv_facts`).
         """
         dims = {name: read_csv_table(spark, os.path.join(folder, f"{name}.csv"), SCHEMAS[name]) for name in DIMENSIONS}
-        path = os.path.join(folder, fact_file)
-        header = spark.read.option("header", True).csv(path).columns
-        ddl = SCHEMAS["loan_facts"] if "line_no" in header else LOAN_FACTS
-        facts = read_csv_table(spark, path, ddl)
-        if "line_no" not in header:
-            facts = facts.withColumn("line_no", F.monotonically_increasing_id())
-        return cls(spark, facts, dims)
+        return cls(spark, read_csv_facts(spark, os.path.join(folder, fact_file)), dims)
 
     def with_dim(self, name: str, df: DataFrame) -> "Star":
         """A copy with one dimension replaced (e.g. for what-if analysis)."""
         dims = dict(self.dims)
         dims[name] = df
-        return Star(self.spark, self.facts, dims, self.max_broadcast_rows, self.one_row_per_loan)
+        return Star(self.spark, self.facts, dims, self.one_row_per_loan)
 
     def fact(self) -> DataFrame:
         """One row per loan_id: its line with the lowest line_no, without line_no."""
@@ -92,39 +79,11 @@ class Star:
         one = first_per_key(self.facts, [PRIMARY_KEYS["loan_facts"]], ["line_no"])
         return one.drop("line_no")
 
-    def proven_small(self, *names: str) -> dict[str, bool]:
-        """Whether each named dimension is within the broadcast bound.
-
-        The unknown ones are checked in a single job with bounded counts.
-        """
-        for n in names:
-            if n not in self._small and self._proof_key(n) in _PROVEN_SIZES:
-                self._small[n] = _PROVEN_SIZES[self._proof_key(n)]
-        todo = [n for n in names if n not in self._small]
-        if todo:
-            limit = self.max_broadcast_rows + 1
-            counts = None
-            for n in todo:
-                one = self.dims[n].limit(limit).agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("t"), "n")
-                counts = one if counts is None else counts.unionByName(one)
-            for row in counts.collect():
-                self._small[row["t"]] = row["n"] <= self.max_broadcast_rows
-                key = self._proof_key(row["t"])
-                if key[1]:
-                    _PROVEN_SIZES[key] = self._small[row["t"]]
-        return {n: self._small[n] for n in names}
-
-    def _proof_key(self, name: str) -> tuple:
-        """Identifies a dimension's content: its plan and the files it reads."""
-        df = self.dims[name]
-        return (df.semanticHash(), tuple(sorted(df.inputFiles())), self.max_broadcast_rows)
-
     def join(self, fact: DataFrame, *dims: str) -> DataFrame:
         """Inner-join ``fact`` to the named dimensions on their keys."""
-        small = self.proven_small(*dims)
         out = fact
         for name in dims:
-            out = join_dimension(out, self.dims[name], DIMENSION_KEYS[name], small[name])
+            out = out.join(self.dims[name], DIMENSION_KEYS[name])
         return out
 
     def detail(self) -> DataFrame:

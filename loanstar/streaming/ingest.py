@@ -3,9 +3,9 @@
 Export files land in a folder in batch order.  A streaming query picks them up
 micro-batch by micro-batch.  Each micro-batch keeps, per loan, its first line
 (lowest batch_id, then line_no), drops loans that an earlier micro-batch
-already appended (an anti join on the loan ids of earlier epochs, restricted
-to the micro-batch's loan-id range so Parquet statistics skip older files),
-appends the rest to the loan table and writes the quarter totals of exactly
+already appended (an anti join on the loan ids of earlier epochs; the loan
+table is laid out by ranges of ids and only the ranges that the micro-batch
+touches are read), appends the rest to the loan table and writes the quarter totals of exactly
 those new loans.  Both writes go to a folder named after the micro-batch's epoch and
 overwrite it, so a micro-batch that is replayed after a failure rewrites the
 same rows instead of adding them twice; the query's checkpoint records which
@@ -25,6 +25,9 @@ from loanstar.sources.tables import LOAN_EXPORT, columns_of
 
 LOANS = "loans"
 QUARTERS = "quarter_deltas"
+# Width of the id ranges that the loan table is laid out by.
+IDS_PER_RANGE = 1_000_000
+LOAN_LAYOUT = LOAN_EXPORT + ", epoch bigint, id_range bigint"
 
 
 def quarter_label(issue_d: F.Column | str = "issue_d") -> F.Column:
@@ -38,28 +41,34 @@ def _epoch_path(root: str, table: str, epoch: int) -> str:
 
 
 def _prepare(spark: SparkSession, root: str) -> None:
-    """Create both tables as empty epoch -1 partitions so the first micro-batch can read them."""
-    empty = spark.createDataFrame([], LOAN_EXPORT)
-    empty.write.mode("ignore").parquet(_epoch_path(root, LOANS, -1))
+    """Create both tables, empty, so the first micro-batch can read them."""
+    empty = spark.createDataFrame([], LOAN_LAYOUT)
+    empty.write.mode("ignore").partitionBy("epoch", "id_range").parquet(os.path.join(root, LOANS))
     totals = spark.createDataFrame([], "quarter_label string, loan_count bigint, total_originated decimal(38,2), total_payments decimal(38,2)")
     totals.write.mode("ignore").parquet(_epoch_path(root, QUARTERS, -1))
 
 
-def _process(root: str):
+def earlier_loans(spark: SparkSession, root: str, batch: DataFrame, epoch: int) -> DataFrame:
+    """Ids of loans from before ``epoch`` in the id ranges of ``batch`` (which has ``id_range``).
+
+    The ranges are whole folders, so no other part of the loan table is read.
+    Their list is short: one entry per million ids.
+    """
+    ranges = [r["id_range"] for r in batch.select("id_range").where("id_range IS NOT NULL").distinct().collect()]
+    loans = spark.read.schema(LOAN_LAYOUT).parquet(os.path.join(root, LOANS))
+    return loans.where((F.col("epoch") < epoch) & F.col("id_range").isin(ranges)).select("loan_id")
+
+
+def _process(root: str, ids_per_range: int = IDS_PER_RANGE):
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        first = first_per_key(batch, ["loan_id"], ["batch_id", "line_no"]).persist()
-        low, high = first.agg(F.min("loan_id"), F.max("loan_id")).first()
-        earlier = spark.read.parquet(os.path.join(root, LOANS)).where(F.col("epoch") < epoch).select("loan_id")
-        if low is not None:
-            # only ids inside this batch's range can collide; the bounds let the
-            # scan skip files and row groups of older loans by their statistics
-            earlier = earlier.where(F.col("loan_id").between(low, high))
-        new = first.join(earlier, "loan_id", "left_anti").select(*first.columns)
+        first = first_per_key(batch, ["loan_id"], ["batch_id", "line_no"])
+        first = first.withColumn("id_range", F.floor(F.col("loan_id") / ids_per_range).cast("bigint")).persist()
+        new = first.join(earlier_loans(spark, root, first, epoch), "loan_id", "left_anti").select(*first.columns)
         path = _epoch_path(root, LOANS, epoch)
-        new.sortWithinPartitions("loan_id").write.mode("overwrite").parquet(path)
+        new.hint("rebalance", F.col("id_range")).write.mode("overwrite").partitionBy("id_range").parquet(path)
         first.unpersist()
-        added = spark.read.parquet(path)
+        added = spark.read.schema(LOAN_EXPORT).parquet(path)
         deltas = (
             added.withColumn("quarter_label", quarter_label("issue_d"))
             .where(F.col("quarter_label").isNotNull())
@@ -104,7 +113,7 @@ def ingest_export_files(
 def loan_table(spark: SparkSession, root: str) -> DataFrame:
     """The ingested loans: one row per loan_id with the export's columns."""
     columns = [name for name, _ in columns_of(LOAN_EXPORT)]
-    return spark.read.parquet(os.path.join(root, LOANS)).select(*columns)
+    return spark.read.schema(LOAN_LAYOUT).parquet(os.path.join(root, LOANS)).select(*columns)
 
 
 def quarter_totals(spark: SparkSession, root: str) -> DataFrame:

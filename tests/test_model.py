@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from loanstar.operators import model
 from loanstar.sources.export import check_type_fit, read_export_typed, validate_export_labels
+from loanstar.sources.load import load_export
 from loanstar.sources.tables import LOAN_EXPORT, columns_of
 
 NAMES = [n for n, _ in columns_of(LOAN_EXPORT)]
@@ -88,9 +89,7 @@ def test_income_cap_ratios_term_and_tenure(spark):
     ]
 
 
-def test_build_star_round_trips_through_the_detail(spark):
-    from loanstar.star import Star
-
+def test_export_becomes_a_star(spark, tmp_path):
     df = export(
         spark,
         [
@@ -99,12 +98,51 @@ def test_build_star_round_trips_through_the_detail(spark):
             {"loan_id": 2, "batch_id": 3, "loan_status": "Current"},
         ],
     )
-    tables = model.build_star(df)
-    star = Star(spark, tables["loan_facts"].withColumn("line_no", tables["loan_facts"]["loan_id"]), {k: v for k, v in tables.items() if k != "loan_facts"})
+    star, misfits = load_export(df, str(tmp_path))
     detail = {r["loan_id"]: r for r in star.detail().collect()}
     assert detail[1]["purpose"] == "Car" and detail[1]["home_ownership"] == "Own" and detail[1]["sub_grade"] == "C2"
     assert detail[2]["loan_status"] == "Default" and detail[2]["issue_quarter"] == "2025Q1" and detail[2]["is_risk"] == 1
     assert detail[1]["term_label"] == "36 months" and detail[1]["dti_band"] == "Medium (10–20)"
+    assert misfits.count() == 0
+
+
+def test_values_that_do_not_fit_are_listed_and_the_rest_loads(spark, tmp_path):
+    df = export(
+        spark,
+        [
+            {"loan_id": 1},
+            {"loan_id": 2, "loan_amnt": Decimal("123456789.00"), "annual_inc": None, "total_rec_prncp": None},  # decimal(10,2)
+            {"loan_id": 3, "int_rate": Decimal("1234.00")},  # decimal(5,2)
+            {"loan_id": 4, "total_pymnt": Decimal("12345678901.00")},  # decimal(12,2)
+            {"loan_id": 5, "dti": Decimal("12345.00")},  # decimal(6,2)
+            {"loan_id": 6, "total_acc": 40000},  # smallint
+            {"loan_id": 7, "annual_inc": Decimal("0.01")},  # a derived ratio
+            {"loan_id": None},
+        ],
+    )
+    star, misfits = load_export(df, str(tmp_path))
+    assert [r["loan_id"] for r in star.fact().collect()] == [1]
+    listed = {(r["loan_id"], r["column_name"]): (r["value"], r["declared_type"]) for r in misfits.collect()}
+    assert listed == {
+        (2, "loan_amnt"): ("123456789.00", "decimal(10,2)"),
+        (3, "int_rate"): ("1234.00", "decimal(5,2)"),
+        (4, "total_pymnt"): ("12345678901.00", "decimal(12,2)"),
+        (5, "dti"): ("12345.00", "decimal(6,2)"),
+        (6, "total_acc"): ("40000", "smallint"),
+        (7, "loan_to_income_pct"): ("120000000.00", "decimal(6,2)"),
+        (None, "loan_id"): (None, "bigint"),
+    }
+
+
+def test_odd_terms_tenures_and_incomes_do_not_stop_a_job(spark):
+    texts = ["5 year", "5 years", "1 year", "99999999999 years", "5 years ago"]
+    df = export(spark, [{"loan_id": i, "emp_length": t, "term": "99999999999 months"} for i, t in enumerate(texts)])
+    rows = model.add_term_and_tenure(df).orderBy("loan_id").collect()
+    assert [r["emp_length_num"] for r in rows] == [None, 5, 1, None, None]
+    assert {r["term_months"] for r in rows} == {None}
+    tiny = export(spark, [{"loan_id": 1, "annual_inc": Decimal("0.01")}])
+    (row,) = model.add_ratios(tiny).collect()
+    assert row["loan_to_income_pct"] is None and row["repayment_progress_pct"] == Decimal("50.00")
 
 
 def test_typed_read_and_checks(spark):

@@ -43,3 +43,18 @@ def test_shares_use_windows_on_aggregates_only(spark, sf001):
     below = tree[tree.index("Window") :]
     # the window's input is the final aggregate of a few status rows
     assert below.index("HashAggregate") < below.index("BroadcastHashJoin")
+
+
+def scans(df) -> int:
+    return plan(df).split("\n\n")[0].count("Scan parquet")
+
+
+def test_small_dimensions_are_broadcast_without_hints(spark, sf001):
+    tree = plan(jobs.loan_detail(spark, sf001)).split("\n\n")[0]
+    assert tree.count("BroadcastHashJoin") == 5 and "SortMergeJoin" not in tree
+
+
+def test_titles_and_quarter_changes_read_the_fact_once(spark, sf001):
+    assert scans(jobs.page_titles(spark, sf001, "A", "Own", "36 months")) <= 6  # the fact and its dimensions
+    tree = plan(jobs.measure_payments_qoq(spark, sf001))
+    assert tree.count("loan_facts.parquet") == 1

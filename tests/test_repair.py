@@ -51,3 +51,12 @@ def test_tag_first_match(spark):
     assert tagged[1] == "TEST" and tagged[5] == "30%"
     untouched = repair.tag_first_match(df, "income_band", "99%", "TEST")
     assert "TEST" not in {r["income_band"] for r in untouched.collect()}
+
+
+def test_any_dash_gives_one_spelling_and_repeats_safely(spark):
+    spellings = ["30â€\"50K", "30â€“50K", "30–50K", "30-50K"]
+    for dash in (" - ", "–", "$1", "to"):
+        df = spark.createDataFrame([(s, "Low (0-10)", None) for s in spellings], "income_band string, dti_band string, loan_size_band string")
+        once = repair.repair_band_labels(df, dash)
+        assert {tuple(r) for r in once.collect()} == {(f"30{dash}50K", f"Low (0{dash}10)", None)}
+        assert once.collect() == repair.repair_band_labels(once, dash).collect()

@@ -57,3 +57,17 @@ def test_replayed_epoch_overwrites_its_own_rows(spark, tmp_path):
     handle(batch, 0)
     assert loan_table(spark, out).count() == 2
     assert quarter_totals(spark, out).collect()[0]["loan_count"] == 2
+
+
+def test_only_touched_id_ranges_of_earlier_loans_are_read(spark, tmp_path):
+    from loanstar.streaming.ingest import _prepare, _process, earlier_loans
+
+    out = str(tmp_path / "out")
+    _prepare(spark, out)
+    handle = _process(out, ids_per_range=10)
+    handle(spark.createDataFrame([line(1, 1, 2), line(15, 1, 3), line(25, 1, 4)], LOAN_EXPORT), 0)
+    # made-up second arrival: one loan again, one new loan, far apart
+    handle(spark.createDataFrame([line(2, 2, 2), line(25, 2, 3)], LOAN_EXPORT), 1)
+    assert sorted(r["loan_id"] for r in loan_table(spark, out).collect()) == [1, 2, 15, 25]
+    touched = spark.createDataFrame([(0,), (2,)], "id_range bigint")
+    assert sorted(r["loan_id"] for r in earlier_loans(spark, out, touched, 2).collect()) == [1, 2, 25]
