@@ -16,7 +16,9 @@ apart by content alone:
    before the shuffle. An anchor with one segment is done.
 3. What is left are anchors with segments that differ, such as those at the
    edges of copied passages. The column-wise construction finds the windows
-   that they share.
+   that they share. An anchor with so many of them that no task should hold
+   them all (the edge of a passage that much of the corpus has) is compared
+   window by window: equal windows meet in a sort.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +40,7 @@ KEY = "__doc"  # the doc_id without nulls, beside the columns of the caller
 NO_ID = (1 << 63) - 1  # stands for a missing doc_id and comes last
 TASK_SEGMENTS = 1_000_000  # segments that a task holds to settle equal ones itself
 BATCH_SEGMENTS = 20_000  # segments that are put in suffix order together, if not of one anchor
+CROWDED_SEGMENTS = 5_000  # segments of crowded anchors whose windows a task sorts at once
 POSITION_BITS = 24
 
 
@@ -187,8 +191,43 @@ def _sort_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = (anchor[-1], content[-1], doc[-1], place[-1])
 
 
+_PIECE = "anchor long, doc long, place long, bytes binary, known boolean"
+
+
+def _window_rows(texts: list[bytes], doc: np.ndarray, place: np.ndarray, min_bytes: int) -> pa.RecordBatch:
+    """A row for each window of the segments ``texts``, with its content's hash as anchor.
+
+    Windows that start earlier among these segments are known repeats; they
+    travel under a key of their own, so that a frequent window doesn't gather.
+    """
+    n = _windows(place)
+    lengths = np.array([len(t) for t in texts], np.int64)
+    of = np.repeat(np.arange(len(n)), n)
+    window = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
+    at = (np.cumsum(lengths) - lengths)[of] + window
+    grams = _hashed_grams(b"".join([*texts, bytes(GRAM)]))
+    key = mix(grams[at])
+    for offset in (*range(GRAM, min_bytes - GRAM, GRAM), min_bytes - GRAM):
+        key = mix(key + grams[at + offset])
+    doc, place = doc[of], _place(place[of] >> 46, _start(place)[of] + window, 1, 0)
+    order = np.lexsort((place, doc, key))
+    key, doc, place = key[order].view(np.int64), doc[order], place[order]
+    known = np.zeros(len(key), bool)
+    known[1:] = (key[1:] == key[:-1]) & ((doc[1:] != doc[:-1]) | (place[1:] != place[:-1]))
+    key[known] = mix((doc[known] ^ place[known]).view(np.uint64)).view(np.int64)
+    columns = [pa.array(key), pa.array(doc), pa.array(place), pa.nulls(len(key), pa.binary()), pa.array(known)]
+    return pa.RecordBatch.from_arrays(columns, ["anchor", "doc", "place", "bytes", "known"])
+
+
 def _cut(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The bytes of the segments that a text was asked for."""
+    """The bytes of the segments that a text was asked for, or the windows of those whose anchor is crowded."""
+    crowded: list[tuple] = []
+
+    def windows() -> pa.RecordBatch:
+        doc, place, texts = zip(*crowded)
+        crowded.clear()
+        return _window_rows(list(texts), np.array(doc, np.int64), np.array(place, np.int64), min_bytes)
+
     for batch in batches:
         out: list[tuple] = []
         for doc, text, wanted in zip(*(batch.column(c).to_pylist() for c in (KEY, "text", "__wanted"))):
@@ -198,9 +237,17 @@ def _cut(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.Recor
                 place = w["place"]
                 if place >> 46 == check:
                     start = _start(place)
-                    out.append((w["anchor"], doc, place, text[start : start + _windows(place) + min_bytes - 1]))
+                    data = text[start : start + _windows(place) + min_bytes - 1]
+                    if w["crowded"]:
+                        crowded.append((doc, place, data))
+                    else:
+                        out.append((w["anchor"], doc, place, data, False))
+            if len(crowded) >= CROWDED_SEGMENTS:
+                yield windows()
         if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["anchor", "doc", "place", "bytes"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], ["anchor", "doc", "place", "bytes", "known"])
+    if crowded:
+        yield windows()
 
 
 def suffix_orders(table: np.ndarray, depth: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -275,7 +322,17 @@ def _compare(min_bytes: int):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
+        before = None  # last single window
         for batch in batches:
+            single = batch.column("bytes").is_null()
+            windows, batch = batch.filter(single), batch.filter(pc.invert(single))
+            if windows.num_rows:
+                anchor, doc, place, known = (windows.column(c).to_numpy(zero_copy_only=False) for c in ("anchor", "doc", "place", "known"))
+                before = before or (~anchor[0], 0, 0)
+                same = [x == np.append(np.array([b], np.int64), x[:-1]) for b, x in zip(before, (anchor, doc, place))]
+                repeat = known | (same[0] & ~(same[1] & same[2]))
+                before = (anchor[-1], doc[-1], place[-1])
+                yield pa.RecordBatch.from_arrays([pa.array(doc[repeat]), pa.array(place[repeat])], ["doc", "place"])
             anchor = batch.column("anchor").to_numpy()
             edges = [0, *(np.flatnonzero(anchor[1:] != anchor[:-1]) + 1).tolist(), len(anchor)]
             for a, b in zip(edges[:-1], edges[1:]):
@@ -321,7 +378,7 @@ def _strip(min_bytes: int, columns: list[str]):
     return run
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 100, group_segments: int = BATCH_SEGMENTS) -> DataFrame:
     """Remove every byte covered by a ``min_bytes`` string that also starts earlier in the corpus.
 
     "Earlier" means in a document with a smaller doc_id, or further to the
@@ -333,7 +390,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     (removed runs); columns of ``docs`` with these names are replaced. A null
     text is empty. A missing doc_id comes last. Rows with one doc_id and one
     text count as one document: none is earlier than the other.
-    ``min_bytes`` is 48 to 150.
+    ``min_bytes`` is 48 to 150. An anchor with more than ``group_segments``
+    different segments is crowded; the result doesn't depend on it.
     """
     if not 2 * GRAM <= min_bytes <= 150:
         raise ValueError("min_bytes must be from 48 to 150")
@@ -346,12 +404,15 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
 
     # Both uses of the texts read the same columns, so that they share one shuffle.
     texts = docs.select(key.alias(KEY), *columns).repartition(n, KEY)
-    wanted = found.where("anchor is not null").groupBy(F.col("doc").alias(KEY)).agg(F.collect_list(F.struct("anchor", "place")).alias("__wanted"))
+    unsettled = found.where("anchor is not null")
+    crowded = unsettled.groupBy("anchor").count().where(F.col("count") > group_segments).select("anchor", F.lit(True).alias("of_many"))
+    unsettled = unsettled.join(crowded, "anchor", "left").withColumn("crowded", F.col("of_many").isNotNull())
+    wanted = unsettled.groupBy(F.col("doc").alias(KEY)).agg(F.collect_list(F.struct("anchor", "place", "crowded")).alias("__wanted"))
     compared = (
         texts.join(wanted, KEY)
-        .mapInArrow(lambda batches: _cut(batches, min_bytes), "anchor long, doc long, place long, bytes binary")
+        .mapInArrow(lambda batches: _cut(batches, min_bytes), _PIECE)
         .repartition(n, "anchor")
-        .sortWithinPartitions("anchor")
+        .sortWithinPartitions("anchor", "doc", "place")
         .mapInArrow(_compare(min_bytes), "doc long, place long")
     )
     repeats = found.where("anchor is null").select("doc", "place").union(compared)

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from loanstar.llm.components import connected_components
 from loanstar.llm.near_duplicates import find_near_duplicates
@@ -35,8 +36,9 @@ def test_suffix_orders_sort_rows_from_every_column():
                 assert before[:n] == row[:n] and before[n : n + 1] != row[n : n + 1] or n == len(row)
 
 
-def test_repeats_match_brute_force(spark, made_up_documents):
-    got = remove_repeats(spark.createDataFrame(made_up_documents, "doc_id long, text string")).collect()
+@pytest.mark.parametrize("group_segments", [20_000, 3, 0])
+def test_repeats_match_brute_force(spark, made_up_documents, group_segments):
+    got = remove_repeats(spark.createDataFrame(made_up_documents, "doc_id long, text string"), 100, group_segments).collect()
     assert {r.doc_id: (bytes(r.kept_bytes), r.n_removed, r.n_spans) for r in got} == _without_repeats(made_up_documents, 100)
 
 
