@@ -30,6 +30,8 @@ MOST_LANGUAGES = 6  # languages with weights of their own, largest first; all ot
 TASK_WORDS = 1_000_000  # distinct words that a task gathers before it passes them on
 MAX_PIECE = 16  # bytes; longer pieces of the vocabulary aren't used
 MAX_WORD = 64  # bytes; a longer word is scored in parts of this length
+BATCH_WORDS = 40_000  # words that a task scores at once
+PART_BYTES = 200_000  # bytes of equally long words whose lattices are held at once
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = np.multiply.accumulate(np.array([1] + [_BASE] * MAX_WORD, np.uint64))
 
@@ -48,44 +50,49 @@ class Lattice(NamedTuple):
 
     def _pieces(self, table: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
         """Piece numbers (or -1) of the parts of equally long words, by start and end, where any word has a piece."""
-        n = table.shape[1]
         prefix = np.concatenate((np.zeros((1, len(table)), np.uint64), _piece_hash(table).T))
         found = {}
-        for end in range(1, n + 1):
-            for start in range(max(0, end - MAX_PIECE), end):
-                piece = self.pieces.get(prefix[end] - prefix[start] * _POWERS[end - start])
-                if piece.max() >= 0:
-                    found[start, end] = piece
+        for end in range(1, len(prefix)):
+            first = max(0, end - MAX_PIECE)
+            pieces = self.pieces.get(prefix[end] - prefix[first:end] * _POWERS[end - first : 0 : -1, None])
+            found |= {(first + k, end): pieces[k] for k in np.flatnonzero(pieces.max(1) >= 0).tolist()}
         return found
 
     def _weights(self) -> np.ndarray:
         """Weights by piece, with a last row for "no piece"."""
         return np.append(self.log_weights, np.full((1, self.log_weights.shape[1]), -np.inf), axis=0).astype(np.float32)
 
-    def forward(self, table: np.ndarray, pieces: dict | None = None) -> np.ndarray:
-        """Log probability of all segmentations of each word's first 0, 1, ... bytes, by word and language."""
-        pieces, weights = self._pieces(table) if pieces is None else pieces, self._weights()
-        alpha = np.zeros((table.shape[1] + 1, len(table), weights.shape[1]), np.float32)
-        for end in range(1, len(alpha)):
-            alpha[end] = _log_sum([alpha[start] + weights[pieces[start, end]] for start in range(end) if (start, end) in pieces], alpha[end])
-        return alpha
+    def forward(self, table: np.ndarray) -> np.ndarray:
+        """Log probability of all segmentations of each word, by word and language."""
+        weights = self._weights()
+        start = np.zeros((len(table), weights.shape[1]), np.float32)
+        return _forward({span: weights[piece] for span, piece in self._pieces(table).items()}, start, table.shape[1])[-1]
 
     def expected_counts(self, table: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, over all segmentations of the words by their probability."""
-        pieces, weights = self._pieces(table), self._weights()
-        alpha, n = self.forward(table, pieces), table.shape[1]
+        n, (row, language) = table.shape[1], np.nonzero(counts)  # most words are met in one language only
+        counts, weights = counts[row, language], self._weights()
+        pieces = {span: piece[row] for span, piece in self._pieces(table).items()}
+        steps = {span: weights[piece, language] for span, piece in pieces.items()}
+        alpha = _forward(steps, np.zeros(len(row), np.float32), n)
         beta = np.zeros_like(alpha)
-        hits, shares = [], []
+        used = np.zeros(self.log_weights.size)
         for start in range(n - 1, -1, -1):
-            through = {end: beta[end] + weights[pieces[start, end]] for end in range(start + 1, n + 1) if (start, end) in pieces}
+            through = {end: beta[end] + steps[start, end] for end in range(start + 1, n + 1) if (start, end) in steps}
             beta[start] = _log_sum(list(through.values()), beta[start])
             for end, onward in through.items():
-                piece = pieces[start, end]
-                hit = np.flatnonzero(piece >= 0)
-                hits.append(piece[hit])
-                shares.append(np.exp(alpha[start, hit] + onward[hit] - alpha[-1, hit]) * counts[hit])
-        piece, share = np.concatenate(hits), np.concatenate(shares)
-        return np.stack([np.bincount(piece, column, len(self.log_weights)) for column in share.T], axis=1)
+                hit = np.flatnonzero(pieces[start, end] >= 0)
+                share = np.exp(alpha[start, hit] + onward[hit] - alpha[-1, hit]) * counts[hit]
+                np.add.at(used, pieces[start, end][hit] * self.log_weights.shape[1] + language[hit], share)
+        return used.reshape(self.log_weights.shape)
+
+
+def _forward(steps: dict[tuple[int, int], np.ndarray], start: np.ndarray, n: int) -> np.ndarray:
+    """Log probability of all ways through the first 0, 1, ... ``n`` bytes, from the log weights of pieces by start and end."""
+    alpha = np.repeat(start[None], n + 1, axis=0)
+    for end in range(1, n + 1):
+        alpha[end] = _log_sum([alpha[start] + steps[start, end] for start in range(end) if (start, end) in steps], alpha[end])
+    return alpha
 
 
 def _log_sum(terms: list[np.ndarray], like: np.ndarray) -> np.ndarray:
@@ -120,7 +127,9 @@ def _by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             at.append(i)
             data.append(word[k : k + MAX_WORD])
     for length, (at, data) in parts.items():
-        yield np.array(at), np.frombuffer(b"".join(data), np.uint8).reshape(-1, length)
+        most = PART_BYTES // length
+        for k in range(0, len(at), most):
+            yield np.array(at[k : k + most]), np.frombuffer(b"".join(data[k : k + most]), np.uint8).reshape(-1, length)
 
 
 def _columns(prefix: str, languages: int) -> list[str]:
@@ -163,11 +172,17 @@ def _counts(batch: pa.RecordBatch) -> np.ndarray:
     return np.stack([batch.column(c).to_numpy() for c in batch.schema.names if c.startswith("n")], axis=1)
 
 
-def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of not more than 20,000 words, as their lattices are large."""
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of about ``BATCH_WORDS``: arrays of equally long words pay off when they are long."""
+    held, n = [], 0
     for batch in batches:
-        for k in range(0, batch.num_rows, 20_000):
-            yield batch.slice(k, 20_000)
+        held.append(batch)
+        n += batch.num_rows
+        if n >= BATCH_WORDS:
+            yield pa.concat_batches(held)
+            held, n = [], 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _fit(words: DataFrame, lattice: Lattice) -> Lattice:
@@ -177,7 +192,7 @@ def _fit(words: DataFrame, lattice: Lattice) -> Lattice:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = np.zeros(shared.value.log_weights.shape)
-        for batch in _slices(batches):
+        for batch in _gathered(batches):
             counts = _counts(batch)
             for at, table in _by_length(batch.column("word").to_pylist()):
                 used += shared.value.expected_counts(table, counts[at])
@@ -202,11 +217,11 @@ def _word_scores(words: DataFrame, lattice: Lattice, tokens: np.ndarray, once: n
     names = _columns("s", len(tokens))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in _gathered(batches):
             counts = _counts(batch)
             spelled = np.zeros(counts.shape)
             for at, table in _by_length(batch.column("word").to_pylist()):
-                np.add.at(spelled, at, shared.value.forward(table)[-1])
+                np.add.at(spelled, at, shared.value.forward(table))
             with np.errstate(divide="ignore"):
                 whole = np.log((1 - new) * counts / np.maximum(tokens, 1))
             score = np.logaddexp(whole, np.log(new) + spelled) / math.log(10)

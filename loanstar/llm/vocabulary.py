@@ -34,19 +34,15 @@ class HashTable:
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         self.bits = max(4, int(4 * len(keys)).bit_length())
-        self.keys = np.zeros((1 << self.bits) + 64, np.uint64)
+        slot = self._slot(keys)
+        order = np.argsort(slot, kind="stable")
+        slot, step = slot[order], np.arange(len(keys))
+        # In the order of their slots, each key takes the first place that is free.
+        place = np.maximum.accumulate(slot - step) + step
+        self.probes = int((place - slot).max(initial=0)) + 1
+        self.keys = np.zeros((1 << self.bits) + self.probes, np.uint64)
         self.values = np.full(len(self.keys), -1, np.int64)
-        self.probes = 1
-        slot, left = self._slot(keys), np.arange(len(keys))
-        while len(left):
-            free = self.values[slot[left]] < 0
-            at, first = np.unique(slot[left][free], return_index=True)
-            taken = left[free][first]
-            self.keys[at], self.values[at] = keys[taken], values[taken]
-            left = np.setdiff1d(left, taken, assume_unique=True)
-            if len(left):
-                slot[left] += 1
-                self.probes += 1
+        self.keys[place], self.values[place] = keys[order], values[order]
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)

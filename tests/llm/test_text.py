@@ -41,7 +41,7 @@ def test_lattice_sums_over_all_segmentations():
         return 1.0 if not word else sum(w * total(word[len(p) :]) for p, w in weights.items() if word.startswith(p))
 
     for word in (b"a", b"abab", b"babba"):
-        found = lattice.forward(np.frombuffer(word, np.uint8)[None, :])[-1, 0, 0]
+        found = lattice.forward(np.frombuffer(word, np.uint8)[None, :])[0, 0]
         assert math.isclose(math.exp(found), total(word), rel_tol=1e-5)
 
 
