@@ -27,7 +27,7 @@ from .words import scan_words
 ROUNDS = 2  # of fitting the weights
 COMMON_WORDS = 500_000  # at most so many words are sent to every task (16 bytes each, and 8 for each language)
 MOST_LANGUAGES = 6  # languages with weights of their own, largest first; all others share one more set
-TASK_WORDS = 1_000_000  # distinct words that a task gathers before it passes them on
+TASK_WORDS = 500_000  # distinct words that a task gathers before it passes them on
 MAX_PIECE = 16  # bytes; longer pieces of the vocabulary aren't used
 MAX_WORD = 64  # bytes; a longer word is scored in parts of this length
 BATCH_WORDS = 40_000  # words that a task scores at once
@@ -139,35 +139,49 @@ def _columns(prefix: str, languages: int) -> list[str]:
 def _count_words(languages: int):
     """Distinct words with their occurrences in training texts of each language (0 if only others have them)."""
 
-    def record(held: dict[int, list]) -> pa.RecordBatch:
-        counts = np.array([entry[1] for entry in held.values()])
-        return pa.RecordBatch.from_arrays(
-            [pa.array(list(held), pa.int64()), pa.array([entry[0] for entry in held.values()], pa.binary()), *map(pa.array, counts.T)],
-            ["hash", "word", *_columns("n", languages)],
-        )
+    def merged(parts: list[tuple]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        hashes, words, counts = zip(*parts)
+        h, first, inverse = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+        counts = np.concatenate(counts)
+        totals = np.stack([np.bincount(inverse, column, len(h)).astype(np.int64) for column in counts.T], axis=1)
+        return h, pa.concat_arrays(words).take(pa.array(first)), totals
+
+    def record(part: tuple) -> pa.RecordBatch:
+        h, words, counts = part
+        return pa.RecordBatch.from_arrays([pa.array(h.view(np.int64)), words, *map(pa.array, counts.T)], ["hash", "word", *_columns("n", languages)])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list] = {}
+        held, fresh = [], 0
         for rows, texts in text_chunks(batches):
             words = scan_words(texts)
+            if not len(words.hashes):
+                continue
             language = np.repeat(rows.column("language").to_numpy(), np.diff(words.first))
             h, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
             n = np.bincount(inverse * (languages + 1) + language, minlength=len(h) * (languages + 1)).reshape(len(h), -1)[:, :languages]
-            for key, a, b, c in zip(h.view(np.int64).tolist(), words.starts[first].tolist(), words.ends[first].tolist(), n):
-                entry = held.get(key)
-                if entry is None:
-                    held[key] = [words.buffer[a:b].lower(), c]
-                else:
-                    entry[1] = entry[1] + c
-            if len(held) > TASK_WORDS:
-                yield record(held)
-                held = {}
+            held.append((h, _cut_out(words.buffer.lower(), words.starts[first], words.ends[first]), n))
+            fresh += len(h)
+            if fresh >= TASK_WORDS:
+                held, fresh = [merged(held)], 0
+                if len(held[0][0]) >= TASK_WORDS:
+                    yield record(held.pop())
         if held:
-            yield record(held)
+            yield record(merged(held))
 
     return run
 
 
+def _cut_out(buffer: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The parts of ``buffer`` from each start to its end, in an array of their own."""
+    order = np.argsort(starts)
+    # Parts and the gaps between them take turns; the parts are then taken in the order asked for.
+    edges = np.stack([starts[order], ends[order]], axis=1).ravel().astype(np.int64)
+    turns = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(buffer)])
+    place = np.empty(len(order), np.int64)
+    place[order] = 2 * np.arange(len(order))
+    return turns.take(pa.array(place)).cast(pa.binary())
+
+
 def _counts(batch: pa.RecordBatch) -> np.ndarray:
     return np.stack([batch.column(c).to_numpy() for c in batch.schema.names if c.startswith("n")], axis=1)
 
