@@ -3,14 +3,15 @@
 Each language and source gets its own picture of a normal document: a minimum
 covariance determinant estimate, which rests on the most concentrated three
 quarters of its documents and so isn't drawn towards the junk it is to find.
-Documents far from it by Mahalanobis distance are rejected.
+Documents far from it by Mahalanobis distance are rejected. Where a source has
+too few documents for that, all of its language are the measure, or all there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .frames import freeze
@@ -21,7 +22,7 @@ SYMBOL = r"[#*$%&|<>]"
 
 CORE = 0.75  # share of a group's documents that the estimate rests on
 STEPS = 3  # concentration steps; the subset hardly changes after two
-LEAST_DOCS = 300  # a smaller group is judged with its language, or with all documents
+LEAST_DOCS = 300  # a group with fewer that pass the base rules is judged by all of its language, or by all documents
 # Squared distance, in units of the group's median (1 at least), beyond which a document is rejected. Text statistics
 # have much longer tails than a normal distribution, for which 10 would leave out one in 100,000.
 FAR = 150.0
@@ -119,12 +120,26 @@ def _distance() -> Column:
 
 
 def _groups(stats: DataFrame) -> DataFrame:
-    """``stats`` with ``__group``: language and source, or a wider group where that is small."""
-    stats = stats.withColumn("__narrow", F.struct("lang", "source").cast("string")).withColumn("__wide", F.struct("lang").cast("string"))
-    for level in ("__narrow", "__wide"):
-        large = stats.groupBy(level).count().where(F.col("count") >= LEAST_DOCS).select(F.col(level).alias(f"{level}_of"))
-        stats = stats.join(large, F.col(level) == F.col(f"{level}_of"), "left")
-    return stats.withColumn("__group", F.coalesce("__narrow_of", "__wide_of", F.lit("all"))).drop("__narrow", "__narrow_of", "__wide", "__wide_of")
+    """``stats`` with ``__group``, by which a document is judged, and ``__part_of``, the groups whose estimates it takes part in.
+
+    A group is a language and source, a language, or everything; a document is
+    judged by the narrowest of its groups that has ``LEAST_DOCS`` sound
+    documents. Wider groups hold all their documents, those of large sources too.
+    """
+    source, lang, everything = (F.to_json(F.struct(F.lit(level).alias("level"), *of)) for level, of in enumerate((["lang", "source"], ["lang"], [])))
+    within = Window.partitionBy("lang")
+    sizes = stats.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n"))
+    sizes = freeze(sizes.select("*", F.sum("n").over(within).alias("n_lang"), F.min("n").over(within).alias("least")))
+    any_small = not sizes.where(F.col("n_lang") < LEAST_DOCS).isEmpty()
+    large, lang_large = F.col("n") >= LEAST_DOCS, F.col("n_lang") >= LEAST_DOCS
+    part_of = F.array(F.when(large, source), F.when(lang_large & (F.col("least") < LEAST_DOCS), lang), F.when(F.lit(any_small), everything))
+    groups = sizes.select(
+        F.col("lang").alias("__lang"),
+        F.col("source").alias("__source"),
+        F.when(large, source).when(lang_large, lang).otherwise(everything).alias("__group"),
+        F.array_compact(part_of).alias("__part_of"),
+    )
+    return stats.join(groups, F.col("lang").eqNullSafe(F.col("__lang")) & F.col("source").eqNullSafe(F.col("__source"))).drop("__lang", "__source")
 
 
 def judge_quality(docs: DataFrame, base_failed: Column | None = None) -> DataFrame:
@@ -134,7 +149,7 @@ def judge_quality(docs: DataFrame, base_failed: Column | None = None) -> DataFra
     aren't returned. ``base_failed`` is a condition on the statistics that
     rejects a document by itself: by default fewer than 50 words, or more than
     half of the words in repeated three-word windows. Such documents take no
-    part in the estimates. A null text has no words and fails; null languages
+    part in the estimates and don't count for a group's size. A null text has no words and fails; null languages
     and sources are groups like others. An empty table gives an empty result.
     """
     if base_failed is None:
@@ -143,7 +158,7 @@ def judge_quality(docs: DataFrame, base_failed: Column | None = None) -> DataFra
     stats = text_statistics(docs.select("doc_id", "text", "lang", "source")).select("doc_id", "lang", "source", *counts)
     stats = freeze(stats.withColumn("base_failed", base_failed))
     stats = freeze(_groups(stats).withColumns(_features()))
-    sound = stats.where(~F.col("base_failed"))
+    sound = stats.where(~F.col("base_failed")).select(F.explode("__part_of").alias("__group"), *FEATURES)
 
     # The first subset: documents near the medians, in units of the median deviation.
     middle = sound.groupBy("__group").agg(*(F.percentile_approx(f, 0.5, 1000).alias(f"m_{f}") for f in FEATURES))

@@ -115,3 +115,14 @@ def test_quality_of_few_and_odd_rows(spark):
     docs = spark.createDataFrame([(1, text, None, "s"), (1, text, None, "s"), (None, None, "en", None)], "doc_id long, text string, lang string, source string")
     assert sorted((r.doc_id or 0, r.base_failed, r.kept) for r in judge_quality(docs).collect()) == [(0, True, False), (1, False, True), (1, False, True)]
     assert judge_quality(docs.limit(0)).count() == 0
+
+
+def test_small_sources_are_judged_by_their_whole_language(spark):
+    # Made-up texts: ordinary ones, ones full of signs, and ones too short to pass.
+    plain, signs = " ".join(f"w{i}" for i in range(60)), " ".join(f"#{i}%&" for i in range(60))
+    rows = [(i, plain, "en", "large") for i in range(320)]
+    rows += [(1000 + i, signs, "en", "small") for i in range(20)] + [(1100, plain, "en", "small")]
+    rows += [(2000 + i, "short", "en", "small") for i in range(320)]
+    rows += [(3000, signs, None, "large"), (3001, plain, None, None), (3002, signs, "xx", "alone")]
+    verdicts = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in verdicts.where("kept").collect()} == {*range(320), 1100, 3001}
