@@ -23,12 +23,14 @@ SMALL_HOSTS = 50_000
 SKIPPED = frozenset(
     "head title nav header footer aside form dialog menu button select textarea script style noscript template iframe object svg canvas audio video".split()
 )
-# Words in a class, id or role that mark menus, notices, adverts and the like.
+# Words in a class, id or role that mark menus, notices, adverts and the like, or the layout around them.
 MARKS = frozenset(
     """ad ads adv advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr header login
     masthead menu modal nav navbar navigation newsletter notice notices notification pagination popup promo promotion recommended related replies reply
     search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget""".split()
 )
+REPLIES = frozenset("comment comments disqus replies reply".split())  # of these, what readers write; often longer than the article
+ARTICLES = frozenset(["article", "main"])
 CONTAINERS = frozenset("body main article section div table tbody tr td th ul ol dl figure details center".split()) | SKIPPED
 BLOCKS = CONTAINERS | frozenset("html p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre address hr caption figcaption summary thead tfoot legend fieldset".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -49,16 +51,18 @@ class Page:
     def __init__(self, html: str):
         self.paths = [""]  # of each container
         self.parents = [-1]
+        self.tags = [""]
         self.skipped = [False]
-        self.blocks: list[tuple[int, str, int]] = []  # container, text, characters in links
-        stack, tags, text, linked, in_link, at = [0], [""], [], 0, False, 0
+        self.marks: list[frozenset[str]] = [frozenset()]
+        self.blocks: list[tuple[int, str, int, bool]] = []  # container, text, characters in links, whether it is a main heading
+        stack, tags, text, linked, in_link, heading, at = [0], [""], [], 0, False, False, 0
 
         def close_block() -> None:
             nonlocal linked
             if text:
                 joined = _SPACE.sub(" ", unescape("".join(text))).strip()
                 if joined and not self.skipped[stack[-1]]:
-                    self.blocks.append((stack[-1], joined, min(linked, len(joined))))
+                    self.blocks.append((stack[-1], joined, min(linked, len(joined)), heading))
                 text.clear()
                 linked = 0
 
@@ -78,13 +82,16 @@ class Page:
                 text.append(" ")
             elif tag in BLOCKS:
                 close_block()
+                heading = tag == "h1" and not closing
                 if tag not in CONTAINERS or rest.endswith("/") and tag not in ("div", "p"):
                     continue
                 if not closing:
-                    step, skipped = self._step(tag, rest)
+                    step, marks = self._step(tag, rest)
                     self.paths.append(f"{self.paths[stack[-1]]}/{step}")
                     self.parents.append(stack[-1])
-                    self.skipped.append(skipped or self.skipped[stack[-1]])
+                    self.tags.append(tag)
+                    self.skipped.append(tag in SKIPPED or self.skipped[stack[-1]])
+                    self.marks.append(marks)
                     stack.append(len(self.paths) - 1)
                     tags.append(tag)
                 elif tag in tags:
@@ -94,24 +101,73 @@ class Page:
                     stack.pop()
         text.append(html[at:])
         close_block()
+        if any(self.marks):
+            self._skip_marked()
 
     @staticmethod
-    def _step(tag: str, rest: str) -> tuple[str, bool]:
-        """An element's part of a path, generalised: its classes without numbers; and whether its text is left out."""
+    def _step(tag: str, rest: str) -> tuple[str, frozenset[str]]:
+        """An element's part of a path, generalised: its classes without numbers; and the marks in its names."""
         if "=" not in rest:
-            return tag, tag in SKIPPED
+            return tag, frozenset()
         classes, words = [], set()
         for name, *value in _NAMES.findall(rest):
             value = "".join(value).lower()
             words.update(_WORDS.findall(value))
             if name.lower() == "class":
                 classes = sorted({re.sub(r"[0-9]+", "", c) for c in value.split()} - {""})
-        return ".".join([tag, *classes]), tag in SKIPPED or (tag not in ("body", "main", "article") and not words.isdisjoint(MARKS))
+        return ".".join([tag, *classes]), MARKS & words
+
+    def _within(self, own: list) -> list:
+        """The sum of ``own`` over each container and all that it holds."""
+        total = list(own)
+        for i in range(len(total) - 1, 0, -1):
+            total[self.parents[i]] += total[i]
+        return total
+
+    def _skip_marked(self) -> None:
+        """Skip marked containers, but not those that the writing itself stands in.
+
+        Names like "has-sidebar" also mark the layout around an article. Such a
+        container holds the page's article, or most of the running text.
+        """
+        n = len(self.paths)
+        marked = [bool(m) and tag != "body" and tag not in ARTICLES for m, tag in zip(self.marks, self.tags)]
+        titles, own = [int(tag == "main") for tag in self.tags], [0] * n
+        for container, text, linked, heading in self.blocks:
+            titles[container] += heading
+            own[container] += 0 if heading else len(text) - linked
+        titles = self._within(titles)
+        # Replies never count as the page's own text. What holds the main heading isn't a list of replies.
+        replies, free = [False] * n, [True] * n
+        for i in range(1, n):
+            replies[i] = replies[self.parents[i]] or (self.tags[i] != "body" and not titles[i] and not REPLIES.isdisjoint(self.marks[i]))
+            free[i] = free[self.parents[i]] and not marked[i]
+        own = [0 if r else size for r, size in zip(replies, own)]
+        inner, plain = self._within(own), list(own)  # plain: without marked parts
+        for i in range(n - 1, 0, -1):
+            if not marked[i]:
+                plain[self.parents[i]] += plain[i]
+
+        articles = [i for i in range(n) if self.tags[i] in ARTICLES and not replies[i] and not self.skipped[i]]
+        article = max(articles, key=lambda i: (plain[i], inner[i]), default=0)
+        if len(articles) > 1 and not free[article] and plain[0] > plain[article]:
+            article = 0  # a teaser beside the text
+        around, i = set(), article
+        while i > 0:
+            around.add(i)
+            i = self.parents[i]
+        inside = [False] * n
+        for i in range(n):
+            parent = self.parents[i]
+            inside[i] = i == article or (parent >= 0 and inside[parent])
+            layout = i in around or (inside[i] and 2 * inner[i] > inner[article])
+            self.skipped[i] = self.skipped[i] or (parent >= 0 and self.skipped[parent]) or (marked[i] and not layout) or (replies[i] and marked[i])
+        self.blocks = [block for block in self.blocks if not self.skipped[block[0]]]
 
     def best_path(self) -> str | None:
         """The path of the container with most running text; half of a text counts for the container around its own."""
         scores: Counter[int] = Counter()
-        for container, text, linked in self.blocks:
+        for container, text, linked, _ in self.blocks:
             weight = len(text) - linked
             scores[container] += weight
             if self.parents[container] >= 0:
@@ -123,7 +179,7 @@ class Page:
         # Text in an article's parts belongs to the article.
         up = best
         while up > 0:
-            if self.paths[up].rpartition("/")[2].split(".")[0] in ("article", "main"):
+            if self.tags[up] in ARTICLES:
                 return self.paths[up]
             up = self.parents[up]
         return self.paths[best]
@@ -133,7 +189,7 @@ class Page:
         inside = [False] * len(self.paths)
         for i, (own, parent) in enumerate(zip(self.paths, self.parents)):
             inside[i] = own == path or (parent >= 0 and inside[parent])
-        return "\n\n".join(text for container, text, _ in self.blocks if inside[container])
+        return "\n\n".join(text for container, text, *_ in self.blocks if inside[container])
 
 
 def _vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -86,6 +86,28 @@ def test_page_text(spark):
     assert Page(PAGE % 1).best_path() == Page(PAGE % 2).best_path()
 
 
+def _own_text(html):
+    page = Page(html)
+    return page.text_at(page.best_path())
+
+
+def test_marked_layout_around_the_text_is_kept():
+    # Made-up pages.
+    long, reply = "A sentence of the article. " * 9, "<p>" + "What a reader has to say. " * 40 + "</p>"
+    article = f"<article><h1>Title</h1><p>{long}</p><div class='share'>Share</div></article>"
+    beside = f"<div class='sidebar'>Other things</div><section id='comments'><article class='comment'>{reply}</article></section>"
+    related = f"<div class='related'><article><p>{long[:60]}</p></article></div>"
+    expected = "Title\n\n" + long.strip()
+    for page in (
+        f"<div class='site has-sidebar'>{article}{beside}{related}</div>",
+        f"<main><div class='content sticky-header'>{article}</div>{beside}</main>",
+        f"<div class='post comments-open'>{article}{beside}</div>",
+        f"<article><h1>Title</h1><div class='text share-links'><p>{long}</p><div class='ad'>Buy</div></div>{beside}</article>",
+        f"<div class='page with-search'><h1>Title</h1><p>{long}</p>{beside}</div>{beside}",
+    ):
+        assert _own_text(f"<body class='has-header'><div class='cookie'>We use cookies</div>{page}</body>") == expected
+
+
 def test_text_statistics_match_a_plain_count(spark, made_up_documents):
     more = [(1000, "a b c a b c\na b c a b c\n\n \n#x# | <y>"), (1001, "a b c b c"), (1002, "q w e r\tq w e")]
     got = {r.doc_id: r for r in text_statistics(spark.createDataFrame([*made_up_documents, *more], "doc_id long, text string")).collect()}
