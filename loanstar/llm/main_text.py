@@ -1,8 +1,8 @@
 """Main text of web pages by consensus of their host.
 
-Pages of one host share a layout. Each page proposes the path of the container
-that holds most of its running text; the path with most votes is the host's,
-and every page is then read at that path.
+Pages of one host share a layout. Each page proposes the path of its article,
+or else of the nearest container that holds its heading and all running text;
+the path with most votes is the host's, and every page is then read at that path.
 """
 
 from __future__ import annotations
@@ -52,6 +52,7 @@ class Page:
         self.paths = [""]  # of each container
         self.parents = [-1]
         self.tags = [""]
+        self.links = [0]  # that stand in the container itself
         self.skipped = [False]
         self.marks: list[frozenset[str]] = [frozenset()]
         self.blocks: list[tuple[int, str, int, bool]] = []  # container, text, characters in links, whether it is a main heading
@@ -78,6 +79,7 @@ class Page:
             tag = tag.lower()
             if tag == "a":
                 in_link = not closing
+                self.links[stack[-1]] += in_link
             elif tag == "br":
                 text.append(" ")
             elif tag in BLOCKS:
@@ -90,6 +92,7 @@ class Page:
                     self.paths.append(f"{self.paths[stack[-1]]}/{step}")
                     self.parents.append(stack[-1])
                     self.tags.append(tag)
+                    self.links.append(0)
                     self.skipped.append(tag in SKIPPED or self.skipped[stack[-1]])
                     self.marks.append(marks)
                     stack.append(len(self.paths) - 1)
@@ -164,8 +167,8 @@ class Page:
             self.skipped[i] = self.skipped[i] or (parent >= 0 and self.skipped[parent]) or (marked[i] and not layout) or (replies[i] and marked[i])
         self.blocks = [block for block in self.blocks if not self.skipped[block[0]]]
 
-    def best_path(self) -> str | None:
-        """The path of the container with most running text; half of a text counts for the container around its own."""
+    def _core(self) -> int | None:
+        """The container with most running text; half of a text counts for the container around its own."""
         scores: Counter[int] = Counter()
         for container, text, linked, _ in self.blocks:
             weight = len(text) - linked
@@ -175,20 +178,48 @@ class Page:
         if not scores:
             return None
         most = max(scores.values())
-        best = min(c for c, s in scores.items() if s == most)
+        return min(c for c, s in scores.items() if s == most)
+
+    def _running(self, headings: bool) -> list[int]:
+        """Blocks in each container itself that aren't mostly links; the main heading is one if ``headings``."""
+        found = [0] * len(self.paths)
+        for container, text, linked, heading in self.blocks:
+            found[container] += headings if heading else 2 * linked < len(text)
+        return found
+
+    def best_path(self) -> str | None:
+        """The path of the article around most running text, or of the nearest container with the heading and all running text."""
+        best = self._core()
+        if best is None:
+            return None
         # Text in an article's parts belongs to the article.
         up = best
         while up > 0:
             if self.tags[up] in ARTICLES:
                 return self.paths[up]
             up = self.parents[up]
+        held = self._within(self._running(True))
+        while held[best] < held[0]:
+            best = self.parents[best]
         return self.paths[best]
 
+    def _menus(self) -> set[int]:
+        """Containers with nothing but three links or more that stand apart from articles and running text."""
+        core, beside = self._core(), self._running(False)
+        held, links = self._within(self._running(True)), self._within(self.links)
+        writing, menus = [False] * len(self.paths), set()
+        for i, parent in enumerate(self.parents):
+            writing[i] = i == core or self.tags[i] in ARTICLES or (parent >= 0 and writing[parent])
+            if parent >= 0 and not writing[i] and links[i] >= 3 and not held[i] and held[parent] and not beside[parent]:
+                menus.add(i)
+        return menus
+
     def text_at(self, path: str) -> str:
-        """All blocks within containers at ``path``, in page order."""
+        """All blocks within containers at ``path``, in page order, but for menus."""
+        menus = set() if path.rpartition("/")[2].split(".")[0] in ARTICLES else self._menus()
         inside = [False] * len(self.paths)
         for i, (own, parent) in enumerate(zip(self.paths, self.parents)):
-            inside[i] = own == path or (parent >= 0 and inside[parent])
+            inside[i] = own == path or (parent >= 0 and inside[parent] and i not in menus)
         return "\n\n".join(text for container, text, *_ in self.blocks if inside[container])
 
 

@@ -108,6 +108,18 @@ def test_marked_layout_around_the_text_is_kept():
         assert _own_text(f"<body class='has-header'><div class='cookie'>We use cookies</div>{page}</body>") == expected
 
 
+def test_pages_without_an_article_keep_all_their_text(spark):
+    # Made-up pages.
+    long, short = "A sentence of the text. " * 20, "A few words before it."
+    menu = "<div class='top'><a href='/'>Home</a> | <a href='/a'>About us</a> | <a href='/b'>More</a></div>"
+    sources = "<ul><li><a href='/1'>One</a><li><a href='/2'>Two</a><li><a href='/3'>Three</a></ul>"
+    assert _own_text(f"<body>{menu}<h1>Title</h1><div class='text'><p>{long}</p>{sources}</div></body>") == f"Title\n\n{long.strip()}\n\nOne\n\nTwo\n\nThree"
+    assert _own_text(f"<body>{menu}<div><p>{short}</p><ul><li>{long}</ul></div></body>") == f"{short}\n\n{long.strip()}"
+    sections = f"<body>{menu}<div class='a'><section class='x'>{short}</section><section class='y'>{long}</section></div></body>"
+    pages = spark.createDataFrame([(i, "http://a.example/", sections) for i in range(3)], "page_id long, url string, html string")
+    assert {r.text for r in extract_main_text(pages).collect()} == {f"{short}\n\n{long.strip()}"}
+
+
 def test_text_statistics_match_a_plain_count(spark, made_up_documents):
     more = [(1000, "a b c a b c\na b c a b c\n\n \n#x# | <y>"), (1001, "a b c b c"), (1002, "q w e r\tq w e")]
     got = {r.doc_id: r for r in text_statistics(spark.createDataFrame([*made_up_documents, *more], "doc_id long, text string")).collect()}
