@@ -28,33 +28,35 @@ ROUNDS = 2  # of fitting the weights
 COMMON_WORDS = 500_000  # at most so many words are sent to every task (16 bytes each, and 8 for each language)
 MOST_LANGUAGES = 6  # languages with weights of their own, largest first; all others share one more set
 TASK_WORDS = 500_000  # distinct words that a task gathers before it passes them on
-MAX_PIECE = 16  # bytes; longer pieces of the vocabulary aren't used
-MAX_WORD = 64  # bytes; a longer word is scored in parts of this length
+PART = 64  # bytes; a longer word is gone through in steps of this length, which pieces may cross
 BATCH_WORDS = 40_000  # words that a task scores at once
 PART_BYTES = 200_000  # bytes of equally long words whose lattices are held at once
+LONG_BYTES = 4_000_000  # bytes of long words gone through together; fitting holds about 6 bytes for each
 _BASE = 0x9E3779B97F4A7C15
-_POWERS = np.multiply.accumulate(np.array([1] + [_BASE] * MAX_WORD, np.uint64))
 
 
 class Lattice(NamedTuple):
     pieces: HashTable  # hash of a piece to its number
     log_weights: np.ndarray  # by piece and language
+    longest: int  # bytes of the longest piece
 
     @staticmethod
     def load(ranks: dict[bytes, int], languages: int) -> "Lattice":
         """Pieces weighted by rank, as frequencies fall with it."""
-        pieces = sorted((p for p in ranks if len(p) <= MAX_PIECE), key=ranks.get)
+        pieces = sorted(ranks, key=ranks.get)
         keys = np.array([_piece_hash(np.frombuffer(p, np.uint8)[None, :])[0, -1] for p in pieces], np.uint64)
         weights = 1.0 / (np.arange(len(pieces)) + 10.0)
-        return Lattice(HashTable(keys, np.arange(len(pieces))), np.repeat(np.log(weights / weights.sum())[:, None], languages, 1))
+        log_weights = np.repeat(np.log(weights / weights.sum())[:, None], languages, 1)
+        return Lattice(HashTable(keys, np.arange(len(pieces))), log_weights, max(map(len, pieces)))
 
-    def _pieces(self, table: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
-        """Piece numbers (or -1) of the parts of equally long words, by start and end, where any word has a piece."""
+    def _pieces(self, table: np.ndarray, done: int) -> dict[tuple[int, int], np.ndarray]:
+        """Piece numbers (or -1) of the parts of words that end after ``done`` bytes, by start and end, where any word has a piece."""
         prefix = np.concatenate((np.zeros((1, len(table)), np.uint64), _piece_hash(table).T))
+        powers = np.multiply.accumulate(np.array([1] + [_BASE] * self.longest, np.uint64))
         found = {}
-        for end in range(1, len(prefix)):
-            first = max(0, end - MAX_PIECE)
-            pieces = self.pieces.get(prefix[end] - prefix[first:end] * _POWERS[end - first : 0 : -1, None])
+        for end in range(done + 1, len(prefix)):
+            first = max(0, end - self.longest)
+            pieces = self.pieces.get(prefix[end] - prefix[first:end] * powers[end - first : 0 : -1, None])
             found |= {(first + k, end): pieces[k] for k in np.flatnonzero(pieces.max(1) >= 0).tolist()}
         return found
 
@@ -62,39 +64,90 @@ class Lattice(NamedTuple):
         """Weights by piece, with a last row for "no piece"."""
         return np.append(self.log_weights, np.full((1, self.log_weights.shape[1]), -np.inf), axis=0).astype(np.float32)
 
-    def forward(self, table: np.ndarray) -> np.ndarray:
-        """Log probability of all segmentations of each word, by word and language."""
-        weights = self._weights()
-        start = np.zeros((len(table), weights.shape[1]), np.float32)
-        return _forward({span: weights[piece] for span, piece in self._pieces(table).items()}, start, table.shape[1])[-1]
-
-    def expected_counts(self, table: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def _steps(self, width: int) -> list[tuple[int, int, int]]:
+        """Where the longest piece that may end in a step begins, and where the step begins and ends."""
+        return [(max(0, begin - self.longest), begin, min(width, begin + PART)) for begin in range(0, width, PART)]
+
+    def forward(self, table: np.ndarray, lengths: np.ndarray | None = None) -> np.ndarray:
+        """Log probability of all segmentations of each word, by word and language.
+
+        Words shorter than the table is wide have their ``lengths`` given.
+        """
+        weights, width = self._weights(), table.shape[1]
+        lengths = np.full(len(table), width) if lengths is None else lengths
+        out = np.empty((len(table), weights.shape[1]))
+        known, offset = np.zeros((1, *out.shape), np.float32), np.zeros(out.shape)
+        for first, begin, end in self._steps(width):
+            pieces = self._pieces(table[:, first:end], begin - first)
+            alpha = _forward({span: weights[piece] for span, piece in pieces.items()}, known, end - first)
+            here = np.flatnonzero((lengths > begin) & (lengths <= end))
+            out[here] = offset[here] + alpha[lengths[here] - first, here]
+            if end < width:
+                known, offset = _levelled(alpha[-min(self.longest, end) - 1 :], offset)
+        return out
+
+    def expected_counts(self, table: np.ndarray, counts: np.ndarray, lengths: np.ndarray | None = None) -> np.ndarray:
         """How often each piece is used, over all segmentations of the words by their probability."""
-        n, (row, language) = table.shape[1], np.nonzero(counts)  # most words are met in one language only
+        width, (row, language) = table.shape[1], np.nonzero(counts)  # most words are met in one language only
+        lengths = np.full(len(row), width) if lengths is None else lengths[row]
         counts, weights = counts[row, language], self._weights()
-        pieces = {span: piece[row] for span, piece in self._pieces(table).items()}
-        steps = {span: weights[piece, language] for span, piece in pieces.items()}
-        alpha = _forward(steps, np.zeros(len(row), np.float32), n)
-        beta = np.zeros_like(alpha)
-        used = np.zeros(self.log_weights.size)
-        for start in range(n - 1, -1, -1):
-            through = {end: beta[end] + steps[start, end] for end in range(start + 1, n + 1) if (start, end) in steps}
-            beta[start] = _log_sum(list(through.values()), beta[start])
-            for end, onward in through.items():
-                hit = np.flatnonzero(pieces[start, end] >= 0)
-                share = np.exp(alpha[start, hit] + onward[hit] - alpha[-1, hit]) * counts[hit]
-                np.add.at(used, pieces[start, end][hit] * self.log_weights.shape[1] + language[hit], share)
+
+        def look_up(first: int, begin: int, end: int) -> tuple[dict, dict]:
+            pieces = {span: piece[row] for span, piece in self._pieces(table[:, first:end], begin - first).items()}
+            return pieces, {span: weights[piece, language] for span, piece in pieces.items()}
+
+        known, offset, total = np.zeros((1, len(row)), np.float32), np.zeros(len(row)), np.zeros(len(row))
+        gone = []
+        for step in self._steps(width):
+            first, begin, end = step
+            pieces, steps = look_up(*step)
+            alpha = _forward(steps, known, end - first)
+            here = np.flatnonzero((lengths > begin) & (lengths <= end))
+            total[here] = offset[here] + alpha[lengths[here] - first, here]
+            gone.append((step, alpha, offset))
+            if end < width:
+                known, offset = _levelled(alpha[-min(self.longest, end) - 1 :], offset)
+
+        # Back from the ends: ``onward`` has what later steps add to the places that their pieces start from.
+        used, onward, after = np.zeros(self.log_weights.size), None, np.zeros(len(row))
+        while gone:
+            (first, begin, end), alpha, offset = gone.pop()
+            if onward is not None:
+                pieces, steps = look_up(first, begin, end)
+            beta = np.full_like(alpha, -np.inf)
+            if onward is not None:
+                beta[-len(onward) :] = onward
+            here = np.flatnonzero((lengths > begin) & (lengths <= end))
+            beta[lengths[here] - first, here] = 0
+            rest = offset + after - total
+            for start in range(end - first - 1, -1, -1):
+                ends = range(max(start, begin - first) + 1, min(end - first, start + self.longest) + 1)
+                through = {stop: beta[stop] + steps[start, stop] for stop in ends if (start, stop) in steps}
+                beta[start] = _log_sum([beta[start], *through.values()], beta[start])
+                for stop, way in through.items():
+                    hit = np.flatnonzero(pieces[start, stop] >= 0)
+                    share = np.exp(alpha[start, hit] + way[hit] + rest[hit]) * counts[hit]
+                    np.add.at(used, pieces[start, stop][hit] * self.log_weights.shape[1] + language[hit], share)
+            if begin:
+                onward, after = _levelled(beta[: begin - first + 1], after)
         return used.reshape(self.log_weights.shape)
 
 
-def _forward(steps: dict[tuple[int, int], np.ndarray], start: np.ndarray, n: int) -> np.ndarray:
-    """Log probability of all ways through the first 0, 1, ... ``n`` bytes, from the log weights of pieces by start and end."""
-    alpha = np.repeat(start[None], n + 1, axis=0)
-    for end in range(1, n + 1):
+def _forward(steps: dict[tuple[int, int], np.ndarray], known: np.ndarray, n: int) -> np.ndarray:
+    """Log probability of all ways through the first 0, 1, ... ``n`` bytes, from the first of these and the log weights of pieces by start and end."""
+    alpha = np.concatenate((known, np.zeros((n + 1 - len(known), *known.shape[1:]), np.float32)))
+    for end in range(len(known), n + 1):
         alpha[end] = _log_sum([alpha[start] + steps[start, end] for start in range(end) if (start, end) in steps], alpha[end])
     return alpha
 
 
+def _levelled(logs: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``logs`` with their largest value moved to ``offset``, so that they stay exact in long words."""
+    most = logs.max(0)
+    most[~np.isfinite(most)] = 0
+    return logs - most, offset + most
+
+
 def _log_sum(terms: list[np.ndarray], like: np.ndarray) -> np.ndarray:
     """Logarithm of the sum of what the terms are logarithms of; -inf without any."""
     most = np.full_like(like, -1e30)
@@ -117,19 +170,21 @@ def _piece_hash(table: np.ndarray) -> np.ndarray:
     return out
 
 
-def _by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Words with a space in front (the vocabulary's mark of a word's start), in parts, as matrices: word numbers and bytes."""
-    parts: dict[int, tuple[list[int], list[bytes]]] = {}
+def _by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Words with a space in front (the vocabulary's mark of a word's start) as matrices: word numbers, bytes and lengths.
+
+    Words of more than one step share matrices of one, two, four... times as many steps.
+    """
+    groups: dict[int, list[int]] = {}
     for i, word in enumerate(words):
-        word = b" " + word
-        for k in range(0, len(word), MAX_WORD):
-            at, data = parts.setdefault(min(MAX_WORD, len(word) - k), ([], []))
-            at.append(i)
-            data.append(word[k : k + MAX_WORD])
-    for length, (at, data) in parts.items():
-        most = PART_BYTES // length
-        for k in range(0, len(at), most):
-            yield np.array(at[k : k + most]), np.frombuffer(b"".join(data[k : k + most]), np.uint8).reshape(-1, length)
+        length = len(word) + 1
+        groups.setdefault(length if length <= PART else PART << ((length - 1) // PART).bit_length(), []).append(i)
+    for width, members in groups.items():
+        most = PART_BYTES // width if width <= PART else max(1, min(PART_BYTES // PART, LONG_BYTES // width))
+        for k in range(0, len(members), most):
+            at = members[k : k + most]
+            data = b"".join((b" " + words[i]).ljust(width, b"\0") for i in at)
+            yield np.array(at), np.frombuffer(data, np.uint8).reshape(-1, width), np.array([len(words[i]) + 1 for i in at])
 
 
 def _columns(prefix: str, languages: int) -> list[str]:
@@ -208,8 +263,8 @@ def _fit(words: DataFrame, lattice: Lattice) -> Lattice:
         used = np.zeros(shared.value.log_weights.shape)
         for batch in _gathered(batches):
             counts = _counts(batch)
-            for at, table in _by_length(batch.column("word").to_pylist()):
-                used += shared.value.expected_counts(table, counts[at])
+            for at, table, lengths in _by_length(batch.column("word").to_pylist()):
+                used += shared.value.expected_counts(table, counts[at], lengths)
         piece = np.flatnonzero(used.any(1))
         yield pa.RecordBatch.from_arrays([pa.array(piece), *map(pa.array, used[piece].T)], ["piece", *names])
 
@@ -218,7 +273,7 @@ def _fit(words: DataFrame, lattice: Lattice) -> Lattice:
     found = trained.mapInArrow(run, schema).groupBy("piece").agg(*(F.sum(u).alias(u) for u in names)).toPandas()
     used = np.full(lattice.log_weights.shape, 0.01)  # pieces without use stay possible
     used[found["piece"]] += found[names].to_numpy()
-    return Lattice(lattice.pieces, np.log(used / used.sum(0)))
+    return lattice._replace(log_weights=np.log(used / used.sum(0)))
 
 
 def _word_scores(words: DataFrame, lattice: Lattice, tokens: np.ndarray, once: np.ndarray) -> DataFrame:
@@ -234,8 +289,8 @@ def _word_scores(words: DataFrame, lattice: Lattice, tokens: np.ndarray, once: n
         for batch in _gathered(batches):
             counts = _counts(batch)
             spelled = np.zeros(counts.shape)
-            for at, table in _by_length(batch.column("word").to_pylist()):
-                np.add.at(spelled, at, shared.value.forward(table))
+            for at, table, lengths in _by_length(batch.column("word").to_pylist()):
+                spelled[at] = shared.value.forward(table, lengths)
             with np.errstate(divide="ignore"):
                 whole = np.log((1 - new) * counts / np.maximum(tokens, 1))
             score = np.logaddexp(whole, np.log(new) + spelled) / math.log(10)

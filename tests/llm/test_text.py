@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from loanstar.llm.byte_pairs import SPLIT_PATTERN, decode_tokens, encode_tokens
-from loanstar.llm.lattice_scores import Lattice, score_documents
+from loanstar.llm.lattice_scores import Lattice, _by_length, score_documents
 from loanstar.llm.main_text import Page, extract_main_text
 from loanstar.llm.quality_rules import judge_quality, text_statistics
 from loanstar.llm.vocabulary import vocabulary_path
@@ -45,6 +45,24 @@ def test_lattice_sums_over_all_segmentations():
         assert math.isclose(math.exp(found), total(word), rel_tol=1e-5)
 
 
+def test_long_words_and_pieces_are_whole():
+    pieces = [b" ", b"a", b"b", b"ab", b"bab", "日本".encode(), b"ab" * 15, *(bytes([c]) for c in sorted(set("日本語".encode())))]
+    lattice = Lattice.load({p: i for i, p in enumerate(pieces)}, 2)
+    weights = lattice.log_weights[:, 0]
+    words = [b"ab" * 90, "日本語".encode() * 25, b"b" * 63, b"b" * 64, b"ab" * 31, b"a" * 500, b"bab" * 43]
+    counts = np.array([[1, 0], [2, 1], [0, 3], [1, 0], [1, 0], [1, 1], [0, 2]])
+    scores = np.zeros((len(words), 2))
+    for at, table, lengths in _by_length(words):
+        scores[at] = lattice.forward(table, lengths)
+        used = lattice.expected_counts(table, counts[at], lengths)
+        assert math.isclose(sum(used.sum(1) * [len(p) for p in pieces]), counts[at].sum(1) @ lengths, rel_tol=1e-3)
+    for word, score in zip(words, scores):
+        word, ways = b" " + word, [0.0]
+        for end in range(1, len(word) + 1):
+            ways.append(np.logaddexp.reduce([ways[end - len(p)] + w for p, w in zip(pieces, weights) if word[:end].endswith(p)]))
+        assert np.allclose(score, ways[-1], rtol=1e-5)
+
+
 def test_base_scores_and_held_out_texts(spark, made_up_documents):
     docs = spark.createDataFrame(made_up_documents, "doc_id long, text string")
     got = {r.doc_id: r for r in score_documents(docs, F.col("doc_id") % 7 == 2).collect()}
