@@ -20,7 +20,7 @@ from .mixing import level_targets, mix_sources
 from .near_duplicates import find_near_duplicates
 from .quality_rules import WORD, judge_quality
 from .repeats import remove_repeats
-from .shards import shuffle_into_shards
+from .shards import shuffle_into_shards, write_shards
 from .vector_join import link_vectors
 
 
@@ -79,11 +79,22 @@ def encode_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
-    """The shard and slot of every document; shards have equally many."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    docs = _table(spark, folder, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    dealt = shuffle_into_shards(docs, shards)
-    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    """Write all documents to shards with equally many and list what the shards hold."""
+    docs, text = _table(spark, folder, "documents"), F.coalesce(F.col("text"), F.lit(""))
+    row_bytes = docs.agg(F.avg(F.octet_length(text))).first()[0] or 0
+    dealt = shuffle_into_shards(docs, shards, row_bytes=int(row_bytes) + 100)  # the other columns are short
+    path = new_output_dir(spark, "shards")
+    write_shards(dealt, path, shards)
+    written = spark.read.schema(dealt.schema).parquet(path)
+    return written.select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
 
 
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from loanstar.llm.archives import chunked, dechunked, digest, read_archives, write_archives
+from loanstar.llm import jobs
 from loanstar.llm.jobs import source_targets
 from loanstar.llm.mixing import mix_sources, mixed_rows, split_quotas
 from loanstar.llm.shards import shuffle_into_shards, write_shards
@@ -73,6 +74,17 @@ def test_shards_are_equal_and_shuffled(spark, tmp_path):
     assert shuffle_into_shards(docs.limit(0), 8).count() == 0
 
 
+def test_documents_are_written_to_their_shards(spark, tmp_path, monkeypatch):
+    rows = [(i, None if i == 3 else f"text {i} é", "en", "s") for i in range(50)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(jobs, "new_output_dir", lambda spark, name: str(tmp_path / name))
+    got = {r.doc_id: r for r in jobs.shard_documents(spark, str(tmp_path), 4).collect()}
+    written = spark.read.parquet(str(tmp_path / "shards")).collect()
+    assert sorted((r.doc_id, r.text, r.lang, r.source) for r in written if r.text) == [r for r in rows if r[1]]
+    assert {r.doc_id: (r.shard, r.slot) for r in written} == {d: (r.shard, r.slot) for d, r in got.items()}
+    assert all(got[d].size == len((text or "").encode()) + 1 for d, text, *_ in rows)
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(60, 16))
