@@ -16,7 +16,7 @@ from .byte_pairs import decode_tokens, encode_tokens
 from .frames import freeze
 from .lattice_scores import score_documents
 from .main_text import extract_main_text
-from .mixing import level_targets, mix_sources
+from .mixing import level_targets, mix_sources, mixed_rows
 from .near_duplicates import find_near_duplicates
 from .quality_rules import WORD, judge_quality
 from .repeats import remove_repeats
@@ -41,14 +41,21 @@ def source_targets(sized: DataFrame, share: float = 1.5, most: float = 2.0) -> D
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix of all sources by weight takes."""
-    sized = freeze(_table(spark, folder, "documents").select("doc_id", "source", word_count().alias("size")))
+    """Mix the documents of all sources by weight and count the words of each that the mix holds."""
+    row = F.struct("_metadata.file_path", "_metadata.row_index")  # doc_id may repeat or be null
+    docs = _table(spark, folder, "documents").select("*", row.alias("row"), word_count().alias("size"))
+    sized = freeze(docs.select("row", "doc_id", "source", "size"))
     targets = freeze(source_targets(sized))
-    mixed = mix_sources(sized, targets, F.col("size"))
+    mix = mixed_rows(mix_sources(docs, targets, F.col("size")))
+    taken = mix.groupBy(F.col("row").alias("drawn")).agg(F.sum(word_count()).alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards"))
     of = targets.select(F.col("source").alias("of"), F.col("size").cast("long").alias("source_size"), "target")
-    taken = (F.size("draws") * F.col("size")).cast("long")
-    return mixed.join(of, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id", "size", "source_size", "target", taken.alias("taken"), F.transform("draws", lambda d: d["shard"]).alias("shards")
+    return sized.join(of, F.col("source").eqNullSafe(F.col("of"))).join(taken, F.col("row") == F.col("drawn"), "left").select(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+        F.coalesce("shards", F.array().cast("array<int>")).alias("shards"),
     )
 
 

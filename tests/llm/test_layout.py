@@ -57,6 +57,18 @@ def test_mix_reaches_its_targets(spark):
     assert mix_sources(docs.limit(0), source_targets(docs.limit(0)), F.col("size")).count() == 0
 
 
+def test_taken_words_are_those_of_the_mixed_texts(spark, tmp_path, monkeypatch):
+    rows = [(i % 290, "w " * (i % 13), "abc"[i % 3]) for i in range(300)] + [(None, None, None), (None, "x y", None)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    mixes = []
+    monkeypatch.setattr(jobs, "mixed_rows", lambda planned: mixes.append(mixed_rows(planned)) or mixes[-1])
+    got = jobs.mix_documents(spark, str(tmp_path)).collect()
+    drawn = mixes[0].collect()
+    assert sorted((r.doc_id or -1, r.size) for r in got) == sorted((d or -1, len((t or "").split())) for d, t, _ in rows)
+    assert sum(r.taken for r in got) == sum(len((r.text or "").split()) for r in drawn) and sum(len(r.shards) for r in got) == len(drawn)
+    assert all(r.taken == r.size * len(r.shards) for r in got) and any(not r.shards for r in got)
+
+
 def test_shards_are_equal_and_shuffled(spark, tmp_path):
     rows = [(i, None if i % 9 == 0 else i % 4, "old") for i in range(1003)] + [(5, 1, "old")] * 3
     docs = spark.createDataFrame(rows, "doc_id long, v int, slot string")
