@@ -30,8 +30,9 @@ PERMUTATIONS = 32  # 64 signature values
 BAND_VALUES = 4  # 16 bands of 4 values: a pair at similarity 0.85 is missed once in 100,000 times
 BLOCK_DOCS = 256
 # Pairs whose signatures agree on a share this far below the threshold aren't
-# compared on full sets: with 64 values that is over four standard errors.
-MARGIN = 0.2
+# compared on full sets. With 64 values that loses about one similar pair in 50
+# million, far fewer than the bands miss.
+MARGIN = 0.3
 
 
 def signatures(values: np.ndarray, bounds: np.ndarray, permutations: int = PERMUTATIONS) -> np.ndarray:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from loanstar.llm.components import connected_components
-from loanstar.llm.near_duplicates import find_near_duplicates
+from loanstar.llm.near_duplicates import confirmed_forest, find_near_duplicates
 from loanstar.llm.repeats import remove_repeats, suffix_orders
 
 
@@ -95,3 +95,10 @@ def test_components_of_chains_and_hubs(spark):
     rng.shuffle(chain)
     got = {r.node: r.component for r in connected_components(spark.createDataFrame([*chain, *hub, (7, 7), (600, 600)], "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(1, 31)}, **{i: 500 for i in range(501, 560)}}
+
+
+def test_similar_sets_are_compared_though_their_signatures_differ_much():
+    signature = np.zeros((2, 64), np.uint8)
+    signature[1, :26] = 1
+    same = np.arange(100, dtype=np.uint64)
+    assert confirmed_forest([1, 2], signature, [same, same], 85) == [(1, 2)]
