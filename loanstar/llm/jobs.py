@@ -18,10 +18,12 @@ from .lattice_scores import score_documents
 from .main_text import extract_main_text
 from .mixing import level_targets, mix_sources, mixed_rows
 from .near_duplicates import find_near_duplicates
+from .packing import pack_documents
 from .quality_rules import WORD, judge_quality
 from .repeats import remove_repeats
 from .shards import shuffle_into_shards, write_shards
 from .vector_join import link_vectors
+from .whitening import fit_whitening, identity_error, whiten
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -122,3 +124,34 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents, at a similarity of 0.85."""
     return find_near_duplicates(_table(spark, folder, "documents"), percent=85)
+
+
+def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens and list the pieces with their places."""
+    packed = pack_documents(_table(spark, folder, "documents"), size=2048)
+    return packed.select(
+        "doc_id",
+        "piece",
+        (F.col("piece") * F.lit(2048).cast("long")).alias("start"),
+        F.col("length").cast("long").alias("length"),
+        F.crc32("token_ids").alias("ids_crc32"),
+        "sequence_id",
+        "offset",
+    )
+
+
+def whitened_components(vectors: DataFrame, components: int = 32) -> DataFrame:
+    """A row for each vector (vec_id, embedding in whole numbers) and leading component, with how good the fit is."""
+    vectors = freeze(vectors)
+    fit = fit_whitening(vectors, components)
+    white = freeze(whiten(vectors, fit).drop("embedding"))
+    explained = F.array(*map(F.lit, fit.explained.tolist())).cast("array<double>")
+    return white.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(fit.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "at").alias("explained"),
+        F.lit(identity_error(white)).alias("identity_error"),
+    )
