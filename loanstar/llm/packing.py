@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import accumulate, chain
 
 import numpy as np
@@ -26,7 +27,9 @@ from loanstar.session import new_output_dir
 from .frames import text_chunks
 
 WORD_VOCABULARY = "word_bpe_49k.json"
-KEPT_WORDS = 300_000  # beyond twice as many, words that weren't met lately are forgotten
+KEPT_WORDS = 400_000  # beyond twice as many, words that weren't met lately are forgotten
+LINE_WORDS = 200
+CLOSING = ".,;:!?"
 
 
 class WordTokens:
@@ -45,10 +48,26 @@ class WordTokens:
         if len(self.recent) > KEPT_WORDS:
             self.older, self.recent = self.recent, {"": b""}
         known = {word: self.older[word] for word in words if word in self.older}
-        new = [word for word in words if word not in known]
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         self.recent.update(known)
-        self.recent.update(zip(new, (np.array(c.ids, "<u4").tobytes() for c in coded)))
+        # Letters are one part for the tokenizer and the signs that close them another, so such words are found again in a line of them.
+        plain, other = [], []
+        for word in words:
+            if word not in known:
+                (plain if word.rstrip(CLOSING).isalpha() else other).append(word)
+        for k in range(0, len(plain), LINE_WORDS):
+            line = plain[k : k + LINE_WORDS]
+            coded = self.tokenizer.encode(" ".join(line), add_special_tokens=False)
+            parts = np.array(coded.word_ids)
+            begins = np.flatnonzero(np.diff(parts, prepend=-1))
+            first = [0, *accumulate(1 if word.isalpha() else 2 for word in line)]
+            if len(begins) != first[-1]:  # a letter that the tokenizer takes apart
+                other += line
+                continue
+            at = (np.append(begins, len(parts))[first] * 4).tolist()
+            data = np.array(coded.ids, "<u4").tobytes()
+            self.recent.update(zip(line, (data[a:b] for a, b in zip(at, at[1:]))))
+        coded = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
+        self.recent.update(zip(other, (np.array(c.ids, "<u4").tobytes() for c in coded)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -64,6 +83,12 @@ class WordTokens:
         return [b"".join(codes[a:b]) for a, b in zip(ends, ends[1:])]
 
 
+@lru_cache(maxsize=1)
+def _word_tokens(description: str) -> WordTokens:
+    """Kept by a Python worker from task to task, with the words that it knows."""
+    return WordTokens(description)
+
+
 def plan_sequences(counts: dict[int, int], size: int) -> np.ndarray:
     """Best-fit places for ``counts[length]`` documents of each length up to ``size``.
 
@@ -105,7 +130,7 @@ def plan_sequences(counts: dict[int, int], size: int) -> np.ndarray:
 def _cut_texts(description: str, end_id: int, size: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
-        coder, task = WordTokens(description), TaskContext.get().partitionId()
+        coder, task = _word_tokens(description), TaskContext.get().partitionId()
         end, met = np.array([end_id], "<u4").tobytes(), [0] * (size + 1)
         for rows, texts in text_chunks(batches):
             source, piece, length, rank, ids = [], [], [], [], []
