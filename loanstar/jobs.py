@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from loanstar.operators import model, quality, quantiles, repair
 from loanstar.operators.measures import evaluate
-from loanstar.plans import bi, dashboards, reports, requests, views
+from loanstar.plans import bi, dashboards, migration, reports, requests, scoring, underwriting, views
 from loanstar.session import new_output_dir
 from loanstar.sources import export as export_sources
 from loanstar.sources import load as load_sources
-from loanstar.sources.tables import read_table
+from loanstar.sources.tables import read_table, table_path
 from loanstar.star import Star
 
 # Export time that splits the export into the loans already loaded and a newer slice.
@@ -201,6 +201,55 @@ def quarterly_drop_alert(spark: SparkSession, folder: str, drop_pct: float = 10)
     return reports.quarterly_drop_alert(_star(spark, folder), drop_pct)
 
 
+def vintage_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Repayment by issue month and grade."""
+    return reports.vintage_curve(_star(spark, folder))
+
+
+# ---------------------------------------------------------------- risk and underwriting
+
+
+def score_default_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the chance of being at risk to all loans, write its coefficients, and score each loan."""
+    detail = _star(spark, folder).detail()
+    model = scoring.fit_default_risk(detail)
+    load_sources.write_table(model.table(), new_output_dir(spark, "default_risk_coefficients"))
+    return scoring.score_default_risk(detail, model).select("loan_id", "at_risk_probability")
+
+
+def backtest_default_risk(spark: SparkSession, folder: str, split_date: str = "2025-01-01") -> DataFrame:
+    """Fit the default-risk score to loans issued before ``split_date`` and test it on the later ones."""
+    detail = _star(spark, folder).detail()
+    later = F.col("issue_date") >= F.to_date(F.lit(split_date))
+    model = scoring.fit_default_risk(detail.where(~later))
+    load_sources.write_table(model.table(), new_output_dir(spark, "default_risk_coefficients"))
+    return scoring.backtest(scoring.score_default_risk(detail.where(later), model))
+
+
+def status_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves between statuses from export to export; writes each loan's status history with start and end."""
+    lines = migration.status_lines(read_table(spark, folder, "loan_export"), read_table(spark, folder, "dim_status"))
+    root = new_output_dir(spark, "status_migration")
+    moves = load_sources.write_table(migration.status_moves(lines), table_path(root, "moves"))
+    load_sources.write_table(migration.status_history(moves), table_path(root, "status_history"))
+    return migration.status_migration(moves)
+
+
+def underwriting_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """What each grade and DTI limit would accept, avoid and forgo."""
+    return underwriting.underwriting_screen(_star(spark, folder))
+
+
+def risk_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Attributes ranked by how much the at-risk rate differs between their values."""
+    return underwriting.risk_drivers(_star(spark, folder))
+
+
+def risk_segments(spark: SparkSession, folder: str, min_share: float = 1) -> DataFrame:
+    """Riskiest groups of loans over two or three attributes, of at least ``min_share`` percent of the book."""
+    return underwriting.risk_segments(_star(spark, folder), float(min_share))
+
+
 # ---------------------------------------------------------------- dashboards
 
 
@@ -209,6 +258,11 @@ def risk_dash_kpis(spark: SparkSession, folder: str, grade: str | None = None) -
     return dashboards.risk_dash_kpis(_star(spark, folder), grade)
 
 
+def risk_dash_kpis_by_grade(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk dashboard cards for each grade and for all."""
+    return dashboards.risk_dash_kpis_by_grade(_star(spark, folder))
+
+
 def risk_dash_by_grade(spark: SparkSession, folder: str, grade: str | None = None) -> DataFrame:
     """Risk dashboard grade table for an optional grade."""
     return dashboards.risk_dash_by_grade(_star(spark, folder), grade)
@@ -282,6 +336,12 @@ def load_star(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFra
     return load_sources.load_star(spark, folder, new_output_dir(spark, "star"), fmt).counts
 
 
+def refresh_reports_from_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the book anew from the export, publish star, rejects and reports as one version, and return its outcome per grade."""
+    version = load_sources.refresh_book(read_table(spark, folder, "loan_export"), new_output_dir(spark, "books"))
+    return spark.read.parquet(table_path(version, "outcome_by_grade")).orderBy("grade")
+
+
 def create_tables(spark: SparkSession, folder: str, database: str = "loan_star") -> DataFrame:
     """Recreate the six typed tables, empty, in a new folder; returns each with its rows and the rows waiting in ``folder``."""
     tables = load_sources.create_tables(spark, database, new_output_dir(spark, "tables"))
@@ -304,6 +364,11 @@ def export_loan_detail(spark: SparkSession, folder: str, fmt: str = "parquet") -
     return load_sources.export_detail(_star(spark, folder), new_output_dir(spark, "loan_detail"), fmt, ("issue_year",))
 
 
+def export_detail_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the flat loan detail as headed CSV files in a new folder and return it read back from them."""
+    return load_sources.export_detail(_star(spark, folder), new_output_dir(spark, "loan_detail_csv"), "csv")
+
+
 def insert_ignore_export(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Append loans first exported at or after ``cutoff`` to the loan table as of the cutoff.
 

@@ -58,6 +58,22 @@ def risk_dash_kpis(star: Star, grade: str | None = None) -> DataFrame:
     )
 
 
+def risk_dash_kpis_by_grade(star: Star) -> DataFrame:
+    """The risk cards of each grade and, as grade 'All', of all loans, in one pass; a grade without loans has counts of 0."""
+    cards = star.detail().rollup("grade").agg(
+        loans().alias("total_loans"),
+        at_risk_count().alias("at_risk_loans"),
+        risk_pct().alias("at_risk_pct"),
+        mean("int_rate", 2).alias("avg_int_rate"),
+        mean("dti", 2).alias("avg_dti"),
+        total("loan_amnt", 0).alias("total_originated"),
+    )
+    cards = cards.withColumn("grade", F.coalesce("grade", F.lit("All")))
+    everything = star.spark.createDataFrame([("All",)], "grade string")
+    asked = star.dims["dim_grade"].select("grade").distinct().unionByName(everything)
+    return asked.join(cards, "grade", "left").fillna(0, ["total_loans", "at_risk_loans"]).orderBy(F.col("grade") == "All", "grade")
+
+
 def risk_dash_by_grade(star: Star, grade: str | None = None) -> DataFrame:
     """The grade risk table, restricted to an optional grade."""
     return filter_grade(reports.grade_risk(star), grade)

@@ -60,6 +60,22 @@ def grade_risk(star: Star) -> DataFrame:
     )
 
 
+def outcome_by_grade(star: Star) -> DataFrame:
+    """Risk and money per grade letter, in cents."""
+    graded = star.join(star.fact(), "dim_grade", "dim_status")
+    return (
+        graded.groupBy("grade")
+        .agg(
+            loans().alias("loan_count"),
+            at_risk_count().alias("at_risk_count"),
+            risk_pct().alias("at_risk_pct"),
+            total("loan_amnt", 2).alias("total_originated"),
+            total("total_rec_int", 2).alias("interest_earned"),
+        )
+        .orderBy("grade")
+    )
+
+
 # Crosstab column per canonical DTI band.
 DTI_CROSSTAB_COLUMNS = ("Low_DTI", "Medium_DTI", "High_DTI", "Very_High_DTI")
 
@@ -455,3 +471,19 @@ def quarterly_drop_alert(star: Star, drop_pct: float | int | str = 10) -> DataFr
             ratio_pct(F.col("payments") - F.col("prior"), F.col("prior"), 2).alias("change_pct"),
         )
     )
+
+
+def vintage_curve(star: Star) -> DataFrame:
+    """Originations, payments to date and mean repayment progress of each issue month and grade."""
+    cohorts = star.join(star.fact(), "dim_date", "dim_grade")
+    return (
+        cohorts.groupBy(F.col("full_date").alias("issue_date"), "quarter_label", "grade", "grade_num")
+        .agg(
+            loans().alias("loan_count"),
+            total("loan_amnt", 0).alias("total_originated"),
+            total("total_pymnt", 2).alias("total_payments_received"),
+            mean("repayment_progress_pct", 2).alias("avg_repayment_progress"),
+        )
+        .orderBy("issue_date", "grade_num")
+        .drop("grade_num")
+    )

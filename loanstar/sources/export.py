@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanstar.operators.model import parse_issue_month
+from loanstar.operators.model import DEFAULT_INCOME_CAP, loan_ratio_columns, parse_issue_month, term_months
 from loanstar.sources.tables import LOAN_EXPORT, columns_of
 
 # Text values that mean "missing".
@@ -131,3 +131,44 @@ def validate_export_labels(export: DataFrame, dims: dict[str, DataFrame]) -> Dat
         .groupBy(F.col("f.check_name").alias("check_name"), F.col("f.value").alias("value"))
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
+
+
+# Export columns that a loan can do without.
+OPTIONAL_EXPORT_COLUMNS = ("grade", "emp_title", "emp_length", "revol_util", "desc")
+LONGEST_TERM = 127
+LARGEST_RATIO = 10_000
+
+
+def reject_reasons(cap: int | float | str = DEFAULT_INCOME_CAP) -> F.Column:
+    """Why an export line can't become a loan of the star: an array of (reason, column_name, value), empty for a fit one.
+
+    ``bad_value``: the issue month isn't written 'Mon-YYYY', the sub-grade isn't
+    A1 to G5, or the term doesn't begin with a number of months.  ``missing``: a
+    required column is NULL or blank.  ``too_large``: a value or ratio doesn't
+    fit the star's type.  ``no_ratio``: the income or the amount is 0.
+    """
+
+    def reason(name: str, column: str, condition: F.Column, value: F.Column | None = None) -> F.Column:
+        value = F.col(column) if value is None else value
+        found = F.struct(F.lit(name).alias("reason"), F.lit(column).alias("column_name"), value.cast("string").alias("value"))
+        return F.when(F.coalesce(condition, F.lit(False)), found)
+
+    text = set(EXPORT_TEXT_COLUMNS)
+    patterned = {
+        "issue_d": F.trim("issue_d").rlike("^[A-Za-z]{3}-[0-9]{4}$") & parse_issue_month("issue_d").isNotNull(),
+        "sub_grade": F.trim("sub_grade").rlike("^[A-Ga-g][1-5]$"),
+        "term": term_months("term") <= LONGEST_TERM,
+    }
+    required = [n for n, _ in columns_of(LOAN_EXPORT) if n not in OPTIONAL_EXPORT_COLUMNS and n not in patterned]
+    sized = [(c, kind, limit) for c, kind, limit, _ in TYPE_TARGETS if c != "grade" and c not in patterned]
+    ratios = loan_ratio_columns(cap)
+    divisors = {"loan_to_income_pct": "annual_inc", "repayment_progress_pct": "loan_amnt"}
+    return F.array_compact(
+        F.array(
+            *[reason("bad_value", c, ~F.coalesce(fits, F.lit(False))) for c, fits in patterned.items()],
+            *[reason("missing", c, F.col(c).isNull() | (F.trim(c) == "") if c in text else F.col(c).isNull()) for c in required],
+            *[reason("too_large", c, _misfit(c, kind, limit)) for c, kind, limit in sized],
+            *[reason("too_large", name, F.abs(ratio) >= LARGEST_RATIO, ratio) for name, ratio in ratios.items()],
+            *[reason("no_ratio", divisors[name], F.col(divisors[name]) == 0) for name in ratios],
+        )
+    )

@@ -10,16 +10,22 @@ same tables.  ``load_export`` builds the same six tables from a flat export.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstar.operators.dedup import first_per_key
 from loanstar.operators.model import DEFAULT_INCOME_CAP, GOOD_STATUSES, build_dimensions, first_export_lines, key_fact, split_misfits
-from loanstar.plans.reports import load_sanity_kpis
+from loanstar.plans.reports import load_sanity_kpis, outcome_by_grade
+from loanstar.plans.views import VIEWS
+from loanstar.session import work_dir
+from loanstar.sources.delimited import write_csv
+from loanstar.sources.export import reject_reasons
+from loanstar.sources.publish import publish
 from loanstar.sources.tables import (
     DIMENSIONS,
     PRIMARY_KEYS,
@@ -83,8 +89,9 @@ def load_star(spark: SparkSession, source: str, target: str, fmt: str = "parquet
     """Reload the six star tables of ``source`` into ``target`` (Parquet, overwritten).
 
     With ``fmt="csv"`` the source holds headed files ``dim_*.csv`` and
-    ``fact_loans.csv`` (each a file or a folder of files).  The loaded book's
-    totals are written beside the tables as ``load_totals``.
+    ``fact_loans.csv`` (each a file or a folder of files).  The rows read,
+    loaded and skipped and the loaded book's totals are written beside the
+    tables as ``load_counts`` and ``load_totals``.
     """
     counts = []
     for table in LOAD_ORDER:
@@ -108,7 +115,20 @@ def load_star(spark: SparkSession, source: str, target: str, fmt: str = "parquet
         )
     star = Star.read(spark, target, loaded=True)
     totals = write_table(load_sanity_kpis(star), table_path(target, "load_totals"))
-    return LoadResult(reduce(DataFrame.unionByName, counts), totals, star)
+    report = write_table(reduce(DataFrame.unionByName, counts), table_path(target, "load_counts"))
+    return LoadResult(report, totals, star)
+
+
+def _build_star(lines: DataFrame, target: str, cap: int | float | str, good: Iterable[str]) -> tuple[Star, DataFrame]:
+    """Write the dimensions and the fact of one export line per loan, and list values that don't fit the fact's types."""
+    spark = lines.sparkSession
+    for name, dim in build_dimensions(lines, good).items():
+        dim.write.mode("overwrite").parquet(table_path(target, name))
+    dims = {name: read_table(spark, target, name) for name in DIMENSIONS}
+    keyed = write_table(key_fact(lines, dims, cap), table_path(target, "keyed_lines"))
+    fits, misfits = split_misfits(keyed)
+    write_fact(fits, target)
+    return Star.read(spark, target, loaded=True), write_table(misfits, table_path(target, "misfits"))
 
 
 def load_export(
@@ -121,21 +141,41 @@ def load_export(
     fact's declared types is left out and listed, value by value, in the
     ``misfits`` table.  Returns the loaded star and the misfits.
     """
-    spark = export.sparkSession
     lines = write_table(first_export_lines(export), table_path(target, "export_lines"))
-    for name, dim in build_dimensions(lines, good).items():
-        dim.write.mode("overwrite").parquet(table_path(target, name))
-    dims = {name: read_table(spark, target, name) for name in DIMENSIONS}
-    fits, misfits = split_misfits(key_fact(lines, dims, cap))
-    write_fact(fits, target)
-    return Star.read(spark, target, loaded=True), write_table(misfits, table_path(target, "misfits"))
+    return _build_star(lines, target, cap, good)
+
+
+def refresh_book(
+    export: DataFrame, root: str, cap: int | float | str = DEFAULT_INCOME_CAP, good: Iterable[str] = GOOD_STATUSES
+) -> str:
+    """Build the whole book from a new export and publish it under ``root`` as one version; returns its folder.
+
+    Each loan's first exported line is judged once.  Unfit loans go to the
+    ``rejects`` table, a row for each reason; the others make the star.  The six
+    report views, the loan detail and the outcome by grade are written beside it.
+    Only when all tables are there does the version replace the one before it
+    (see :mod:`loanstar.sources.publish`).
+    """
+    spark = export.sparkSession
+    folder = os.path.join(root, f"book-{uuid.uuid4().hex[:12]}")
+    lines = first_export_lines(export)
+    judged = write_table(lines.withColumn("reasons", reject_reasons(cap)), table_path(folder, "judged_lines"))
+    write_table(judged.where(F.size("reasons") > 0).select("loan_id", F.inline("reasons")), table_path(folder, "rejects"))
+    star, _ = _build_star(judged.where(F.size("reasons") == 0).drop("reasons"), folder, cap, good)
+    for name, view in {**VIEWS, "outcome_by_grade": outcome_by_grade}.items():
+        write_table(view(star), table_path(folder, name))
+    counts = judged.agg(F.count_if(F.size("reasons") == 0).alias("loaded"), F.count_if(F.size("reasons") > 0).alias("rejected")).first()
+    publish(spark, root, folder, counts["loaded"], counts["rejected"])
+    return folder
 
 
 def create_tables(spark: SparkSession, database: str, location: str) -> list[str]:
     """Drop and recreate the six star tables, empty and typed, as Parquet tables.
 
-    Each table is registered in ``database`` with its data under
-    ``location/<table>``.  Returns the qualified table names.
+    Each table is registered in ``database`` with its data in a new folder
+    under ``location/<table>``, so it is empty whatever an earlier table of that
+    name left there; nothing is removed from the folder.  Returns the qualified
+    table names.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     names = []
@@ -143,19 +183,50 @@ def create_tables(spark: SparkSession, database: str, location: str) -> list[str
         ddl = SCHEMAS[table].removesuffix(", line_no bigint") if table == "loan_facts" else SCHEMAS[table]
         name = f"{database}.{table}"
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{os.path.join(location, table)}'")
+        spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{os.path.join(location, table, uuid.uuid4().hex[:12])}'")
         names.append(name)
     return names
 
 
-def insert_ignore(existing: DataFrame, incoming: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Rows of ``incoming`` to add: one per key not present in ``existing``.
+def insert_ignore(
+    existing: DataFrame, incoming: DataFrame, keys: list[str], order: list[str], unique: Sequence[list[str]] = ()
+) -> DataFrame:
+    """Rows of ``incoming`` to add to ``existing``, as if inserted one by one in ``order`` with collisions ignored.
+
+    A row is skipped if a row that is there already, or was added before it, has
+    the same ``keys`` or agrees in one of the further ``unique`` column lists.
+    Values of these with a NULL agree with none.  Existing rows always win and
+    are never changed.  ``order`` tells all incoming rows apart but exact
+    repeats.
 
-    Per new key the incoming row that sorts first by ``order`` is taken;
-    existing rows always win and are never changed.
+    A skipped row doesn't stand in the way of later ones, so with several keys
+    the rows are settled in rounds: those that come first for all their keys are
+    added, those that collide with them are skipped, and the rest go on.  Rows
+    that come first for one key but not for another can form chains; a round
+    settles every chain's next row.
     """
-    first = first_per_key(incoming, keys, order)
-    return first.join(existing.select(*keys).distinct(), keys, "left_anti")
+    if not unique:
+        return first_per_key(incoming, keys, order).join(existing.select(*keys).distinct(), keys, "left_anti")
+    open_ = incoming.dropDuplicates(order)
+    all_keys = [list(keys), *map(list, unique)]
+    for columns in all_keys:
+        open_ = open_.join(existing.select(*columns).distinct(), columns, "left_anti")
+    work_dir(incoming.sparkSession)
+    open_, added = open_.checkpoint(), []
+    while not open_.isEmpty():
+        marked, leads = open_, []
+        for i, columns in enumerate(all_keys):
+            whole = reduce(Column.__and__, [F.col(c).isNotNull() for c in columns])
+            least = open_.where(whole).groupBy(*columns).agg(F.min(F.struct(*order)).alias(f"_first{i}"))
+            marked = marked.join(least, columns, "left")
+            leads.append(~whole | (F.struct(*order) == F.col(f"_first{i}")))
+        chosen = marked.where(reduce(Column.__and__, leads)).select(*incoming.columns).checkpoint()
+        added.append(chosen)
+        open_ = open_.join(chosen.select(*order), order, "left_anti")
+        for columns in all_keys:
+            open_ = open_.join(chosen.select(*columns).distinct(), columns, "left_anti")
+        open_ = open_.checkpoint()
+    return reduce(DataFrame.unionByName, added, open_).select(*incoming.columns)
 
 
 def insert_ignore_export(export: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
@@ -184,19 +255,19 @@ def export_detail(star: Star, path: str, fmt: str = "parquet", partition_by: tup
     ``partition_by`` lays the files out in one folder per value (for example
     ``("issue_year",)``), which lets readers filtering on it skip the rest.
     The detail is read back with its own schema, so column order and types
-    are those of the detail whatever the layout.
+    are those of the detail whatever the layout.  CSV files (``fmt="csv"``) hold
+    all columns and aren't laid out in folders; every value comes back from them
+    as it was.
     """
     detail = star.detail()
-    writer = detail.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        write_csv(detail, path)
+        return read_csv_table(star.spark, path, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in detail.schema))
+    writer = detail.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    reader = star.spark.read.format(fmt).schema(detail.schema)
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    return reader.load(path).select(*detail.columns)
+    return star.spark.read.format(fmt).schema(detail.schema).load(path).select(*detail.columns)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

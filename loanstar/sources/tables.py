@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanstar.sources.delimited import csv_headers, read_csv
+
 DIM_DATE = (
     "date_key bigint, full_date date, year smallint, quarter_num smallint, "
     "quarter_label string, month smallint, month_name string"
@@ -139,33 +141,31 @@ def read_table(spark: SparkSession, folder: str, name: str, infer: bool = False)
     path = table_path(folder, name)
     if infer:
         return conform(spark.read.parquet(path), SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    # A table in folders by a column's value is read with that column last.
+    return spark.read.schema(SCHEMAS[name]).parquet(path).select([n for n, _ in columns_of(SCHEMAS[name])])
+
+
+def _typed(ddl: str) -> list[Column]:
+    return [F.col(f"`{n}`").try_cast(t).alias(n) for n, t in columns_of(ddl)]
 
 
 def read_csv_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """Read a headed CSV file, binding columns by header name.
+    """Read a headed CSV file, or a folder of them, binding columns by each file's own header.
 
     Everything is read as text and converted with ``try_cast``, so a value that
     does not fit becomes NULL instead of failing the load.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return raw.select([F.expr(f"try_cast(`{n}` as {t})").alias(n) for n, t in columns_of(ddl)])
+    raw = read_csv(spark, path, [n for n, _ in columns_of(ddl)])
+    return raw.select(*_typed(ddl))
 
 
 def read_csv_facts(spark: SparkSession, path: str) -> DataFrame:
     """Read the fact from a headed CSV file or a folder of them.
 
-    Without a ``line_no`` column each row gets its place instead: file, start
-    of the block within the file, row within the block.  These sort in file
-    order however Spark packs the blocks of several files into tasks.
+    Where no file has a ``line_no`` column, each row's place stands in for it:
+    the file, then the row within the file.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    if "line_no" in raw.columns:
-        return read_csv_table(spark, path, LOAN_FACTS_FILE)
-    place = F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    typed = [F.expr(f"try_cast(`{n}` as {t})").alias(n) for n, t in columns_of(LOAN_FACTS)]
-    return raw.select(*typed, place.alias("line_no"))
+    raw = read_csv(spark, path, [n for n, _ in columns_of(LOAN_FACTS_FILE)], optional=("line_no",))
+    if any("line_no" in names for names in csv_headers(spark, path)):
+        return raw.select(*_typed(LOAN_FACTS_FILE))
+    return raw.select(*_typed(LOAN_FACTS), F.col("place").alias("line_no"))

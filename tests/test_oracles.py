@@ -36,6 +36,13 @@ ORDERED = {
     "quarterly_drop_alert": "quarter_label",
     "distinct_band_labels": "label",
     "measure_payments_qoq": "issue_quarter",
+    "risk_dash_kpis_by_grade": "grade",
+    "vintage_curve": "issue_date",
+    "underwriting_screen": "max_grade",
+    "risk_drivers": "attribute",
+    "risk_segments": "at_risk_pct",
+    "status_migration": "from_status",
+    "refresh_reports_from_export": "grade",
 }
 
 
