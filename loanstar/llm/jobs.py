@@ -93,7 +93,7 @@ def shard_documents(spark: SparkSession, folder: str, shards: int = 8) -> DataFr
     row_bytes = docs.agg(F.avg(F.octet_length(text))).first()[0] or 0
     dealt = shuffle_into_shards(docs, shards, row_bytes=int(row_bytes) + 100)  # the other columns are short
     path = new_output_dir(spark, "shards")
-    write_shards(dealt, path, shards)
+    write_shards(dealt, path)
     written = spark.read.schema(dealt.schema).parquet(path)
     return written.select(
         "doc_id",

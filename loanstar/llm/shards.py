@@ -52,8 +52,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, row_bytes:
     )
 
 
-def write_shards(sharded: DataFrame, path: str, shards: int) -> None:
-    """Write each shard as a folder of Parquet files whose rows are in slot order."""
-    sharded.repartitionByRange(max(shards, partitions(sharded.sparkSession)), "shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy(
-        "shard"
-    ).parquet(path)
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Write each shard as a folder of Parquet files, the rows of each file in the order of their slots.
+
+    Each task writes the buckets that it shuffled; rows aren't moved again.
+    """
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -81,7 +81,7 @@ def test_shards_are_equal_and_shuffled(spark, tmp_path):
     assert {len(s) for s in by_shard.values()} <= {125, 126}
     assert sorted(r.doc_id for r in got) == sorted(r[0] for r in rows)
     assert sorted(map(str, got)) == sorted(map(str, dealt.collect()))
-    write_shards(dealt, str(tmp_path / "shards"), 8)
+    write_shards(dealt, str(tmp_path / "shards"))
     assert spark.read.parquet(str(tmp_path / "shards")).count() == len(rows)
     assert shuffle_into_shards(docs.limit(0), 8).count() == 0
 
