@@ -30,9 +30,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def word_count() -> Column:
+def word_count(text: str = "text") -> Column:
     """Words of ``text``; none if it is null."""
-    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
 def source_targets(sized: DataFrame, share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -45,11 +45,14 @@ def source_targets(sized: DataFrame, share: float = 1.5, most: float = 2.0) -> D
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Mix the documents of all sources by weight and count the words of each that the mix holds."""
     row = F.struct("_metadata.file_path", "_metadata.row_index")  # doc_id may repeat or be null
-    docs = _table(spark, folder, "documents").select("*", row.alias("row"), word_count().alias("size"))
-    sized = freeze(docs.select("row", "doc_id", "source", "size"))
+    # Whole documents in a column of their own, so that no name of theirs can clash.
+    docs = _table(spark, folder, "documents").select(row.alias("row"), F.struct("*").alias("doc"), "source", word_count().alias("size"))
+    sized = freeze(docs.select("row", "doc.doc_id", "source", "size"))
     targets = freeze(source_targets(sized))
-    mix = mixed_rows(mix_sources(docs, targets, F.col("size")))
-    taken = mix.groupBy(F.col("row").alias("drawn")).agg(F.sum(word_count()).alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards"))
+    mix = mixed_rows(mix_sources(docs.drop("size"), targets, word_count("doc.text")))
+    taken = mix.groupBy(F.col("row").alias("drawn")).agg(
+        F.sum(word_count("doc.text")).alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")
+    )
     of = targets.select(F.col("source").alias("of"), F.col("size").cast("long").alias("source_size"), "target")
     return sized.join(of, F.col("source").eqNullSafe(F.col("of"))).join(taken, F.col("row") == F.col("drawn"), "left").select(
         "doc_id",

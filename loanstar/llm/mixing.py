@@ -5,6 +5,9 @@ tree deals the blocks over the shards of the mix: each node parts its exact
 number of blocks of each source between two halves of its shards by a
 multivariate hypergeometric draw, as if all blocks were shuffled and cut in the
 middle. Shards then draw disjoint blocks in permuted order.
+
+The plan is made from one number and one hash for each document. Documents
+themselves are shuffled once, when the mix is laid out.
 """
 
 from __future__ import annotations
@@ -13,9 +16,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .frames import partitions
+from .frames import freeze, partitions
 
 BLOCKS = 1024  # of each source; a power of two
+PARTS = 1024  # of each block, at one of which a source's last pass ends; a power of two
+LARGE = 64  # a document with over this part of its source's size is placed by itself; there are fewer than this many
+ORDERS = 64
 MOST_SOURCES = 100_000  # the plan of the mix, a few numbers for each source and shard, passes through the driver
 
 
@@ -47,76 +53,107 @@ def level_targets(sizes: DataFrame, total_share: float, most: float) -> DataFram
     return rates.withColumn("target", F.when(F.col("__full"), limit).otherwise(F.least(limit, level * F.col("weight")))).drop("__rate", "__full")
 
 
+def _choose(wanted: float, most: float, documents: list[tuple[int, int]], rng: np.random.Generator) -> tuple[float, list[int]]:
+    """Size and keys of some ``documents`` (size, key), about ``wanted`` in all and never over ``most``: the best of a few random orders."""
+    best: tuple[float, list[int]] = (0.0, [])
+    for _ in range(ORDERS if documents else 0):
+        total, keys = 0.0, []
+        for i in rng.permutation(len(documents)).tolist():
+            size, key = documents[i]
+            if total + size <= most and abs(total + size - wanted) <= abs(total - wanted):
+                total += size
+                keys.append(key)
+        if abs(total - wanted) < abs(best[0] - wanted):
+            best = total, keys
+    return best
+
+
 def mix_sources(docs: DataFrame, targets: DataFrame, size: Column, shards: int = 16, seed: int = 0) -> DataFrame:
     """Plan a mix of ``docs`` in which each source has about its target size.
 
-    ``docs`` has ``doc_id`` and ``source``; ``size`` is a document's size in any
-    unit. ``targets`` has a row for each source (null is one too) with
+    ``docs`` has ``source``; ``size`` is a document's size in any unit, null
+    counts as 0. ``targets`` has a row for each source (null is one too) with
     ``source``, ``size`` (of all its documents) and ``target``. Returns the rows
     of ``docs`` with ``draws``: one entry for each time the document is in the
     mix, with its ``shard`` and a random ``position`` in it. A source whose
     target is above its size is repeated as a whole before any document comes
-    once more. Sources without a target aren't drawn. The same seed and rows
-    give the same mix. A column ``draws`` of ``docs`` is replaced.
+    once more. In its last pass, the few documents that hold much of a source are
+    chosen singly, and the others come in random order as long as they bring the
+    source nearer to its target. Sources without
+    a target aren't drawn. The same seed and rows give the same mix. Rows that
+    are equal in every column are drawn alike. An empty table gives an empty
+    mix. A column ``draws`` of ``docs`` is replaced.
     """
     spark = docs.sparkSession
-    key = F.xxhash64(F.lit(seed), F.col("doc_id"), size)
-    docs = docs.drop("draws").withColumns({"__size": size.cast("long"), "__key": key, "__block": F.pmod(key, F.lit(BLOCKS)).cast("int")})
+    docs = docs.drop("draws")
+    key = F.xxhash64(F.lit(seed), *docs.columns)
+    order = F.pmod(F.pmod(F.col("__key"), F.lit(BLOCKS)) * 421 + F.pmod(F.xxhash64(F.lit(seed), F.col("source")), F.lit(BLOCKS)), F.lit(BLOCKS))
+    at = order * PARTS + F.pmod(F.shiftright("__key", 10), F.lit(PARTS))
+    sizes = freeze(docs.select("source", key.alias("__key"), F.coalesce(size.cast("long"), F.lit(0)).alias("__size")).withColumn("__at", at))
 
-    # Whole passes over a source, then blocks in permuted order up to the one in which the target is reached.
-    turn = F.pmod(F.col("__block") * 421 + F.pmod(F.xxhash64(F.lit(seed), F.col("source")), F.lit(BLOCKS)), F.lit(BLOCKS)).cast("int")
-    docs = docs.withColumn("__turn", turn)
     of = targets.select(F.col("source").alias("__source"), F.col("size").alias("__total"), F.col("target").alias("__target")).where("__total > 0")
-    blocks = docs.groupBy("source", "__turn").agg(F.sum("__size").alias("__words"))
-    blocks = blocks.join(of, F.col("source").eqNullSafe(F.col("__source"))).withColumn("__rest", F.expr("__target - floor(__target / __total) * __total"))
-    reached = F.sum("__words").over(Window.partitionBy("source").orderBy("__turn"))
-    cut = (
-        blocks.withColumn("__reached", reached)
-        .groupBy("__source", "__total", "__target", "__rest")
-        .agg(
-            F.count(F.when(F.col("__reached") <= F.col("__rest"), 1)).alias("present"),
-            F.min(F.when(F.col("__reached") > F.col("__rest"), F.col("__turn"))).alias("last"),
-            F.coalesce(F.max(F.when(F.col("__reached") <= F.col("__rest"), F.col("__reached"))), F.lit(0)).alias("filled"),
-        )
+    of = of.withColumn("__rest", F.expr("__target - floor(__target / __total) * __total"))
+    sized = sizes.join(of, F.col("source").eqNullSafe(F.col("__source")))
+    is_large = F.col("__size") > F.col("__total") / LARGE
+    large = F.sort_array(F.collect_list(F.when(is_large, F.struct("__size", "__key"))))  # nulls aren't collected
+    found = (
+        sized.groupBy("__source", "__total", "__target", "__rest")
+        .agg(large.alias("large"), F.sum(F.when(~is_large, F.col("__size"))).alias("small"))
         .orderBy(F.col("__source").asc_nulls_last())
         .limit(MOST_SOURCES + 1)
         .collect()
     )
-    if len(cut) > MOST_SOURCES:
+    if len(found) > MOST_SOURCES:
         raise ValueError(f"a mix has {MOST_SOURCES} sources at most")
-    passes = np.array([int(r["__target"] // r["__total"]) for r in cut], np.int64)
-    last = np.array([BLOCKS if r["last"] is None else r["last"] for r in cut], np.int64)
-    quotas = passes * BLOCKS + np.minimum(last + 1, BLOCKS)
-    bounds = split_quotas(quotas, shards, np.random.default_rng(seed)).cumsum(0).T if len(cut) else np.zeros((0, shards), np.int64)
+    rng, chosen = np.random.default_rng(seed), {}
+    for r in found:
+        small = r["small"] or 0
+        share = r["__rest"] * (1 - small / r["__total"])
+        chosen[r["__source"]] = _choose(max(share, r["__rest"] - small), r["__rest"] if small else np.inf, [tuple(d) for d in r["large"]], rng)
+
+    # The others come in permuted order, in parts of blocks, as long as these bring the source nearer to its target.
+    left = spark.createDataFrame([(r["__source"], float(r["__rest"] - chosen[r["__source"]][0])) for r in found], "__of string, __left double")
+    parts = sized.where(~is_large).groupBy("__source", "__at").agg(F.sum("__size").alias("__words"))
+    reached = parts.withColumn("__reached", F.sum("__words").over(Window.partitionBy("__source").orderBy("__at")))
+    beyond = reached.join(left, F.col("__source").eqNullSafe(F.col("__of"))).where("__reached - __words / 2 > __left")
+    cut = {r["__source"]: r["cut"] for r in beyond.groupBy("__source").agg(F.min("__at").alias("cut")).collect()}
+
+    passes = np.array([int(r["__target"] // r["__total"]) for r in found], np.int64)
+    cuts = [cut.get(r["__source"], BLOCKS * PARTS) for r in found]
+    last = np.array([min(c // PARTS, BLOCKS - 1) for c in cuts], np.int64)
+    quotas = passes * BLOCKS + last + 1
+    bounds = split_quotas(quotas, shards, np.random.default_rng(seed)).cumsum(0).T if len(cuts) else np.zeros((0, shards), np.int64)
     plan = spark.createDataFrame(
-        [(r["__source"], int(p), int(t), float(r["__rest"] - r["filled"]), b.tolist()) for r, p, t, b in zip(cut, passes, last, bounds)],
-        "__source string, __passes long, __last int, __missing double, __bounds array<long>",
+        [
+            (r["__source"], int(p), c, r["__total"] / LARGE, chosen[r["__source"]][1], b.tolist())
+            for r, p, c, b in zip(found, passes, cuts, bounds)
+        ],
+        "__source string, __passes long, __cut long, __large double, __single array<long>, __bounds array<long>",
     )
 
-    # In the last block, documents are taken while they bring the source nearer to its target.
-    drawn = docs.join(plan, F.col("source").eqNullSafe(F.col("__source")), "left")
-    before = F.sum("__size").over(Window.partitionBy("source", "__turn").orderBy("__key", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
-    drawn = drawn.withColumn("__before", before - F.col("__size") / 2)
-    once_more = (F.col("__turn") < F.col("__last")) | ((F.col("__turn") == F.col("__last")) & (F.col("__before") <= F.col("__missing")))
+    drawn = docs.withColumns({"__key": key, "__size": F.coalesce(size.cast("long"), F.lit(0))}).withColumn("__at", at).join(plan, F.col("source").eqNullSafe(F.col("__source")), "left")
+    once_more = F.when(F.col("__size") > F.col("__large"), F.array_contains("__single", F.col("__key"))).otherwise(F.col("__at") < F.col("__cut"))
     times = F.coalesce(F.col("__passes") + once_more.cast("int"), F.lit(0))
+    block = F.floor(F.least("__at", "__cut") / PARTS)  # a document that was chosen singly goes with the block of the cut at the latest
 
     def draw(i: Column) -> Column:
-        number = i * BLOCKS + F.col("__turn")
+        number = i * BLOCKS + F.least(block, F.lit(BLOCKS - 1))
         shard = F.size(F.filter("__bounds", lambda b: b <= number))
         return F.struct(shard.alias("shard"), F.xxhash64(F.lit(seed + 1), "__key", i).alias("position"))
 
     draws = F.when(times > 0, F.transform(F.sequence(F.lit(0).cast("long"), times - 1), draw)).otherwise(F.array().cast("array<struct<shard:int,position:bigint>>"))
-    return drawn.withColumn("draws", draws).drop(*(c for c in drawn.columns if c.startswith("__")))
+    return drawn.withColumn("draws", draws).select(*docs.columns, "draws")
 
 
 def mixed_rows(planned: DataFrame) -> DataFrame:
     """The mix itself: a row for each draw of :func:`mix_sources`, shuffled within its ``shard``.
 
     A shard's rows are in the order of their random positions; it is dealt over
-    many partitions by position, so that no task holds a shard.
+    many partitions by position, so that no task holds a shard. A column
+    ``shard`` of the documents is replaced.
     """
-    rows = planned.select(*(c for c in planned.columns if c not in ("draws", "shard", "position")), F.inline("draws"))
-    rows = rows.withColumn("__piece", F.shiftright("position", 56))
-    return (
-        rows.repartition(partitions(planned.sparkSession), "shard", "__piece").sortWithinPartitions("shard", "position").drop("position", "__piece")
-    )
+    columns = [c for c in planned.columns if c not in ("draws", "shard")]
+    rows = planned.select(*columns, F.explode("draws").alias("__draw"))
+    piece = F.shiftright("__draw.position", 56)
+    rows = rows.repartition(partitions(planned.sparkSession), F.col("__draw.shard"), piece).sortWithinPartitions("__draw.shard", "__draw.position")
+    return rows.select(*columns, "__draw.shard")

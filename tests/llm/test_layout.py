@@ -50,22 +50,45 @@ def test_mix_reaches_its_targets(spark):
     planned = mix_sources(docs, source_targets(docs), F.col("size"), shards=5)
     mixed = planned.withColumn("taken", F.size("draws") * F.col("size"))
     taken = {r.source: r.taken for r in mixed.groupBy("source").agg(F.sum("taken").alias("taken")).collect()}
-    assert all(abs(taken[s] - t.target) <= 1500 if s == "b" else abs(taken[s] - t.target) <= 20 for s, t in targets.items())
+    assert all(abs(taken[s] - t.target) <= 20 for s, t in targets.items())
     assert mixed.where("taken > 2 * size").count() == 0
     assert sorted(map(str, planned.collect())) == sorted(map(str, mix_sources(docs, source_targets(docs), F.col("size"), shards=5).collect()))
     assert mixed_rows(planned).count() == planned.agg(F.sum(F.size("draws"))).first()[0]
     assert mix_sources(docs.limit(0), source_targets(docs.limit(0)), F.col("size")).count() == 0
 
 
+def _mix_by_hand(sizes, target):
+    """Least distance to ``target`` of whole passes and one subset more, over all subsets."""
+    total = sum(sizes)
+    rest = target - target // total * total
+    sums = {0}
+    for size in sizes:
+        sums |= {s + size for s in sums}
+    return min(abs(rest - s) for s in sums)
+
+
+def test_small_sources_come_near_their_targets_too(spark):
+    rng = random.Random(8)
+    rows = [(i, str(i % 12), int(2 ** rng.uniform(0, 12))) for i in range(140)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    targets = {r.source: r for r in source_targets(docs).collect()}
+    mixed = mix_sources(docs, source_targets(docs), F.col("size")).withColumn("taken", F.size("draws") * F.col("size"))
+    for r in mixed.groupBy("source").agg(F.sum("taken").alias("taken"), F.collect_list("size").alias("sizes")).collect():
+        target = targets[r.source].target
+        assert abs(r.taken - target) <= _mix_by_hand(r.sizes, target) + 0.04 * sum(r.sizes)
+
+
 def test_taken_words_are_those_of_the_mixed_texts(spark, tmp_path, monkeypatch):
-    rows = [(i % 290, "w " * (i % 13), "abc"[i % 3]) for i in range(300)] + [(None, None, None), (None, "x y", None)]
-    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = [(i % 290, "w " * (i % 13), "abc"[i % 3]) for i in range(300)] + [(None, None, None), (None, "x y", None), (999, "long" * 200_000, "a")]
+    clashing = ("row", "size", "doc", "shard", "draws", "position", "target")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.withColumns({name: F.lit("own") for name in clashing}).write.parquet(str(tmp_path / "documents.parquet"))
     mixes = []
     monkeypatch.setattr(jobs, "mixed_rows", lambda planned: mixes.append(mixed_rows(planned)) or mixes[-1])
     got = jobs.mix_documents(spark, str(tmp_path)).collect()
     drawn = mixes[0].collect()
     assert sorted((r.doc_id or -1, r.size) for r in got) == sorted((d or -1, len((t or "").split())) for d, t, _ in rows)
-    assert sum(r.taken for r in got) == sum(len((r.text or "").split()) for r in drawn) and sum(len(r.shards) for r in got) == len(drawn)
+    assert sum(r.taken for r in got) == sum(len((r.doc.text or "").split()) for r in drawn) and sum(len(r.shards) for r in got) == len(drawn)
     assert all(r.taken == r.size * len(r.shards) for r in got) and any(not r.shards for r in got)
 
 
