@@ -21,20 +21,21 @@ from loanstar.llm.repeats import remove_repeats
 from loanstar.session import new_output_dir
 
 
-def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """``docs`` without those whose verdict is not ``kept``. Rows that share a doc_id stay if one of them is kept; rows without one stay."""
-    rejected = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where(~F.col("kept"))
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-
-
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return _without(docs, judge_quality(docs))
+    """Documents that pass the quality rules; each row is judged by its own text, whatever its doc_id."""
+    row = F.concat_ws(":", "doc_id", F.hex(F.xxhash64("text", "lang", "source")))
+    judged = judge_quality(docs.select(row.alias("doc_id"), "text", "lang", "source"))
+    rejected = judged.where(~F.col("kept")).select(F.col("doc_id").alias("__row")).distinct()
+    return docs.withColumn("__row", row).join(rejected, "__row", "left_anti").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates (similarity 0.8 or more)."""
-    return _without(docs, find_near_duplicates(docs, percent=80))
+    """One document of each group of near duplicates (similarity 0.8 or more).
+
+    Rows that share a doc_id stay or go together; rows without one stay.
+    """
+    copies = find_near_duplicates(docs, percent=80).groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where(~F.col("kept"))
+    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,17 +43,19 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A character that is cut goes as a whole.
     """
-    left = remove_repeats(docs)
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    left = remove_repeats(docs.select("doc_id", "text", F.struct(*others).alias("others")))
     rest = F.regexp_replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), "\ufffd", "")
     text = F.when(F.col("n_removed") > 0, rest)
-    return left.withColumn("text", F.coalesce(text, "text")).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    left = left.select("doc_id", F.coalesce(text, "text").alias("text"), "others.*").withColumn("n_chars", F.length("text").cast("long"))
+    return left.select(*docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A shuffled mix of the sources by weight; documents of sources with much weight come more than once."""
-    sized = docs.withColumn("__size", word_count())
-    targets = freeze(source_targets(sized.select("source", F.col("__size").alias("size"))))
-    return mixed_rows(mix_sources(sized, targets, F.col("__size"))).select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("doc"), "source")
+    targets = freeze(source_targets(docs.select("source", word_count().alias("size"))))
+    return mixed_rows(mix_sources(whole, targets, word_count("doc.text"))).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
