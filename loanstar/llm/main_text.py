@@ -21,7 +21,7 @@ SMALL_HOSTS = 50_000
 
 # Elements whose text isn't part of a page's writing.
 SKIPPED = frozenset(
-    "head title nav header footer aside form dialog menu button select textarea script style noscript template iframe object svg canvas audio video".split()
+    "head title nav footer aside dialog menu button select textarea script style noscript template iframe object svg canvas audio video".split()
 )
 # Words in a class, id or role that mark menus, notices, adverts and the like, or the layout around them.
 MARKS = frozenset(
@@ -29,15 +29,23 @@ MARKS = frozenset(
     masthead menu modal nav navbar navigation newsletter notice notices notification pagination popup promo promotion recommended related replies reply
     search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Elements that are skipped unless they hold the article, or its title within the article.
+WRAPPERS = frozenset(["form", "header"])
+# Marks of parts that consist of links or a few words. A part of the article with such a name and its own sentences is writing.
+LINKING = frozenset(
+    "breadcrumb breadcrumbs footer header login masthead menu nav navbar navigation pagination recommended related search share sharing skip social toolbar".split()
+)
+SENTENCES = 100  # characters outside of links
 REPLIES = frozenset("comment comments disqus replies reply".split())  # of these, what readers write; often longer than the article
 ARTICLES = frozenset(["article", "main"])
-CONTAINERS = frozenset("body main article section div table tbody tr td th ul ol dl figure details center".split()) | SKIPPED
+CONTAINERS = frozenset("body main article section div table tbody tr td th ul ol dl figure details center".split()) | SKIPPED | WRAPPERS
 BLOCKS = CONTAINERS | frozenset("html p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre address hr caption figcaption summary thead tfoot legend fieldset".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# Outside of quotes, a tag ends before the next "<" at the latest, so that tags without an end don't make it read on and on.
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg)\b[^<>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^<>]*+>|<[a-zA-Z][^<>]*+(?=<)",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -89,6 +97,8 @@ class Page:
                     continue
                 if not closing:
                     step, marks = self._step(tag, rest)
+                    if tag in WRAPPERS:
+                        marks |= {tag}
                     self.paths.append(f"{self.paths[stack[-1]]}/{step}")
                     self.parents.append(stack[-1])
                     self.tags.append(tag)
@@ -131,7 +141,8 @@ class Page:
         """Skip marked containers, but not those that the writing itself stands in.
 
         Names like "has-sidebar" also mark the layout around an article. Such a
-        container holds the page's article, or most of the running text.
+        container holds the page's article, or most of the running text. Nor does a
+        name like "related-work" alone make a part of the article a list of links.
         """
         n = len(self.paths)
         marked = [bool(m) and tag != "body" and tag not in ARTICLES for m, tag in zip(self.marks, self.tags)]
@@ -155,6 +166,7 @@ class Page:
         article = max(articles, key=lambda i: (plain[i], inner[i]), default=0)
         if len(articles) > 1 and not free[article] and plain[0] > plain[article]:
             article = 0  # a teaser beside the text
+        links, titled = self._within(self.links), article > 0
         around, i = set(), article
         while i > 0:
             around.add(i)
@@ -163,7 +175,11 @@ class Page:
         for i in range(n):
             parent = self.parents[i]
             inside[i] = i == article or (parent >= 0 and inside[parent])
-            layout = i in around or (inside[i] and 2 * inner[i] > inner[article])
+            if self.tags[i] in WRAPPERS:
+                layout = i in around or (inside[i] and titles[i] > 0 and (titled or 2 * inner[i] > inner[article]))
+            else:
+                writes = self.marks[i] <= LINKING and inner[i] >= SENTENCES and links[i] * 2 * SENTENCES <= inner[i]
+                layout = i in around or (inside[i] and (writes or 2 * inner[i] > inner[article]))
             self.skipped[i] = self.skipped[i] or (parent >= 0 and self.skipped[parent]) or (marked[i] and not layout) or (replies[i] and marked[i])
         self.blocks = [block for block in self.blocks if not self.skipped[block[0]]]
 

@@ -4,6 +4,7 @@ import base64
 import math
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -126,6 +127,41 @@ def test_marked_layout_around_the_text_is_kept():
         assert _own_text(f"<body class='has-header'><div class='cookie'>We use cookies</div>{page}</body>") == expected
 
 
+def test_forms_headers_and_names_do_not_take_the_text_along():
+    # Made-up pages.
+    long = ("A sentence of the article. " * 9).strip()
+    login = "<form><h2>Log in</h2><label>Your name and password, please</label></form>"
+    article = f"<article><header><h1>Title</h1></header><p>{long}</p><section id='related-work'><h2>Related work</h2><p>{long}</p></section></article>"
+    links = "<div class='related'>" + "".join(f"<p><a href='/{i}'>Another page</a> {long[:70]}</p>" for i in range(3)) + "</div>"
+    expected = f"Title\n\n{long}\n\nRelated work\n\n{long}"
+    for page in (
+        f"<form action='/'><header><h1>Site</h1></header>{article}</form>",
+        f"<header><h1>Site</h1>{login}</header>{article}{login}{links}",
+        f"<main><form id='all'>{article}{links}</form></main>",
+    ):
+        assert _own_text(f"<body>{page}</body>") == expected
+    assert _own_text(f"<body><form><div><h1>Title</h1><p>{long}</p></div></form></body>") == f"Title\n\n{long}"
+
+
+def test_long_malformed_pages_take_little_time():
+    start = time.perf_counter()
+    for part in ("<a ", '<a "', "<a '\"", '<a ">', "<script ", "<!x", "</", "<div ", "<a b='<c>' ", "&lt", "<p>", "<!-- "):
+        Page(part * (1_000_000 // len(part))).best_path()
+    assert time.perf_counter() - start < 60
+    assert _own_text('<p title="a > b <i>c</i>">Text <b>bold<p>more <x') == "Text bold\n\nmore <x"
+
+
+def test_pages_with_odd_columns_and_rows(spark):
+    # Made-up rows: repeated, without html or address, and with columns that have the operator's own names.
+    html = "<p>" + "Some words. " * 9 + "</p>"
+    rows = [(1, "http://a.example/", html), (1, "http://a.example/", html), (None, None, html), (2, "http://a.example/", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "'own' as text", "'own' as path", "'own' as host", "1 as n")
+    out = extract_main_text(pages)
+    assert out.columns == ["page_id", "url", "path", "host", "n", "text"]
+    assert sorted(r.text for r in out.collect()) == ["", *["Some words. " * 8 + "Some words."] * 3]
+    assert extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_pages_without_an_article_keep_all_their_text(spark):
     # Made-up pages.
     long, short = "A sentence of the text. " * 20, "A few words before it."
