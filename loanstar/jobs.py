@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from loanstar.operators import model, quality, quantiles, repair
 from loanstar.operators.measures import evaluate
-from loanstar.plans import bi, dashboards, migration, reports, requests, scoring, underwriting, views
+from loanstar.plans import bi, book, dashboards, migration, reports, requests, scoring, underwriting, views
 from loanstar.session import new_output_dir
 from loanstar.sources import export as export_sources
 from loanstar.sources import load as load_sources
@@ -235,6 +235,16 @@ def status_migration(spark: SparkSession, folder: str) -> DataFrame:
     return migration.status_migration(moves)
 
 
+def month_end_book(spark: SparkSession, folder: str) -> DataFrame:
+    """The book at each month's end, rebuilt from all exports."""
+    return book.month_end_book(read_table(spark, folder, "loan_export"))
+
+
+def forecast_repayments(spark: SparkSession, folder: str, first_month: str | None = None) -> DataFrame:
+    """Interest and principal due month by month on the outstanding book, at-risk loans apart."""
+    return book.forecast_repayments(_star(spark, folder), first_month)
+
+
 def underwriting_screen(spark: SparkSession, folder: str) -> DataFrame:
     """What each grade and DTI limit would accept, avoid and forgo."""
     return underwriting.underwriting_screen(_star(spark, folder))

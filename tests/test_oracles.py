@@ -38,6 +38,8 @@ ORDERED = {
     "measure_payments_qoq": "issue_quarter",
     "risk_dash_kpis_by_grade": "grade",
     "vintage_curve": "issue_date",
+    "month_end_book": "month_end",
+    "forecast_repayments": "due_month",
     "underwriting_screen": "max_grade",
     "risk_drivers": "attribute",
     "risk_segments": "at_risk_pct",
