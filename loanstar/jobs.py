@@ -24,6 +24,7 @@ from loanstar.plans import bi, book, dashboards, migration, reports, requests, s
 from loanstar.session import new_output_dir
 from loanstar.sources import export as export_sources
 from loanstar.sources import load as load_sources
+from loanstar.sources.merge import merge_export
 from loanstar.sources.tables import read_table, table_path
 from loanstar.star import Star
 
@@ -352,6 +353,14 @@ def refresh_reports_from_export(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table_path(version, "outcome_by_grade")).orderBy("grade")
 
 
+def merge_export_into_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the export's new loans to the star in a new folder; returns every loan's keys and whether it is new."""
+    star, added = merge_export(_star(spark, folder), read_table(spark, folder, "loan_export"), new_output_dir(spark, "star"))
+    new = added.select("loan_id", F.lit(1).alias("is_new"))
+    keys = star.fact().select("loan_id", "date_key", "grade_key", "purpose_key", "ownership_key", "status_key")
+    return keys.join(new, "loan_id", "left").fillna(0, ["is_new"])
+
+
 def create_tables(spark: SparkSession, folder: str, database: str = "loan_star") -> DataFrame:
     """Recreate the six typed tables, empty, in a new folder; returns each with its rows and the rows waiting in ``folder``."""
     tables = load_sources.create_tables(spark, database, new_output_dir(spark, "tables"))

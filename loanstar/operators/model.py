@@ -105,12 +105,10 @@ def build_dim_ownership(export: DataFrame) -> DataFrame:
     return build_label_dimension(export, "home_ownership", "ownership_key")
 
 
-def build_dim_status(export: DataFrame, good: Iterable[str] = GOOD_STATUSES) -> DataFrame:
-    """Statuses with their risk flag: every status except the good ones is at risk."""
-    good_folded = [g.strip().lower() for g in good]
-    dim = build_label_dimension(export, "loan_status", "status_key")
-    is_good = F.lower("loan_status").isin(*good_folded)
-    return dim.select(
+def status_risk(statuses: DataFrame, good: Iterable[str] = GOOD_STATUSES) -> DataFrame:
+    """Keyed statuses with their risk flag: every status except the good ones is at risk."""
+    is_good = F.lower("loan_status").isin(*[g.strip().lower() for g in good])
+    return statuses.select(
         "status_key",
         "loan_status",
         F.when(is_good, 0).otherwise(1).cast("smallint").alias("is_risk"),
@@ -118,6 +116,11 @@ def build_dim_status(export: DataFrame, good: Iterable[str] = GOOD_STATUSES) ->
     )
 
 
+def build_dim_status(export: DataFrame, good: Iterable[str] = GOOD_STATUSES) -> DataFrame:
+    """The statuses of the export with their risk flag."""
+    return status_risk(build_label_dimension(export, "loan_status", "status_key"), good)
+
+
 # ---------------------------------------------------------------- derived columns
 
 

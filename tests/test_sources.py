@@ -198,3 +198,18 @@ def test_rejected_lines_name_every_reason(spark, odd):
     for column, (value, reasons) in faults.items():
         df = spark.createDataFrame([row], fit.schema).withColumn(column, F.lit(value).cast(fit.schema[column].dataType))
         assert {(r.reason, r.column_name) for r in df.select(F.inline(reject_reasons())).collect()} == reasons
+
+
+def test_merging_an_export_again_changes_nothing(spark, odd, tmp_path):
+    from loanstar.sources.merge import merge_export
+    from loanstar.star import Star
+
+    star, export = Star.read(spark, odd), read_table(spark, odd, "loan_export")
+    once, added = merge_export(star, export, str(tmp_path / "once"))
+    twice, again = merge_export(once, export, str(tmp_path / "twice"))
+    assert added.count() > 0 and again.count() == 0
+    assert once.fact().exceptAll(twice.fact()).count() == twice.fact().exceptAll(once.fact()).count() == 0
+    for name, dim in once.dims.items():
+        assert sorted(map(tuple, dim.collect())) == sorted(map(tuple, twice.dims[name].collect()))
+    labels = {r.purpose for r in once.dims["dim_purpose"].collect()}
+    assert labels > {r.purpose for r in star.dims["dim_purpose"].collect()} or len(labels) == star.dims["dim_purpose"].count()
