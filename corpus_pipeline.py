@@ -8,6 +8,9 @@ executor costs a part of one stage only.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,11 +75,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``."""
+def stages(spark: SparkSession, sf_dir: str) -> Iterator[tuple[str, DataFrame]]:
+    """The documents in ``sf_dir``, then the written result of each stage, by name."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    yield "documents", docs
     for name, stage in STAGES:
         path = new_output_dir(spark, name.replace(" ", "-"))
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        yield name, docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir``."""
+    for _, docs in stages(spark, sf_dir):
+        pass
     return docs
+
+
+def report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents, words and token ids after each stage, by source and language, in the order of the stages.
+
+    A document that the mix holds more than once counts as often. Words are null
+    once texts are encoded, and token ids are null before.
+    """
+    counts = []
+    for place, (name, docs) in enumerate(stages(spark, sf_dir)):
+        encoded = "token_ids" in docs.columns
+        counts.append(
+            docs.groupBy(F.lit(place).alias("step"), F.lit(name).alias("stage"), "source", "lang").agg(
+                F.count("*").alias("documents"),
+                (F.lit(None).cast("long") if encoded else F.sum(word_count())).alias("words"),
+                (F.sum("n_tokens") if encoded else F.lit(None).cast("long")).alias("token_ids"),
+            )
+        )
+    return reduce(DataFrame.unionByName, counts).orderBy("step", "source", "lang")
