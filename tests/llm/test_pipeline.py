@@ -38,3 +38,17 @@ def test_cut_characters_go_whole(spark):
     docs = spark.createDataFrame([(1, "x" + passage, "en", "web", 0), (2, "yy" + passage + "z", "en", "web", 0)], SCHEMA)
     left = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()}
     assert left[1][1] == len(left[1][0]) and left[2][0].startswith("yy") and left[2][0].endswith("z") and len(left[2][0]) < 10
+
+
+def test_report_counts_what_each_stage_keeps(spark, tmp_path):
+    clean = [" ".join(f"{w}{i}" for w in "some clean words of a text".split() for i in range(k, k + 20)) for k in range(40)]
+    rows = [(i, t, "en", "web", len(t)) for i, t in enumerate(clean)] + [(90, clean[0], "en", "book", 9), (91, "too short", None, "web", 9)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {}
+    for r in corpus_pipeline.report(spark, str(tmp_path)).collect():
+        found.setdefault(r.stage, []).append(r)
+    assert list(found) == ["documents", *(name for name, _ in corpus_pipeline.STAGES)]
+    documents = {stage: sum(r.documents for r in rows) for stage, rows in found.items()}
+    assert documents["documents"] == 42 > documents["quality rules"] > documents["near duplicates"] == documents["repeated passages"]
+    assert documents["mix"] == documents["encoding"] and all(r.words is None and r.token_ids > 0 for r in found["encoding"])
+    assert sum(r.words for r in found["documents"]) == sum(len(t.split()) for _, t, *_ in rows)
