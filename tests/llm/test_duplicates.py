@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from loanstar.llm.components import connected_components
-from loanstar.llm.near_duplicates import confirmed_forest, find_near_duplicates
+from loanstar.llm.near_duplicates import LIKELY_MARGIN, agreement, band_keys, confirmed_forest, find_near_duplicates, signatures
 from loanstar.llm.repeats import remove_repeats, suffix_orders
 
 
@@ -80,6 +80,34 @@ def test_near_duplicates_match_brute_force(spark, made_up_documents):
         assert got == _components(made_up_documents, percent)
 
 
+def _numbered(words):
+    return " ".join(f"w{w}" for w in words)
+
+
+def test_pairs_just_above_the_threshold_are_found(spark):
+    """Pairs of made-up texts of 304 words, of which 24 at the end differ: 276 of 324 shingles are common."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(1000):
+        words = rng.integers(0, 1 << 40, 328)
+        rows += [(2 * i, _numbered(words[:304])), (2 * i + 1, _numbered([*words[:280], *words[304:]]))]
+    got = find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 85).where("doc_id != component_id").collect()
+    assert all(r.component_id == r.doc_id - 1 for r in got)
+    assert len(got) >= 995
+
+
+def test_pages_of_one_template_are_told_apart_by_signature():
+    """Made-up shingle sets that share half of all shingles with each other rarely look alike enough for a full comparison."""
+    rng = np.random.default_rng(6)
+    template = rng.integers(0, 1 << 63, 200, dtype=np.uint64)
+    pages = [np.concatenate([template, rng.integers(0, 1 << 63, 100, dtype=np.uint64)]) for _ in range(500)]
+    signature = signatures(np.concatenate(pages), np.arange(0, 300 * 501, 300))
+    alike = agreement(signature, np.full(500, 300), 85)
+    assert (alike >= 0.85 - LIKELY_MARGIN).mean() < 0.002
+    meet = np.mean([keys == keys[:, None] for keys in band_keys(signature).T])  # half to the power of eight, and each page with itself
+    assert meet < 0.02
+
+
 def test_near_duplicates_with_odd_rows(spark):
     text = "one two three four five six seven"
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text)], "doc_id long, text string").selectExpr("*", "1 as cluster", "2 as bands")
