@@ -1,10 +1,11 @@
 """Writing crawled pages as WARC files and reading them back, on any file system that Spark writes to.
 
-An archive is a text table whose line separator is WARC's: records are rows, so
-files can be read in parallel and no file passes through one task as a whole.
-Payloads are framed in HTTP chunks, cut such that the words that open a record
-never stand in a payload. Long messages are split into segments of one record
-each, which the reader puts together again.
+An archive is a text table whose rows are cut at the words that open a record,
+so a file is streamed and never held as a whole. Where these words also stand
+within a record, as archives of other tools can have it, the stated length tells
+which rows belong together. Payloads written here are framed in HTTP chunks, cut
+such that those words never stand in them. Long messages are split into segments
+of one record each, which the reader puts together again.
 """
 
 from __future__ import annotations
@@ -12,16 +13,20 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+from collections import deque
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VERSION = b"WARC/1.1"
+OPENING = b"WARC/1."  # versions 1.0 and 1.1
+VERSION = OPENING + b"1"
 CHUNK_BYTES = 8192
 SEGMENT_BYTES = 32768
-_VERSION_PARTS = re.compile(rb"(?<=WARC)(?=/1\.1)")
+BATCH_BYTES = 500_000
+_OPENING_PARTS = re.compile(rb"(?<=WARC)(?=/1\.)")
 _RECORD = "record_id string, record_type string, page_id long, url string, refers_to long, payload_bytes long, payload_digest string, payload binary, complete boolean"
 
 
@@ -31,8 +36,8 @@ def digest(payload: bytes) -> str:
 
 
 def chunked(payload: bytes) -> bytes:
-    """``payload`` in chunked transfer framing, without the version line of a record anywhere."""
-    parts = _VERSION_PARTS.split(payload) if VERSION in payload else [payload]
+    """``payload`` in chunked transfer framing, without the opening of a record anywhere."""
+    parts = _OPENING_PARTS.split(payload) if OPENING in payload else [payload]
     chunks = [part[k : k + CHUNK_BYTES] for part in parts for k in range(0, len(part), CHUNK_BYTES)]
     return b"".join([*(b"%x\r\n%s\r\n" % (len(c), c) for c in chunks), b"0\r\n\r\n"])
 
@@ -132,50 +137,107 @@ def _headers(lines: bytes) -> dict[str, str]:
     return {name.strip().lower().decode("latin-1"): value.strip().decode("utf-8", "replace") for name, _, value in pairs}
 
 
-def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Records with their headers and the block that they hold."""
-    for batch in batches:
-        out = []
-        for value in batch.column(0).to_pylist():
-            head, _, block = value.partition(b"\r\n\r\n")
-            h = _headers(head)
-            length = int(h["content-length"])
-            out.append((h.get("warc-segment-origin-id", h.get("warc-record-id")), int(h.get("warc-segment-number", 1)), h.get("warc-segment-total-length"), head, block[:length]))
+def _number(text: str | None) -> int | None:
+    """A header's whole number; null if it isn't one."""
+    return int(text) if text and re.fullmatch("-?[0-9]{1,18}", text) else None
+
+
+def whole_records(parts: Iterator[bytes]) -> Iterator[bytes]:
+    """Records of one file, without their opening, from its bytes cut at every ``OPENING``.
+
+    A record ends where its stated length says. If no cut is there, the length
+    is wrong: the record is given back as far as the next opening, and reading
+    goes on from that.
+    """
+    again: deque[bytes] = deque()
+    held: list[bytes] = []
+    size, end = 0, None
+    while True:
+        part = again.popleft() if again else next(parts, None)
+        if part is None and not held:
+            return
+        if part is not None:
+            if not held and not part.strip():
+                continue
+            size += len(part) + (len(OPENING) if held else 0)
+            held.append(part)
+            if end is None and b"\r\n\r\n" in part:
+                head = OPENING.join(held).partition(b"\r\n\r\n")[0]
+                end = len(head) + 4 + max(0, _number(_headers(head).get("content-length")) or 0)
+            if end is None or size < end:
+                continue
+            record = OPENING.join(held)
+            if len(held) == 1 or not record[end:].strip():
+                yield record[:end]
+                held, size, end = [], 0, None
+                continue
+        yield held[0]
+        again.extendleft(reversed(held[1:]))
+        held, size, end = [], 0, None
+
+
+def _parse(segments: bool):
+    """Records with their headers and the block that they hold: those in several segments, or all others."""
+
+    def table(out: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), _PARTS)], schema=_PARTS)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        out, size = [], 0
+        for _, parts in groupby(rows, key=lambda row: row[0]):
+            for record in whole_records(value for _, value in parts):
+                head, _, block = record.partition(b"\r\n\r\n")
+                h = _headers(head)
+                origin = h.get("warc-segment-origin-id", h.get("warc-record-id"))
+                if segments != (origin is not None and "warc-segment-number" in h):
+                    continue
+                out.append((origin, _number(h.get("warc-segment-number")) or 1, _number(h.get("warc-segment-total-length")), head, block))
+                size += len(record)
+                if size > BATCH_BYTES:
+                    yield table(out)
+                    out, size = [], 0
         if out:
-            origin, number, total, heads, blocks = zip(*out)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(origin, pa.string()), pa.array(number, pa.int32()), pa.array([t and int(t) for t in total], pa.int64()), pa.array(heads, pa.binary()), pa.array(blocks, pa.binary())],
-                ["origin", "number", "total", "head", "block"],
-            )
+            yield table(out)
+
+    return run
+
+
+_PARTS = pa.schema([("origin", pa.string()), ("number", pa.int32()), ("total", pa.int64()), ("head", pa.binary()), ("block", pa.binary())])
+
+
+def _page(origin: str | None, parts: list[dict]) -> tuple:
+    """The row of a record whose segments stand together in order."""
+    h = _headers(parts[0]["head"])
+    kind, given = h.get("warc-type"), h.get("warc-payload-digest", "")
+    message = b"".join(p["block"] for p in parts)
+    whole = [p["number"] for p in parts] == list(range(1, len(parts) + 1))
+    whole = whole and all(_number(_headers(p["head"]).get("content-length")) == len(p["block"]) for p in parts)
+    if "warc-segment-number" in h:
+        whole = whole and parts[-1]["total"] == len(message)
+    http, body = {}, message
+    if h.get("content-type", "").lower().startswith("application/http"):
+        status, _, body = message.partition(b"\r\n\r\n")
+        http = _headers(status)
+    payload = None
+    if kind == "revisit":
+        size, found = _number(http.get("content-length")), given.removeprefix("sha1:") or None
+    else:
+        try:
+            payload = dechunked(body) if http.get("transfer-encoding", "").lower() == "chunked" else body
+        except ValueError:
+            whole = False
+        size, found = (None, None) if payload is None else (len(payload), digest(payload))
+        # Some tools take the digest before the chunked framing is decoded.
+        if given.startswith("sha1:"):
+            whole = whole and given[5:].upper() in (found, digest(body))
+    url = h["warc-target-uri"].strip("<>") if "warc-target-uri" in h else None
+    return origin, kind, _number(h.get("x-page-id")), url, _number(h.get("x-refers-to-page-id")), size, found, payload, whole
 
 
 def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages from records whose segments stand together in order."""
     for batch in batches:
-        out = []
-        for row in batch.to_pylist():
-            parts = row["parts"]
-            h = _headers(parts[0]["head"])
-            message = b"".join(p["block"] for p in parts)
-            whole = [p["number"] for p in parts] == list(range(1, len(parts) + 1))
-            if "warc-segment-number" in h:
-                whole = whole and parts[-1]["total"] == len(message)
-            status, _, body = message.partition(b"\r\n\r\n")
-            http = _headers(status)
-            given = h.get("warc-payload-digest", "").removeprefix("sha1:") or None
-            payload = None
-            if h["warc-type"] == "revisit":
-                size, found = int(http["content-length"]) if "content-length" in http else None, given
-            else:
-                try:
-                    payload = dechunked(body) if http.get("transfer-encoding", "").lower() == "chunked" else body
-                except ValueError:
-                    whole = False
-                size, found = (None, None) if payload is None else (len(payload), digest(payload))
-                whole = whole and given in (None, found)
-            page, refers = (int(h[k]) if k in h else None for k in ("x-page-id", "x-refers-to-page-id"))
-            url = h["warc-target-uri"].strip("<>") if "warc-target-uri" in h else None
-            out.append((row["origin"], h["warc-type"], page, url, refers, size, found, payload, whole))
+        out = [_page(row["origin"], row["parts"]) for row in batch.to_pylist()]
         if out:
             names = [part.split()[0] for part in _RECORD.split(", ")]
             kinds = [pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.bool_()]
@@ -183,23 +245,22 @@ def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per captured page of the WARC files in ``path``.
+    """One row per record of the WARC files (1.0 or 1.1, gzipped or not) in ``path``.
 
     Continuation records are grouped by the record that they continue, put in
     the order of their segment numbers and checked against the total length;
-    then the chunked framing is decoded. ``complete`` is false where a segment
-    is missing, the framing is broken or the payload doesn't match its digest.
-    A revisit has no payload; its size and digest are those of the full one.
+    then the chunked framing is decoded. ``complete`` is false where a record is
+    shorter than it says, a segment is missing, the framing is broken or the
+    payload doesn't match its digest. A revisit has no payload; its size and
+    digest are those of the full one. ``page_id`` and ``refers_to`` are null in
+    archives of other tools. Spark may split files that aren't gzipped; a record
+    that is cut there because its payload holds the opening of a record is
+    reported as incomplete.
     """
-    values = spark.read.option("lineSep", VERSION.decode() + "\r\n").text(path).where("length(value) > 0")
+    values = spark.read.option("lineSep", OPENING.decode()).text(path).select("_metadata.file_path", F.col("value").cast("binary"))
     fields = "origin string, number int, total long, head binary, block binary"
-    segmented = F.instr(F.substring_index("value", "\r\n\r\n", 1), "WARC-Segment-Number:") > 0
     part = F.struct("number", "total", "head", "block")
-
-    def records(condition):
-        return values.where(condition).select(F.col("value").cast("binary")).mapInArrow(_parse, fields)
-
     # Only records in several segments need a shuffle.
-    single = records(~segmented).select("origin", F.array(part).alias("parts"))
-    joined = records(segmented).groupBy("origin").agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    single = values.mapInArrow(_parse(False), fields).select("origin", F.array(part).alias("parts"))
+    joined = values.mapInArrow(_parse(True), fields).groupBy("origin").agg(F.sort_array(F.collect_list(part)).alias("parts"))
     return single.union(joined).mapInArrow(_decode, _RECORD)

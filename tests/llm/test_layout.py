@@ -1,11 +1,13 @@
 """Archives, mixing, sharding and vector links."""
 
+import gzip
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from loanstar.llm.archives import chunked, dechunked, digest, read_archives, write_archives
+from loanstar.llm.archives import chunked, dechunked, digest, read_archives, whole_records, write_archives
 from loanstar.llm import jobs
 from loanstar.llm.jobs import source_targets
 from loanstar.llm.mixing import mix_sources, mixed_rows, split_quotas
@@ -19,6 +21,48 @@ def test_chunked_framing_round_trip():
         assert dechunked(body) == payload and b"WARC/1.1" not in body
 
 
+def _made_up_record(version, kind, number, block, length=None, extra=b""):
+    head = b"WARC/%s\r\nWARC-Type: %s\r\nWARC-Record-ID: <urn:x:%d>\r\n%sContent-Length: %d" % (version, kind, number, extra, len(block) if length is None else length)
+    return head + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("compressed", [True, False])
+def test_archives_of_other_tools_give_every_record(spark, tmp_path, compressed):
+    """Invented archives: both versions, openings within payloads, a record that is too short and one with a wrong length."""
+    http = b"Content-Type: application/http\r\n"
+    inner = b"see WARC/1.1\r\nWARC-Type: response\r\n\r\nWARC/1.0WARC/1.0"
+    page = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n5\r\nhello\r\n0\r\n\r\n"
+    records = [
+        _made_up_record(b"1.0", b"warcinfo", 1, b"software: made up"),
+        _made_up_record(b"1.0", b"response", 2, page, extra=http),
+        _made_up_record(b"1.1", b"resource", 3, inner),
+        _made_up_record(b"1.1", b"resource", 4, b"too long a length", length=40),
+        _made_up_record(b"1.0", b"resource", 5, b""),
+        _made_up_record(b"1.0", b"resource", 6, b"cut off", length=5000),
+    ]
+    (tmp_path / "in").mkdir()
+    name = "a.warc.gz" if compressed else "a.warc"
+    data = b"".join(records)
+    (tmp_path / "in" / name).write_bytes(gzip.compress(data) if compressed else data)
+    (tmp_path / "in" / f"b{name}").write_bytes(gzip.compress(records[0]) if compressed else records[0])
+    got = sorted((r.record_id, r.record_type, r.payload and bytes(r.payload), r.complete) for r in read_archives(spark, str(tmp_path / "in")).collect())
+    assert [g[:2] + g[3:] for g in got] == [
+        ("<urn:x:1>", "warcinfo", True),
+        ("<urn:x:1>", "warcinfo", True),
+        ("<urn:x:2>", "response", True),
+        ("<urn:x:3>", "resource", True),
+        ("<urn:x:4>", "resource", False),
+        ("<urn:x:5>", "resource", True),
+        ("<urn:x:6>", "resource", False),
+    ]
+    assert (got[2][2], got[3][2]) == (b"hello", inner)
+
+
+def test_records_without_headers_are_given_back():
+    assert list(whole_records(iter([b"", b"1\r\nno end", b"0 of headers"]))) == [b"1\r\nno end", b"0 of headers"]
+    assert list(whole_records(iter([]))) == []
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "".join(random.Random(1).choice("abcdefgh <>\r\n") for _ in range(200_000)) + "é"
     rows = [(1, "http://a/WARC/1.1", big), (2, "http://b/\r\nx", "WARC/1.1\r\n\r\n\r\nWARC/1.1\r\n"), (3, None, "same"), (7, "u", "same"), (5, "v", "same")]
