@@ -10,6 +10,7 @@ too few documents for that, all of its language are the measure, or all there ar
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ LEAST_DOCS = 300  # a group with fewer that pass the base rules is judged by all
 # have much longer tails than a normal distribution, for which 10 would leave out one in 100,000.
 FAR = 150.0
 FEATURES = ["f0", "f1", "f2", "f3"]
+PAIRS = [(i, j) for i in range(len(FEATURES)) for j in range(i, len(FEATURES))]
 # Where nearly all documents of a group are alike in a feature, deviations below these are still ordinary.
 LEAST_SPREAD = [0.1, 0.15, 0.15, 0.15]
 
@@ -142,6 +144,54 @@ def _groups(stats: DataFrame) -> DataFrame:
     return stats.join(groups, F.col("lang").eqNullSafe(F.col("__lang")) & F.col("source").eqNullSafe(F.col("__source"))).drop("__lang", "__source")
 
 
+def _first_estimates(sound: DataFrame) -> DataFrame:
+    """Several starting points for each group, all centred on the medians: ``__group``, ``start``, means and covariances.
+
+    The spread around the medians is measured by the median deviations alone,
+    by values with damped tails, and by the directions in which documents lie.
+    Far documents have little weight in each, in different ways.
+    """
+    size = range(len(FEATURES))
+    middle = sound.groupBy("__group").agg(*(F.percentile_approx(f, 0.5, 1000).alias(f"m{i}") for i, f in enumerate(FEATURES)))
+    deviations = (F.percentile_approx(F.abs(F.col(f) - F.col(f"m{i}")), 0.5, 1000) for i, f in enumerate(FEATURES))
+    spread = sound.join(middle, "__group").groupBy("__group", *(f"m{i}" for i in size))
+    spread = freeze(spread.agg(*(F.greatest(d, F.lit(0.05)).alias(f"d{i}") for i, d in enumerate(deviations))))
+
+    scaled = [(F.col(f) - F.col(f"m{i}")) / F.col(f"d{i}") for i, f in enumerate(FEATURES)]
+    length = F.sqrt(sum((z * z for z in scaled), F.lit(1e-12)))
+    shapes = {"t": [F.tanh(z) for z in scaled], "s": [z / length for z in scaled]}
+    moments = (F.avg(y[i] * y[j]).alias(f"{k}{i}{j}") for k, y in shapes.items() for i, j in PAIRS)
+    known = ["__group", *(f"{c}{i}" for c in "md" for i in size)]
+    shaped = freeze(sound.join(spread, "__group").groupBy(*known).agg(*moments))
+    starts = []
+    for k in ("d", *shapes):
+        moment = {(i, j): F.lit(float(i == j)) if k == "d" else F.col(f"{k}{i}{j}") for i, j in PAIRS}
+        covariances = (((moment[i, j]) * F.col(f"d{i}") * F.col(f"d{j}")).alias(f"c{i}{j}") for i, j in PAIRS)
+        starts.append(shaped.select("__group", F.lit(k).alias("start"), *(f"m{i}" for i in size), *covariances))
+    return reduce(DataFrame.union, starts)
+
+
+def robust_estimates(sound: DataFrame) -> DataFrame:
+    """The minimum covariance determinant estimate of each ``__group``: means, covariances and their factor.
+
+    From every starting point, the estimate is moved to the ``CORE`` share of
+    documents nearest to it, several times; the one with the smallest
+    determinant is kept.
+    """
+    estimate, distance = freeze(_with_factor(_first_estimates(sound))), _distance()
+    key = ["__group", "start"]
+    for _ in range(STEPS):
+        near = sound.join(estimate, "__group").select(*key, *FEATURES, distance.alias("distance"))
+        cut = near.groupBy(*key).agg(F.percentile_approx("distance", CORE, 1000).alias("cut"))
+        core = near.join(cut, key).where("distance <= cut").groupBy(*key)
+        means = (F.avg(f).alias(f"m{i}") for i, f in enumerate(FEATURES))
+        estimate = freeze(_with_factor(core.agg(*means, *(F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c{i}{j}") for i, j in PAIRS))))
+    determinant = reduce(lambda x, y: x * y, (F.col(f"l{i}{i}") for i in range(len(FEATURES))))
+    others = [c for c in estimate.columns if c not in key]
+    best = estimate.groupBy("__group").agg(F.min(F.struct(determinant.alias("determinant"), "start", *others)).alias("best"))
+    return best.select("__group", *(f"best.{c}" for c in others))
+
+
 def judge_quality(docs: DataFrame, base_failed: Column | None = None) -> DataFrame:
     """One row per row of ``docs`` with its statistics, ``base_failed`` and ``kept``.
 
@@ -160,27 +210,8 @@ def judge_quality(docs: DataFrame, base_failed: Column | None = None) -> DataFra
     stats = freeze(_groups(stats).withColumns(_features()))
     sound = stats.where(~F.col("base_failed")).select(F.explode("__part_of").alias("__group"), *FEATURES)
 
-    # The first subset: documents near the medians, in units of the median deviation.
-    middle = sound.groupBy("__group").agg(*(F.percentile_approx(f, 0.5, 1000).alias(f"m_{f}") for f in FEATURES))
-    spread = sound.join(middle, "__group").groupBy("__group")
-    spread = spread.agg(
-        *(F.first(f"m_{f}").alias(f"m{i}") for i, f in enumerate(FEATURES)),
-        *(F.greatest(F.percentile_approx(F.abs(F.col(f) - F.col(f"m_{f}")), 0.5, 1000), F.lit(0.05)).alias(f"d{i}") for i, f in enumerate(FEATURES)),
-    )
-    size = range(len(FEATURES))
-    pairs = [(i, j) for i in size for j in size if i <= j]
-    centre = [F.col(f"m{i}") for i in size]
-    estimate = freeze(
-        _with_factor(spread.select("__group", *centre, *((F.pow(f"d{i}", F.lit(2)) if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i, j in pairs)))
-    )
+    estimate = robust_estimates(sound)
     distance = _distance()
-
-    for _ in range(STEPS):
-        near = sound.join(estimate, "__group").select("__group", *FEATURES, distance.alias("distance"))
-        cut = near.groupBy("__group").agg(F.percentile_approx("distance", CORE, 1000).alias("cut"))
-        core = near.join(cut, "__group").where("distance <= cut").groupBy("__group")
-        means = (F.avg(f).alias(f"m{i}") for i, f in enumerate(FEATURES))
-        estimate = freeze(_with_factor(core.agg(*means, *(F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c{i}{j}") for i, j in pairs))))
     usual = sound.join(estimate, "__group").groupBy("__group").agg(F.greatest(F.percentile_approx(distance, 0.5, 1000), F.lit(1.0)).alias("usual"))
     judged = stats.join(estimate.join(usual, "__group"), "__group", "left").withColumn("distance", distance / F.col("usual"))
     return judged.select("doc_id", *counts, "base_failed", (~F.col("base_failed") & F.coalesce(F.col("distance") <= FAR, F.lit(True))).alias("kept"), "distance")

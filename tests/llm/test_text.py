@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loanstar.llm.byte_pairs import SPLIT_PATTERN, decode_tokens, encode_tokens
 from loanstar.llm.lattice_scores import Lattice, _by_length, score_documents
 from loanstar.llm.main_text import Page, extract_main_text
-from loanstar.llm.quality_rules import judge_quality, text_statistics
+from loanstar.llm.quality_rules import CORE, FEATURES, LEAST_SPREAD, judge_quality, robust_estimates, text_statistics
 from loanstar.llm.vocabulary import vocabulary_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -198,6 +198,29 @@ def test_quality_verdicts_agree_with_labels(spark, tables):
     assert shares[1] > 0.99 and shares[0] < 0.05
 
 
+def test_estimates_have_the_determinant_of_a_search_over_many_random_starts(spark):
+    """Made-up statistics that hang together, a fifth of them in a far cluster."""
+    rng = np.random.default_rng(4)
+    mixing = rng.normal(size=(4, 4))
+    x = np.concatenate([rng.normal(size=(800, 4)) @ mixing, rng.normal(size=(200, 4)) * 0.3 + [6, -6, 6, -6]])
+    got = robust_estimates(spark.createDataFrame([("g", *map(float, row)) for row in x], ["__group", *FEATURES])).collect()[0]
+
+    def fitted(rows):
+        return rows.mean(0), np.cov(rows.T, bias=True) + np.diag(np.square(LEAST_SPREAD))
+
+    best = np.inf
+    for _ in range(200):
+        mean, cov = fitted(x[rng.choice(len(x), 6, replace=False)])
+        for _ in range(20):
+            off = x - mean
+            near = np.argsort(np.einsum("ij,ij->i", off @ np.linalg.inv(cov), off))[: int(CORE * len(x))]
+            mean, cov = fitted(x[near])
+        best = min(best, np.linalg.det(cov))
+    found = np.prod([got[f"l{i}{i}"] for i in range(4)]) ** 2
+    assert found < 1.1 * best
+    assert np.abs([got[f"m{i}"] for i in range(4)]).max() < 0.5  # the cluster has no part in it
+
+
 def test_quality_of_few_and_odd_rows(spark):
     text = " ".join(f"w{i}" for i in range(60))
     docs = spark.createDataFrame([(1, text, None, "s"), (1, text, None, "s"), (None, None, "en", None)], "doc_id long, text string, lang string, source string")
