@@ -10,9 +10,10 @@ their rank among those of their length.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from loanstar.session import new_output_dir
 
@@ -29,7 +31,24 @@ from .frames import text_chunks
 WORD_VOCABULARY = "word_bpe_49k.json"
 KEPT_WORDS = 400_000  # beyond twice as many, words that weren't met lately are forgotten
 LINE_WORDS = 200
-CLOSING = ".,;:!?"
+LETTERS = "".join(c for c in map(chr, range(97, 256)) if c.islower() and c not in "ªµº")
+CAPITALS = "".join(c for c in map(chr, range(65, 377)) if c not in LETTERS and c.lower() in LETTERS)
+
+
+def _letter_tokenizer(tokenizer: Tokenizer) -> Tokenizer | None:
+    """``tokenizer`` for words of ``LETTERS`` alone, without the rules that leave these as they are.
+
+    None unless it is one that lower-cases, keeps letters together and marks the end of a word in its last token.
+    """
+    normalizer, splitter, model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
+    if not (normalizer and splitter and getattr(model, "end_of_word_suffix", None)):
+        return None
+    to_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+    if normalizer.normalize_str(CAPITALS + LETTERS) != CAPITALS.lower() + LETTERS or splitter.pre_tokenize_str(LETTERS) != to_bytes.pre_tokenize_str(LETTERS):
+        return None
+    letters = Tokenizer(model)
+    letters.pre_tokenizer = Sequence([WhitespaceSplit(), to_bytes])
+    return letters
 
 
 class WordTokens:
@@ -41,46 +60,71 @@ class WordTokens:
     def __init__(self, description: str):
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.letters = _letter_tokenizer(self.tokenizer)
+        self.is_word = re.compile(f"[{LETTERS}]+").fullmatch if self.letters else lambda word: None
+        if self.letters:
+            vocabulary, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
+            self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.recent: dict[str, bytes] = {"": b""}
         self.older: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> None:
-        if len(self.recent) > KEPT_WORDS:
-            self.older, self.recent = self.recent, {"": b""}
-        known = {word: self.older[word] for word in words if word in self.older}
-        self.recent.update(known)
-        # Letters are one part for the tokenizer and the signs that close them another, so such words are found again in a line of them.
-        plain, other = [], []
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of words of ``LETTERS``, many in a line."""
+        lines = [" ".join(words[k : k + LINE_WORDS]) for k in range(0, len(words), LINE_WORDS)]
+        ids = np.array([i for coded in self.letters.encode_batch_fast(lines, add_special_tokens=False) for i in coded.ids], "<u4")
+        at = [0, *((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()]
+        data = ids.tobytes()
+        return (data[a:b] for a, b in zip(at, at[1:]))
+
+    def _fold(self, text: str) -> str:
+        """``text`` in lower case if the vocabulary has no other and all its letters have a simple one, so that fewer words differ."""
+        if self.letters:
+            try:
+                text.encode("latin-1")
+            except UnicodeEncodeError:
+                return text
+            return text.lower()
+        return text
+
+    def _learn(self, words: set[str]) -> None:
+        recent, older = self.recent, self.older
+        # A word in capitals or with signs that close it has the ids of its letters and those of the signs.
+        parts, new, other = [], {}, {}
         for word in words:
-            if word not in known:
-                (plain if word.rstrip(CLOSING).isalpha() else other).append(word)
-        for k in range(0, len(plain), LINE_WORDS):
-            line = plain[k : k + LINE_WORDS]
-            coded = self.tokenizer.encode(" ".join(line), add_special_tokens=False)
-            parts = np.array(coded.word_ids)
-            begins = np.flatnonzero(np.diff(parts, prepend=-1))
-            first = [0, *accumulate(1 if word.isalpha() else 2 for word in line)]
-            if len(begins) != first[-1]:  # a letter that the tokenizer takes apart
-                other += line
+            if word in older:
+                recent[word] = older[word]
                 continue
-            at = (np.append(begins, len(parts))[first] * 4).tolist()
-            data = np.array(coded.ids, "<u4").tobytes()
-            self.recent.update(zip(line, (data[a:b] for a, b in zip(at, at[1:]))))
-        coded = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
-        self.recent.update(zip(other, (np.array(c.ids, "<u4").tobytes() for c in coded)))
+            bare = word.rstrip(punctuation)
+            letters = bare.lower()
+            if self.is_word(letters):
+                sign = word[len(bare) :]
+                if letters not in recent:
+                    if letters in older:
+                        recent[letters] = older[letters]
+                    else:
+                        new[letters] = None
+                if sign not in recent:
+                    other[sign] = None
+                if letters != word:
+                    parts.append((word, letters, sign))
+            else:
+                other[word] = None
+        if new:
+            recent.update(zip(new, self._encode_words(list(new)), strict=True))
+        coded = self.tokenizer.encode_batch_fast(list(other), add_special_tokens=False)
+        recent.update(zip(other, (np.array(c.ids, "<u4").tobytes() for c in coded)))
+        for word, letters, sign in parts:
+            recent[word] = recent[letters] + recent[sign]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        words = list(chain.from_iterable(split))
-        codes = list(map(self.recent.get, words))
-        missing = [i for i, code in enumerate(codes) if code is None]
-        if missing:
-            self._learn(list(dict.fromkeys(words[i] for i in missing)))
-            for i in missing:
-                codes[i] = self.recent[words[i]]
-        ends = [0, *accumulate(map(len, split))]
-        return [b"".join(codes[a:b]) for a, b in zip(ends, ends[1:])]
+        if len(self.recent) > KEPT_WORDS:
+            self.older, self.recent = self.recent, {"": b""}
+        split = [self._fold(text).replace("\n", " ").split(" ") for text in texts]
+        self._learn(set().union(*split).difference(self.recent))
+        code = self.recent.__getitem__
+        return [b"".join(map(code, words)) for words in split]
 
 
 @lru_cache(maxsize=1)

@@ -30,6 +30,16 @@ def test_words_are_encoded_as_whole_texts_are(description):
         assert [np.frombuffer(ids, "<u4").tolist() for ids in coder.encode(texts)] == [_library_ids(description, t) for t in texts]
 
 
+def test_a_word_is_encoded_once_for_all_its_forms(description):
+    texts = ["harbour Harbour, HARBOUR! (harbour) harbour***", "Élan élan. don't \u201cHARBOUR HARBOUR?! İzmir ΣΑΣ", "µ ÿ Ÿ ß ẞ Ñandú..."]
+    coder, met = WordTokens(description), []
+    encode_words = coder._encode_words
+    coder._encode_words = lambda words: met.extend(words) or encode_words(words)
+    for text in texts:
+        assert np.frombuffer(coder.encode([text])[0], "<u4").tolist() == _library_ids(description, text)
+    assert sorted(met) == sorted({"harbour", "élan", "ÿ", "ß", "ñandú"})
+
+
 def _places(counts, size):
     """Sequence and offset of each document of the plan, and its length."""
     out = []
