@@ -8,11 +8,13 @@ leftmost pair of lowest rank.
 from __future__ import annotations
 
 import heapq
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from .frames import text_chunks
@@ -24,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 NONE = np.iinfo(np.int64).max
 # Longer pieces (rare: words have no such length) merge by a heap, as rounds cost their length squared.
 MATRIX_BYTES = 64
-KEPT_PIECES = 400_000  # encoded pieces that a task remembers; it starts afresh beyond
+KEPT_PIECES = 400_000  # encoded pieces that a worker remembers; it starts afresh beyond
 
 
 class BytePairs:
@@ -135,6 +137,17 @@ class BytePairs:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+_coders: dict[str, BytePairs] = {}
+
+
+def _kept_coder(vocabulary: str, ranks: Broadcast) -> BytePairs:
+    """The encoder that a Python worker keeps from task to task, with the pieces that it knows."""
+    if vocabulary not in _coders:
+        _coders.clear()
+        _coders[vocabulary] = BytePairs(ranks.value)
+    return _coders[vocabulary]
+
+
 def encode_tokens(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Encode every whole ``text`` of ``docs`` without special tokens.
 
@@ -146,10 +159,11 @@ def encode_tokens(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(spark, ranks_path or vocabulary_path()))
+    vocabulary = uuid.uuid4().hex
     columns = [c for c in docs.columns if c not in ("token_ids", "n_tokens")]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = BytePairs(ranks.value)
+        coder = _kept_coder(vocabulary, ranks)
         for rows, texts in text_chunks(batches):
             ids = coder.encode([t.decode("utf-8", "replace") for t in texts])
             yield pa.RecordBatch.from_arrays(

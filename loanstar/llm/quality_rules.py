@@ -47,8 +47,9 @@ def _repeated_words(words: Column) -> Column:
 
     def windows(w: Column) -> Column:
         bits = F.length(F.bin(F.size(w)))
-        mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
+        return _let(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1, lambda mask: repeated_in(w, mask))
 
+    def repeated_in(w: Column, mask: Column) -> Column:
         def packed(i: Column) -> Column:
             h = F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2))
             return h.bitwiseAND(F.bitwise_not(mask)).bitwiseOR(i.cast("long"))
@@ -67,7 +68,7 @@ def _repeated_words(words: Column) -> Column:
         places = F.transform(found, lambda x: F.array(*(x.bitwiseAND(mask) + k for k in range(3))))
         return F.when(F.size(w) < 3, 0).otherwise(F.size(F.array_distinct(F.flatten(places))))
 
-    return _let(words, windows).cast("long")
+    return windows(words).cast("long")
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -77,17 +78,23 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     ``n_repeat_words`` the words in three-word windows found twice or more.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    words = F.filter(F.split(text, SPACE + "+"), lambda w: w != "")
+    words = F.array_remove(F.split(text, SPACE + "+"), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return docs.withColumns(
+    counts = _let(
+        words,
+        lambda w: F.struct(
+            F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"), _repeated_words(w).alias("n_repeat_words")
+        ),
+    )
+    return docs.withColumn("__counts", counts).withColumns(
         {
-            "n_words": F.regexp_count(text, F.lit(WORD)).cast("long"),
-            "word_chars": (F.length(text) - F.regexp_count(text, F.lit(SPACE))).cast("long"),
+            "n_words": F.col("__counts.n_words"),
+            "word_chars": F.col("__counts.word_chars"),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)).cast("long"),
             "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-            "n_repeat_words": _repeated_words(words),
+            "n_repeat_words": F.col("__counts.n_repeat_words"),
         }
-    )
+    ).drop("__counts")
 
 
 def _features() -> dict[str, Column]:
