@@ -25,9 +25,9 @@ DEFAULT_INCOME_CAP = 250000
 GOOD_STATUSES = ("Current",)
 
 
-def first_export_lines(export: DataFrame) -> DataFrame:
-    """Per loan, its line with the lowest batch_id, then line_no."""
-    return first_per_key(export, ["loan_id"], ["batch_id", "line_no"])
+def first_export_lines(export: DataFrame, whole: bool = False) -> DataFrame:
+    """Per loan, its line with the lowest batch_id, then line_no; ``whole`` if all columns will be read."""
+    return first_per_key(export, ["loan_id"], ["batch_id", "line_no"], whole)
 
 
 def parse_issue_month(c: Column | str = "issue_d") -> Column:

@@ -63,8 +63,8 @@ def merge_export(
     the fact's types are NULL.  Merging the same export again adds nothing.
     """
     spark = export.sparkSession
-    existing = star.fact()
-    lines = first_export_lines(export).join(existing.select("loan_id"), "loan_id", "left_anti")
+    existing = star.fact(whole=True)
+    lines = first_export_lines(export, whole=True).join(existing.select("loan_id"), "loan_id", "left_anti")
     judged = write_table(_reasons(star.dims["dim_grade"], lines), table_path(target, "judged_lines"))
     write_table(judged.select("loan_id", F.explode("reasons").alias("reason")), table_path(target, "rejects"))
     fit = judged.where(F.size("reasons") == 0).drop("reasons")
@@ -74,7 +74,6 @@ def merge_export(
     dims |= {"dim_grade": star.dims["dim_grade"], "dim_date": star.dims["dim_date"].unionByName(conform(months, SCHEMAS["dim_date"]))}
     dims = {name: write_table(dim, table_path(target, name)) for name, dim in dims.items()}
 
-    keyed = key_fact(fit, dims, cap).select([F.col(n).try_cast(t).alias(n) for n, t in columns_of(LOAN_FACTS)])
-    added = write_table(keyed, table_path(target, "added_loans"))
+    added = key_fact(fit, dims, cap).select([F.col(n).try_cast(t).alias(n) for n, t in columns_of(LOAN_FACTS)])
     write_fact(existing.unionByName(added), target)
     return Star.read(spark, target, loaded=True), added

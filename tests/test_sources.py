@@ -213,3 +213,14 @@ def test_merging_an_export_again_changes_nothing(spark, odd, tmp_path):
         assert sorted(map(tuple, dim.collect())) == sorted(map(tuple, twice.dims[name].collect()))
     labels = {r.purpose for r in once.dims["dim_purpose"].collect()}
     assert labels > {r.purpose for r in star.dims["dim_purpose"].collect()} or len(labels) == star.dims["dim_purpose"].count()
+
+
+def test_first_rows_are_the_same_when_shuffled_whole(spark):
+    from loanstar.operators.dedup import first_per_key
+
+    rows = spark.createDataFrame([(1, 2, "b", None), (1, 1, None, 5.0), (1, 1, None, 5.0), (2, 7, "c", 1.0), (None, 3, "d", 2.0)], "id long, line int, a string, b double")
+    by_column, whole = (first_per_key(rows, ["id"], ["line"], whole=w) for w in (False, True))
+    assert whole.columns == by_column.columns
+    assert sorted(map(str, whole.collect())) == sorted(map(str, by_column.collect()))
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (by_column, whole)]
+    assert [plan.count("min_by(") for plan in plans] == [3, 1]
