@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from loanstar.llm.components import connected_components
+from loanstar.llm import components
+from loanstar.llm.components import connected_components, smallest_reachable
 from loanstar.llm.near_duplicates import LIKELY_MARGIN, agreement, band_keys, confirmed_forest, find_near_duplicates, signatures
 from loanstar.llm.repeats import remove_repeats, suffix_orders
 
@@ -125,6 +126,42 @@ def test_components_of_chains_and_hubs(spark):
     assert got == {**{i: 0 for i in range(1, 31)}, **{i: 500 for i in range(501, 560)}}
 
 
+def test_components_of_a_small_table_take_few_tasks_whatever_the_number_of_partitions(spark):
+    """Every task writes files for its shuffle, even if it has no rows."""
+    settings = {"spark.sql.shuffle.partitions": "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    context = spark.sparkContext
+    links = spark.createDataFrame([(i, i + 1) for i in range(60)], "a long, b long").repartition(20)
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        context.setJobGroup("components", "components of a chain")
+        assert {r.component for r in connected_components(links).collect()} == {0}
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("components") for s in tracker.getJobInfo(job).stageIds}
+    assert 0 < sum(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info) < 1000
+
+
+def test_components_of_random_links_over_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(components, "TASK_LINKS", 50)
+    rng = np.random.default_rng(4)
+    links = rng.integers(0, 400, (300, 2))
+    least = np.arange(400)
+    for _ in range(400):
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    expected = {i: int(c) for i, c in enumerate(least) if i != c}
+    assert dict(zip(*(x.tolist() for x in smallest_reachable(*links.T)))) == expected
+    rows = spark.createDataFrame(links.tolist(), "a long, b long").repartition(7)
+    found = connected_components(rows).collect()
+    assert len(found) == len(expected)
+    assert {r.node: r.component for r in found} == expected
+
+
 def test_similar_sets_are_compared_though_their_signatures_differ_much():
     signature = np.zeros((2, 64), np.uint8)
     signature[1, :26] = 1
