@@ -18,6 +18,7 @@ from string import punctuation
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -95,6 +96,9 @@ class WordTokens:
             if word in older:
                 recent[word] = older[word]
                 continue
+            if self.is_word(word):
+                new[word] = None
+                continue
             bare = word.rstrip(punctuation)
             letters = bare.lower()
             if self.is_word(letters):
@@ -121,10 +125,20 @@ class WordTokens:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.recent) > KEPT_WORDS:
             self.older, self.recent = self.recent, {"": b""}
-        split = [self._fold(text).replace("\n", " ").split(" ") for text in texts]
-        self._learn(set().union(*split).difference(self.recent))
-        code = self.recent.__getitem__
-        return [b"".join(map(code, words)) for words in split]
+        split = pc.split_pattern(pa.array([self._fold(text).replace("\n", " ") for text in texts], pa.large_string()), " ")
+        # Python sees a word once for all these texts; its ids are then copied to each place by number.
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        self._learn(set(distinct).difference(self.recent))
+        codes = [self.recent[word] for word in distinct]
+        sizes = np.array([len(code) // 4 for code in codes], np.int64)
+        starts = np.cumsum(sizes) - sizes
+        at = words.indices.to_numpy()
+        n = sizes[at]
+        ends = np.append(0, np.cumsum(n))
+        ids = np.frombuffer(b"".join(codes), "<u4")[np.arange(ends[-1]) + np.repeat(starts[at] - ends[:-1], n)]
+        bounds = ends[split.offsets.to_numpy()].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=1)

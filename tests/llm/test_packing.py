@@ -65,6 +65,21 @@ def _best_fit(counts, size):
     return sorted(rooms)
 
 
+def test_a_word_is_looked_up_once_however_often_texts_have_it(description):
+    class Counted(dict):
+        lookups = 0
+
+        def __getitem__(self, word):
+            self.lookups += 1
+            return super().__getitem__(word)
+
+    coder = WordTokens(description)
+    coder.recent = Counted(coder.recent)
+    texts = ["to be, or not to be\n" * 500, "", "not to be " * 500]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in coder.encode(texts)] == [_library_ids(description, t) for t in texts]
+    assert coder.recent.lookups < 20
+
+
 def test_plan_is_that_of_best_fit_one_by_one():
     rng = np.random.default_rng(1)
     for _ in range(200):
