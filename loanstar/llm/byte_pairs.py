@@ -26,7 +26,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 NONE = np.iinfo(np.int64).max
 # Longer pieces (rare: words have no such length) merge by a heap, as rounds cost their length squared.
 MATRIX_BYTES = 64
-KEPT_PIECES = 400_000  # encoded pieces that a worker remembers; it starts afresh beyond
+TASK_BYTES = 80_000_000  # memory for the encoded pieces that a task remembers; it starts afresh beyond
+# An encoder that remembers more goes with its task: an executor has more Python workers than cores, and all would
+# keep theirs while they do other work.
+KEPT_BYTES = 20_000_000
+PIECE_BYTES = 150  # what a remembered piece takes besides its letters and ids, about
 
 
 class BytePairs:
@@ -46,6 +50,7 @@ class BytePairs:
         self.pairs = HashTable(np.array(keys, np.uint64), np.array(merged, np.int64))
         self.pattern = regex.compile(SPLIT_PATTERN)
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair's merged token, which is its id too."""
@@ -110,12 +115,14 @@ class BytePairs:
 
     def learn(self, pieces: set[str]) -> None:
         """Encode pieces not met before."""
-        if len(self.known) > KEPT_PIECES:
+        if self.known_bytes > TASK_BYTES:
             self.known.clear()
+            self.known_bytes = 0
         by_length: dict[int, list[tuple[str, bytes]]] = {}
         for piece in pieces:
             if piece not in self.known:
                 data = piece.encode()
+                self.known_bytes += PIECE_BYTES + 5 * len(data)  # an id of four bytes for each byte at most
                 if data in self.ranks:
                     self.known[piece] = self.ranks[data].to_bytes(4, "little")
                 elif len(data) > MATRIX_BYTES:
@@ -141,13 +148,19 @@ _coders: dict[str, BytePairs] = {}
 
 
 def _kept_coder(vocabulary: str, ranks: Broadcast) -> BytePairs:
-    """The encoder that a Python worker keeps from task to task, with the pieces that it knows."""
+    """The encoder that a Python worker keeps from task to task, with the pieces that it knows if they take little memory."""
     if vocabulary not in _coders:
         _coders.clear()
         _coders[vocabulary] = BytePairs(ranks.value)
     return _coders[vocabulary]
 
 
+def _drop_large_coders() -> None:
+    """Called at the end of a task, so that a worker gives back what it would hold through other work."""
+    if any(coder.known_bytes > KEPT_BYTES for coder in _coders.values()):
+        _coders.clear()
+
+
 def encode_tokens(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Encode every whole ``text`` of ``docs`` without special tokens.
 
@@ -164,12 +177,15 @@ def encode_tokens(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _kept_coder(vocabulary, ranks)
-        for rows, texts in text_chunks(batches):
-            ids = coder.encode([t.decode("utf-8", "replace") for t in texts])
-            yield pa.RecordBatch.from_arrays(
-                [*(rows.column(c) for c in columns), pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64())],
-                [*columns, "token_ids", "n_tokens"],
-            )
+        try:
+            for rows, texts in text_chunks(batches):
+                ids = coder.encode([t.decode("utf-8", "replace") for t in texts])
+                yield pa.RecordBatch.from_arrays(
+                    [*(rows.column(c) for c in columns), pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64())],
+                    [*columns, "token_ids", "n_tokens"],
+                )
+        finally:
+            _drop_large_coders()
 
     return docs.select(*columns).mapInArrow(run, _with(docs, columns, "token_ids binary, n_tokens long"))
 

@@ -13,7 +13,8 @@ themselves are shuffled once, when the mix is laid out.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .frames import freeze, partitions
@@ -68,6 +69,11 @@ def _choose(wanted: float, most: float, documents: list[tuple[int, int]], rng: n
     return best
 
 
+def _small_table(spark: SparkSession, rows: list[tuple], kinds: dict[str, pa.DataType]) -> DataFrame:
+    """``rows`` as a table, by way of Arrow: plain Python rows would start Python workers on the executors just to pass them on."""
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(kinds, row)) for row in rows], pa.schema(kinds)))
+
+
 def mix_sources(docs: DataFrame, targets: DataFrame, size: Column, shards: int = 16, seed: int = 0) -> DataFrame:
     """Plan a mix of ``docs`` in which each source has about its target size.
 
@@ -112,7 +118,11 @@ def mix_sources(docs: DataFrame, targets: DataFrame, size: Column, shards: int =
         chosen[r["__source"]] = _choose(max(share, r["__rest"] - small), r["__rest"] if small else np.inf, [tuple(d) for d in r["large"]], rng)
 
     # The others come in permuted order, in parts of blocks, as long as these bring the source nearer to its target.
-    left = spark.createDataFrame([(r["__source"], float(r["__rest"] - chosen[r["__source"]][0])) for r in found], "__of string, __left double")
+    left = _small_table(
+        spark,
+        [(r["__source"], float(r["__rest"] - chosen[r["__source"]][0])) for r in found],
+        {"__of": pa.string(), "__left": pa.float64()},
+    )
     parts = sized.where(~is_large).groupBy("__source", "__at").agg(F.sum("__size").alias("__words"))
     reached = parts.withColumn("__reached", F.sum("__words").over(Window.partitionBy("__source").orderBy("__at")))
     beyond = reached.join(left, F.col("__source").eqNullSafe(F.col("__of"))).where("__reached - __words / 2 > __left")
@@ -123,12 +133,20 @@ def mix_sources(docs: DataFrame, targets: DataFrame, size: Column, shards: int =
     last = np.array([min(c // PARTS, BLOCKS - 1) for c in cuts], np.int64)
     quotas = passes * BLOCKS + last + 1
     bounds = split_quotas(quotas, shards, np.random.default_rng(seed)).cumsum(0).T if len(cuts) else np.zeros((0, shards), np.int64)
-    plan = spark.createDataFrame(
+    plan = _small_table(
+        spark,
         [
             (r["__source"], int(p), c, r["__total"] / LARGE, chosen[r["__source"]][1], b.tolist())
             for r, p, c, b in zip(found, passes, cuts, bounds)
         ],
-        "__source string, __passes long, __cut long, __large double, __single array<long>, __bounds array<long>",
+        {
+            "__source": pa.string(),
+            "__passes": pa.int64(),
+            "__cut": pa.int64(),
+            "__large": pa.float64(),
+            "__single": pa.list_(pa.int64()),
+            "__bounds": pa.list_(pa.int64()),
+        },
     )
 
     drawn = docs.withColumns({"__key": key, "__size": F.coalesce(size.cast("long"), F.lit(0))}).withColumn("__at", at).join(plan, F.col("source").eqNullSafe(F.col("__source")), "left")

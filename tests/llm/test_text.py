@@ -8,6 +8,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -249,3 +250,21 @@ def test_encoder_and_its_pieces_are_kept_between_tasks_of_a_vocabulary():
     coder.encode(["some words"])
     assert _kept_coder("one", ranks) is coder and " words" in coder.known
     assert _kept_coder("other", ranks) is not coder
+
+
+def test_python_workers_keep_few_encoded_pieces_after_a_task(spark):
+    from sys import getsizeof
+
+    from loanstar.llm import byte_pairs
+
+    def kept(batches):
+        for coder in byte_pairs._coders.values():
+            held = getsizeof(coder.known) + sum(getsizeof(piece) + getsizeof(ids) for piece, ids in coder.known.items())
+            yield pa.RecordBatch.from_pydict({"held": [held]})
+
+    # 300,000 different words, made up for the test.
+    words = F.transform(F.sequence(F.col("id") * 1000, F.col("id") * 1000 + 999), lambda i: F.translate(F.hex(i + 1_000_000), "0123456789", "ghijklmnop"))
+    docs = spark.range(0, 300, 1, 1).select(F.col("id").alias("doc_id"), F.array_join(words, " ").alias("text"))
+    assert byte_pairs.encode_tokens(docs).agg(F.sum("n_tokens")).first()[0] > 300_000
+    sizes = [r.held for r in spark.range(0, 16, 1, 16).mapInArrow(kept, "held long").collect()]
+    assert sizes and max(sizes) < 25_000_000
